@@ -67,3 +67,17 @@ def div_half_up(numerator, denominator):
     q = F.call_function("div", an * 2 + ad, ad * 2).cast(_EXACT)
     negative = (n < 0) != (d < 0)
     return F.when(d != 0, F.when(negative, -q).otherwise(q))
+
+
+def count_ratio_half_up(numerator, denominator, places):
+    """``ratio_half_up`` for counts, in 64-bit integer arithmetic: exact while
+    ``2 * numerator * 10**places`` fits in a long, and an error (ANSI mode)
+    rather than a wrong value beyond that."""
+    n = as_col(numerator).cast("bigint")
+    d = as_col(denominator).cast("bigint")
+    scale = 10 ** places
+    an, ad = F.abs(n), F.abs(d)
+    q = F.call_function("div", an * (2 * scale) + ad, ad * 2)
+    negative = (n < 0) != (d < 0)
+    signed = F.when(negative, -q).otherwise(q)
+    return F.when(d != 0, signed.cast("double") / F.lit(float(scale)))

@@ -12,7 +12,10 @@ import datetime as _dt
 
 from pyspark.sql import functions as F
 
-from tillroll.operators import affinity, audits, clean, members, sales, star
+from tillroll.operators import affinity, audits, clean, ingest, members, sales, star
+from tillroll.plans import history, publish, sinks, star_store, views
+from tillroll.session import work_folder
+from tillroll.sources import jdbc, padded, raw_csv
 from tillroll.sources.lists import load_member_list, load_product_list
 from tillroll.sources.tables import read_table
 
@@ -94,8 +97,7 @@ def interpurchase_intervals(spark, folder):
 
 def _day_after_history(spark, folder):
     """The day after the last day in the history's complete rows."""
-    from tillroll.operators.ingest import history_mark
-    mark = history_mark(raw_history(spark, folder)).first()["mark"]
+    mark = ingest.history_mark(raw_history(spark, folder)).first()["mark"]
     return (mark or _dt.date.today()) + _dt.timedelta(days=1)
 
 
@@ -243,3 +245,196 @@ def store_pair_affinity(spark, folder):
 
 def approx_top_pairs(spark, folder):
     return affinity.approx_top_pairs(history_star(spark, folder).tran_dtl)
+
+
+# ---------------------------------------------------------------- audits
+
+def duplicate_raw_lines(spark, folder):
+    return audits.duplicate_raw_lines(raw_history(spark, folder))
+
+
+def date_format_audit(spark, folder):
+    return audits.date_format_audit(raw_history(spark, folder))
+
+
+def repeated_products_in_basket(spark, folder):
+    return audits.repeated_products_in_basket(clean_history(spark, folder))
+
+
+def split_basket_ids(spark, folder):
+    return audits.split_basket_ids(clean_history(spark, folder))
+
+
+def late_feed_scans(spark, folder):
+    return audits.late_feed_scans(raw_history(spark, folder), read_table(spark, folder, "till_feed"))
+
+
+# ---------------------------------------------------------------- history and feed
+
+def last_feed_day(spark, folder):
+    """The latest scan day in the till feed: the default ``as_of`` of the
+    catch-up jobs, so they load everything the feed holds."""
+    return read_table(spark, folder, "till_feed").agg(F.max(F.to_date("scan_ts"))).first()[0]
+
+
+def history_mark(spark, folder):
+    return ingest.history_mark(raw_history(spark, folder))
+
+
+def pending_days(spark, folder, as_of=None):
+    return ingest.pending_days(raw_history(spark, folder), as_of or last_feed_day(spark, folder))
+
+
+def enrich_feed_lines(spark, folder):
+    return ingest.enrich_feed_lines(
+        read_table(spark, folder, "till_feed"),
+        read_table(spark, folder, "shopper_names"),
+        read_table(spark, folder, "product_list"),
+        read_table(spark, folder, "store_list"),
+    )
+
+
+def repaired_padded_rows(spark, folder):
+    return padded.repair_padded_lines(read_table(spark, folder, "padded_rows"))
+
+
+def repair_padded_file(spark, folder):
+    """Repair the padded export, write it as a raw-lines CSV file with a
+    header, and return the file read back.  Malformed lines are counted in
+    the ``padded_line_report`` of the same input."""
+    out = work_folder(spark, "repaired_lines")
+    raw_csv.write_csv(repaired_padded_rows(spark, folder), out)
+    return raw_csv.read_raw_lines(spark, out)
+
+
+def padded_line_report(spark, folder):
+    return padded.padded_line_report(read_table(spark, folder, "padded_rows"))
+
+
+def read_raw_lines(spark, folder):
+    """Write the history as a raw-lines CSV file and read it back under the
+    declared all-text layout."""
+    out = work_folder(spark, "raw_lines")
+    raw_csv.write_csv(raw_history(spark, folder), out)
+    return raw_csv.read_raw_lines(spark, out)
+
+
+def append_increment(spark, folder):
+    """Append the repaired padded export to the history and store the result."""
+    out = work_folder(spark, "history")
+    combined = ingest.append_increment(raw_history(spark, folder), repaired_padded_rows(spark, folder))
+    history.store_history(combined, out)
+    return history.read_history(spark, out)
+
+
+def _stored_copy_of_history(spark, folder):
+    path = work_folder(spark, "history")
+    history.store_history(raw_history(spark, folder), path)
+    return path
+
+
+def daily_catch_up(spark, folder, as_of=None):
+    """Store the history, catch it up from the till feed to ``as_of`` (by
+    default the feed's last day), and return the new history's complete rows."""
+    day = as_of or last_feed_day(spark, folder)
+    path = _stored_copy_of_history(spark, folder)
+    history.catch_up_stored(spark, path, enrich_feed_lines(spark, folder), day)
+    return ingest.complete_rows(history.read_history(spark, path))
+
+
+def export_csv(spark, folder):
+    """Write the cleaned lines as a CSV folder and return them read back with
+    their types."""
+    out = work_folder(spark, "clean_lines_csv")
+    raw_csv.write_csv(clean_history(spark, folder), out)
+    return raw_csv.read_clean_lines(spark, out)
+
+
+# An in-process embedded database: no server, visible only to this process.
+EMBEDDED_DB_URL = "jdbc:derby:memory:tillroll;create=true"
+EMBEDDED_DB_PROPERTIES = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+
+
+def replace_db_table(spark, folder, url=EMBEDDED_DB_URL, properties=None):
+    """Publish the trip counts as database table ``trip_count`` (replacing
+    it) and return the table read back."""
+    props = properties or EMBEDDED_DB_PROPERTIES
+    jdbc.replace_table(trip_count(spark, folder), url, "trip_count", props)
+    return jdbc.read_jdbc_table(spark, url, "trip_count", props)
+
+
+def _stored_clean_lines(spark, lines, root):
+    path = f"{root}/clean_lines"
+    lines.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def publish_star(spark, folder, sink=None):
+    """Build and write the four star tables; returns ``table_name, row_count``."""
+    root = work_folder(spark, "publish_star")
+    sink = sink or sinks.FolderSink(f"{root}/star")
+    lines = _stored_clean_lines(spark, clean_history(spark, folder), root)
+    return sinks.summary_frame(spark, publish.publish_star(spark, lines, sink))
+
+
+def publish_reports(spark, folder, sink=None):
+    """Compute and write the nine reports; returns ``table_name, row_count``."""
+    root = work_folder(spark, "publish_reports")
+    star_sink = sinks.FolderSink(f"{root}/star")
+    lines = _stored_clean_lines(spark, clean_history(spark, folder), root)
+    publish.publish_star(spark, lines, star_sink)
+    hdr, dtl, product = (star_sink.read(spark, t) for t in ("tran_hdr", "tran_dtl", "product"))
+    sink = sink or sinks.FolderSink(f"{root}/reports")
+    return sinks.summary_frame(spark, publish.publish_reports(spark, hdr, dtl, product, sink))
+
+
+def nightly_refresh(spark, folder, as_of=None, root=None):
+    """The nightly run: catch up the stored history from the till feed, clean
+    it (stored), rebuild and write the star, and republish the nine reports.
+    Every step replaces its output or appends only new days, so a rerun or a
+    restart after a stop ends with the same tables.  Returns one
+    ``table_name, row_count`` row per written table."""
+    day = as_of or last_feed_day(spark, folder)
+    root = root or work_folder(spark, "nightly")
+    history_path = f"{root}/history"
+    try:
+        spark.read.parquet(history_path).limit(1).count()
+    except Exception:
+        history.store_history(raw_history(spark, folder), history_path)
+    history.catch_up_stored(spark, history_path, enrich_feed_lines(spark, folder), day)
+    lines = _stored_clean_lines(spark, clean.clean_lines(history.read_history(spark, history_path)), root)
+    star_sink = sinks.FolderSink(f"{root}/star")
+    written = publish.publish_star(spark, lines, star_sink)
+    hdr, dtl, product = (star_sink.read(spark, t) for t in ("tran_hdr", "tran_dtl", "product"))
+    written += publish.publish_reports(spark, hdr, dtl, product, sinks.FolderSink(f"{root}/reports"))
+    return sinks.summary_frame(spark, written)
+
+
+def merge_star_increment(spark, folder):
+    """Store the star of the history, upsert the repaired padded export into
+    it, and return the merged ``tran_dtl``."""
+    store = star_store.StarStore(spark, work_folder(spark, "star_store"))
+    store.merge(clean_history(spark, folder))
+    store.merge(clean.clean_lines(repaired_padded_rows(spark, folder)))
+    return store.table("tran_dtl")
+
+
+# SQL over the star: monthly sales per store and category, with a view
+# definition and a common table expression.
+STAR_SQL_EXAMPLE = [
+    """CREATE OR REPLACE TEMP VIEW detail_lines AS
+       SELECT d.tranId, d.product_id, d.amt, p.category
+       FROM tran_dtl d JOIN product p ON p.product_id = d.product_id""",
+    """WITH monthly AS (
+         SELECT h.store_id, year(h.tran_dt) AS year, month(h.tran_dt) AS month,
+                l.category, sum(l.amt) AS sales, count(DISTINCT h.tranId) AS baskets
+         FROM tran_hdr h JOIN detail_lines l ON l.tranId = h.tranId
+         GROUP BY h.store_id, year(h.tran_dt), month(h.tran_dt), l.category)
+       SELECT store_id, year, month, category, sales, baskets FROM monthly""",
+]
+
+
+def star_sql_views(spark, folder, statements=None):
+    s = history_star(spark, folder)
+    tables = {"tran_hdr": s.tran_hdr, "tran_dtl": s.tran_dtl, "member": s.member, "product": s.product}
+    return views.star_sql(spark, tables, statements or STAR_SQL_EXAMPLE)

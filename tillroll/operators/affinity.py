@@ -16,7 +16,7 @@ caller asks for one (``triple_affinity_min_count``).
 
 from pyspark.sql import Window, functions as F
 
-from tillroll.functions.numbers import ratio_half_up
+from tillroll.functions.numbers import count_ratio_half_up
 from tillroll.functions.text import pair_label
 
 # Sorted pairs (a < b) of a sorted array ``items`` of two or more elements.
@@ -103,7 +103,7 @@ def _directed(pairs, group_cols, first, second, count_name, extra=()):
         *([F.col("_d.e1").alias(f"{extra[0]}1"), F.col("_d.e2").alias(f"{extra[0]}2")] if extra else []),
         F.col("both").alias("combo_count"),
         F.col("_d.c1").alias(count_name),
-        ratio_half_up("both", "_d.c1", 3).alias("affinity_score"),
+        count_ratio_half_up("both", "_d.c1", 3).alias("affinity_score"),
     )
 
 
@@ -161,7 +161,9 @@ def _triple_roles(triples, pairs, carry=()):
     )
     exploded = triples.select("all3", F.explode(roles).alias("_r")).select("all3", "_r.*")
     pair_keys = pairs.select(F.col("a").alias("x"), F.col("b").alias("y"), "both")
-    return exploded.join(pair_keys, ["x", "y"])
+    # Neither side has a size bound, so join by shuffling both on the pair;
+    # adaptive execution may still broadcast a side it measured to be small.
+    return exploded.hint("merge").join(pair_keys, ["x", "y"])
 
 
 def _directed_triples(roles, carry=False):
@@ -175,7 +177,7 @@ def _directed_triples(roles, carry=False):
         "_o.*",
         F.col("both").alias("combo_count"),
         F.col("all3").alias("triple_combo_count"),
-        ratio_half_up("all3", "both", 3).alias("Affinity_score"),
+        count_ratio_half_up("all3", "both", 3).alias("Affinity_score"),
     )
 
 

@@ -8,7 +8,7 @@ task ever holds a member's raw baskets.
 
 from pyspark.sql import Window, functions as F
 
-from tillroll.functions.numbers import ratio_half_up
+from tillroll.functions.numbers import count_ratio_half_up
 from tillroll.functions.text import title_case
 from tillroll.schemas import SUM_TYPE
 
@@ -111,7 +111,7 @@ def interpurchase_intervals(hdr):
         F.array_repeat(same_day, (F.col("_n") - 1).cast("int")),
     )
     # The gaps telescope: their sum is last day minus first day.
-    mean_gap = ratio_half_up(F.datediff("_last", "_first"), F.col("_baskets") - 1, 2)
+    mean_gap = count_ratio_half_up(F.datediff("_last", "_first"), F.col("_baskets") - 1, 2)
     return stats.select(
         "member_id", "tran_dt", mean_gap.alias("average_interpurchase_interval"),
         F.explode(rows).alias("_r"),
@@ -198,7 +198,7 @@ def member_store_spread(hdr):
         "stores",
         F.col("_home.sid").alias("home_store_id"),
         "baskets",
-        ratio_half_up(-F.col("_home.neg"), F.col("baskets"), 3).alias("home_share"),
+        count_ratio_half_up(-F.col("_home.neg"), F.col("baskets"), 3).alias("home_share"),
     )
 
 

@@ -8,7 +8,7 @@ detail fact first and join the (small) product dimension afterwards.
 
 from pyspark.sql import Window, functions as F
 
-from tillroll.functions.numbers import div_half_up, ratio_half_up, to_cents
+from tillroll.functions.numbers import count_ratio_half_up, div_half_up, ratio_half_up, to_cents
 from tillroll.functions.windows import running_totals_desc
 from tillroll.schemas import SUM_TYPE
 
@@ -191,7 +191,7 @@ def basket_size_histogram(dtl):
     sizes = dtl.groupBy("tranId").agg(F.count(F.lit(1)).alias("products_in_basket"))
     hist = sizes.groupBy("products_in_basket").agg(F.count(F.lit(1)).alias("baskets"))
     total = hist.agg(F.sum("baskets")).scalar()
-    return hist.withColumn("share", ratio_half_up("baskets", total, 4))
+    return hist.withColumn("share", count_ratio_half_up("baskets", total, 4))
 
 
 def product_repeat_rate(hdr, dtl):
@@ -204,7 +204,7 @@ def product_repeat_rate(hdr, dtl):
         F.count(F.lit(1)).alias("buyers"),
         F.count(F.when(F.col("_baskets") >= 2, 1)).alias("repeat_buyers"),
     )
-    return per_product.withColumn("repeat_rate", ratio_half_up("repeat_buyers", "buyers", 3))
+    return per_product.withColumn("repeat_rate", count_ratio_half_up("repeat_buyers", "buyers", 3))
 
 
 def dedup_revenue_gap(lines, dtl):
