@@ -12,10 +12,12 @@ import datetime as _dt
 
 from pyspark.sql import functions as F
 
-from tillroll.operators import affinity, audits, clean, ingest, members, sales, star
+from tillroll.operators import affinity, approx, audits, clean, ingest, itemsets, members, sales, star
 from tillroll.plans import history, publish, sinks, star_store, views
 from tillroll.session import work_folder
 from tillroll.sources import jdbc, padded, raw_csv
+from tillroll.streaming import feed_jobs, feed_lines
+from tillroll.streaming import source as stream_source
 from tillroll.sources.lists import load_member_list, load_product_list
 from tillroll.sources.tables import read_table
 
@@ -438,3 +440,98 @@ def star_sql_views(spark, folder, statements=None):
     s = history_star(spark, folder)
     tables = {"tran_hdr": s.tran_hdr, "tran_dtl": s.tran_dtl, "member": s.member, "product": s.product}
     return views.star_sql(spark, tables, statements or STAR_SQL_EXAMPLE)
+
+
+# ---------------------------------------------------------------- item sets and estimates
+
+def frequent_itemsets(spark, folder, min_support=0.002):
+    return itemsets.frequent_itemsets(history_star(spark, folder).tran_dtl, min_support)
+
+
+def association_rules(spark, folder, min_support=0.002, min_confidence=0.1):
+    return itemsets.association_rules(history_star(spark, folder).tran_dtl, min_support, min_confidence)
+
+
+def approx_trip_count(spark, folder):
+    return approx.approx_trip_count(history_star(spark, folder).tran_hdr)
+
+
+def approx_member_reach(spark, folder):
+    return approx.approx_member_reach(history_star(spark, folder).tran_hdr)
+
+
+def approx_basket_value_quantiles(spark, folder):
+    s = history_star(spark, folder)
+    return approx.approx_basket_value_quantiles(s.tran_hdr, s.tran_dtl)
+
+
+# ---------------------------------------------------------------- streaming
+
+def _replayed_feed(spark, folder, root):
+    """The till feed of ``folder`` replayed as files in arrival order."""
+    path = f"{root}/feed"
+    stream_source.replay_in_arrival_order(read_table(spark, folder, "till_feed"), path)
+    return stream_source.feed_stream(spark, path)
+
+
+def stream_trip_count(spark, folder):
+    """Stream the till feed into per-member yearly trip counts and return the
+    final result table."""
+    root = work_folder(spark, "stream_trip_count")
+    stream = feed_jobs.trip_count_stream(_replayed_feed(spark, folder, root))
+    feed_jobs.run_complete(stream, f"{root}/checkpoint", feed_jobs.overwrite_table(f"{root}/result"))
+    return spark.read.parquet(f"{root}/result")
+
+
+def stream_member_tiers(spark, folder):
+    """Stream the till feed into current loyalty tiers per member."""
+    root = work_folder(spark, "stream_member_tiers")
+    stream = feed_jobs.member_basket_count_stream(_replayed_feed(spark, folder, root))
+    write = feed_jobs.overwrite_table(f"{root}/result", feed_jobs.with_tiers)
+    feed_jobs.run_complete(stream, f"{root}/checkpoint", write)
+    return spark.read.parquet(f"{root}/result")
+
+
+def stream_daily_store_sales(spark, folder):
+    """Stream the till feed into sales per store and sale day."""
+    root = work_folder(spark, "stream_daily_store_sales")
+    products = read_table(spark, folder, "product_list")
+    stream = feed_jobs.basket_sales_stream(_replayed_feed(spark, folder, root), products)
+    write = feed_jobs.overwrite_table(f"{root}/result", feed_jobs.daily_store_sales)
+    feed_jobs.run_complete(stream, f"{root}/checkpoint", write)
+    return spark.read.parquet(f"{root}/result")
+
+
+def _feed_line_store(spark, folder, root):
+    store = feed_lines.FeedLineStore(
+        spark, f"{root}/store",
+        read_table(spark, folder, "shopper_names"),
+        read_table(spark, folder, "product_list"),
+        read_table(spark, folder, "store_list"),
+    )
+    query = (
+        _replayed_feed(spark, folder, root).writeStream
+        .option("checkpointLocation", f"{root}/checkpoint")
+        .foreachBatch(store.process_batch)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return store
+
+
+def stream_catch_up(spark, folder):
+    """Stream the till feed into the sale-line history: lines dated after the
+    history's mark (taken when the stream starts) are added.  Returns the
+    final history."""
+    root = work_folder(spark, "stream_catch_up")
+    base = raw_history(spark, folder)
+    mark = ingest.history_mark(base).first()["mark"]
+    store = _feed_line_store(spark, folder, root)
+    return feed_lines.history_after_catch_up(base, store.lines(), mark)
+
+
+def stream_clean_feed(spark, folder):
+    """Stream the till feed into cleaned sale lines; returns the final table."""
+    root = work_folder(spark, "stream_clean_feed")
+    return _feed_line_store(spark, folder, root).clean()
