@@ -25,8 +25,8 @@ from tillroll.sources.tables import read_table
 # ---------------------------------------------------------------- inputs
 
 def raw_history(spark, folder):
-    """The stored history of raw sale lines."""
-    return read_table(spark, folder, "pos_history")
+    """The stored history of raw sale lines, spread over all cores."""
+    return read_table(spark, folder, "pos_history", spread=True)
 
 
 def clean_history(spark, folder):

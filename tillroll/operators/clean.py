@@ -48,7 +48,12 @@ def clean_lines(raw):
     ``amt`` is ``qty * price`` rounded half to even to two places.  Empty
     strings are values, not nulls."""
     typed = _typed_columns()
-    return raw.select(*[typed[name].alias(name) for name in CLEAN_FIELDS]).dropna(how="any")
+    row = F.struct(*[typed[name].alias(name) for name in CLEAN_FIELDS])
+    # Catalyst pushes a null filter below a projection by inlining the
+    # projected expressions, which would parse every field twice.  Producing
+    # the typed row through a generator keeps the filter above it, so each
+    # field is parsed once.
+    return raw.select(F.inline(F.array(row))).dropna(how="any")
 
 
 def clean_rejects(raw):

@@ -12,6 +12,16 @@ def table_path(folder, name):
     return os.path.join(folder, f"{name}.parquet")
 
 
-def read_table(spark, folder, name):
-    """Read table ``name`` from ``folder``."""
-    return spark.read.parquet(table_path(folder, name))
+def read_table(spark, folder, name, spread=False):
+    """Read table ``name`` from ``folder``.
+
+    With ``spread``, a scan that yields fewer splits than the session has
+    cores (a small file written as one row group) is spread round-robin over
+    all cores before the per-row work.  A large table arrives in many splits
+    and is left as read, so this never adds a shuffle at scale."""
+    df = spark.read.parquet(table_path(folder, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
