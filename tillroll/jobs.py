@@ -18,7 +18,7 @@ from tillroll.session import work_folder
 from tillroll.sources import jdbc, padded, raw_csv
 from tillroll.streaming import feed_jobs, feed_lines
 from tillroll.streaming import source as stream_source
-from tillroll.sources.lists import load_member_list, load_product_list
+from tillroll.sources import lists
 from tillroll.sources.tables import read_table
 
 
@@ -67,12 +67,12 @@ def build_product_dim(spark, folder):
     return star.build_product_dim(clean_history(spark, folder))
 
 
-def load_member_list_job(spark, folder):
-    return load_member_list(read_table(spark, folder, "shopper_names"))
+def load_member_list(spark, folder):
+    return lists.load_member_list(read_table(spark, folder, "shopper_names"))
 
 
-def load_product_list_job(spark, folder):
-    return load_product_list(read_table(spark, folder, "product_list"))
+def load_product_list(spark, folder):
+    return lists.load_product_list(read_table(spark, folder, "product_list"))
 
 
 # ---------------------------------------------------------------- member reports
@@ -124,7 +124,7 @@ def member_store_spread(spark, folder):
 
 def member_list_mismatch(spark, folder):
     dim = history_star(spark, folder).member
-    return members.member_list_mismatch(dim, load_member_list_job(spark, folder))
+    return members.member_list_mismatch(dim, load_member_list(spark, folder))
 
 
 # ---------------------------------------------------------------- sales reports
@@ -188,7 +188,7 @@ def dedup_revenue_gap(spark, folder):
 
 
 def orphan_product_lines(spark, folder):
-    return sales.orphan_product_lines(clean_history(spark, folder), load_product_list_job(spark, folder))
+    return sales.orphan_product_lines(clean_history(spark, folder), load_product_list(spark, folder))
 
 
 def missing_store_days(spark, folder):

@@ -2,8 +2,14 @@
 jobs against an independent formulation (plain self-joins and windows).
 
 Each statement reads views named after the input tables (``pos_history``,
-``till_feed``, ...).  Report statements use the cleaned lines and star tables
-defined in ``sql/star_tables.sql``, which is prefixed as a WITH clause.
+``till_feed``, ...).  A statement file is one of:
+
+* a query over the cleaned lines and star tables (``lines``, ``hdr``,
+  ``dtl``, ``member``, ``product``, ``params``) defined in
+  ``sql/star_tables.sql``, which is prefixed as a WITH clause; a file that
+  starts with a comma first adds CTEs of its own;
+* a query that starts with ``-- standalone`` and reads the input tables only;
+* a single line ``-- same as NAME``, for jobs with another job's result.
 """
 
 import os
@@ -27,7 +33,10 @@ def names():
 def statement(name):
     """The complete DuckDB statement for job ``name``."""
     body = _read(name)
+    if body.startswith("-- same as "):
+        return statement(body.split()[3])
     if body.startswith("-- standalone"):
         return body
-    prefix = "\n".join(line for line in _read(_PREFIX).splitlines() if not line.startswith("--"))
-    return f"WITH {prefix}\n{body}"
+    prefix = _read(_PREFIX)
+    joiner = "" if body.lstrip().startswith(",") else "\n"
+    return f"WITH {prefix}{joiner}{body}"

@@ -1,6 +1,3 @@
--- Cleaned lines and the four star tables, in DuckDB SQL, over a view
--- pos_history of raw text lines.  Used as the common prefix of the report
--- statements in this folder.
 lines AS (
   SELECT * FROM (
     SELECT
@@ -50,4 +47,16 @@ product AS (
     SELECT *, row_number() OVER (PARTITION BY product_id
       ORDER BY tran_dt, tranId COLLATE "binary", description COLLATE "binary", category COLLATE "binary", price) AS rn FROM lines
   ) WHERE rn = 1
+),
+params AS (
+  -- as_of: the day after the last day of the history's complete rows;
+  -- feed_end: the last scan day of the till feed.
+  SELECT (SELECT max(CASE WHEN regexp_full_match(start, '[0-9]{2}-[0-9]{2}-[0-9]{4}')
+                          THEN CAST(try_strptime(start, '%d-%m-%Y') AS DATE) END) + 1
+          FROM pos_history
+          WHERE start IS NOT NULL AND tranId IS NOT NULL AND description IS NOT NULL AND category IS NOT NULL
+            AND store_name IS NOT NULL AND qty IS NOT NULL AND price IS NOT NULL AND fs_name IS NOT NULL
+            AND ls_name IS NOT NULL AND member_id IS NOT NULL AND product_id IS NOT NULL AND store_id IS NOT NULL
+         ) AS as_of,
+         (SELECT max(CAST(scan_ts AS DATE)) FROM till_feed) AS feed_end
 )
