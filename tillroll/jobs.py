@@ -34,9 +34,21 @@ def clean_history(spark, folder):
 
 
 def history_star(spark, folder):
+    """All four star tables of the history, built from one shuffle of the
+    cleaned lines by basket id."""
     return star.build_star(clean_history(spark, folder))
 
 
+def history_hdr(spark, folder):
+    """The basket header alone (partial aggregation, no shared shuffle)."""
+    return star.build_tran_hdr(clean_history(spark, folder))
+
+
+def history_dtl(spark, folder):
+    """The basket detail alone."""
+    return star.build_tran_dtl(clean_history(spark, folder))
+
+
 # ---------------------------------------------------------------- cleaning and star
 
 def clean_lines(spark, folder):
@@ -78,23 +90,23 @@ def load_product_list(spark, folder):
 # ---------------------------------------------------------------- member reports
 
 def trip_count(spark, folder):
-    return members.trip_count(history_star(spark, folder).tran_hdr)
+    return members.trip_count(history_hdr(spark, folder))
 
 
 def member_tiers(spark, folder):
-    return members.member_tiers(history_star(spark, folder).tran_hdr)
+    return members.member_tiers(history_hdr(spark, folder))
 
 
 def member_year_tiers(spark, folder):
-    return members.member_year_tiers(history_star(spark, folder).tran_hdr)
+    return members.member_year_tiers(history_hdr(spark, folder))
 
 
 def member_tier_changes(spark, folder):
-    return members.member_tier_changes(members.member_year_tiers(history_star(spark, folder).tran_hdr))
+    return members.member_tier_changes(members.member_year_tiers(history_hdr(spark, folder)))
 
 
 def interpurchase_intervals(spark, folder):
-    return members.interpurchase_intervals(history_star(spark, folder).tran_hdr)
+    return members.interpurchase_intervals(history_hdr(spark, folder))
 
 
 def _day_after_history(spark, folder):
@@ -111,19 +123,19 @@ def member_rfm(spark, folder, as_of=None):
 
 
 def monthly_new_members(spark, folder):
-    return members.monthly_new_members(history_star(spark, folder).tran_hdr)
+    return members.monthly_new_members(history_hdr(spark, folder))
 
 
 def cohort_retention(spark, folder):
-    return members.cohort_retention(history_star(spark, folder).tran_hdr)
+    return members.cohort_retention(history_hdr(spark, folder))
 
 
 def member_store_spread(spark, folder):
-    return members.member_store_spread(history_star(spark, folder).tran_hdr)
+    return members.member_store_spread(history_hdr(spark, folder))
 
 
 def member_list_mismatch(spark, folder):
-    dim = history_star(spark, folder).member
+    dim = star.build_member_dim(clean_history(spark, folder))
     return members.member_list_mismatch(dim, load_member_list(spark, folder))
 
 
@@ -135,8 +147,8 @@ def seasonality(spark, folder):
 
 
 def calendar_seasonality(spark, folder):
-    s = history_star(spark, folder)
-    return sales.calendar_seasonality(s.tran_dtl, s.product)
+    # The product dimension of the same lines holds every detail product.
+    return sales.calendar_seasonality(history_dtl(spark, folder), None)
 
 
 def category_seasonality(spark, folder):
@@ -145,18 +157,18 @@ def category_seasonality(spark, folder):
 
 
 def pareto(spark, folder):
-    s = history_star(spark, folder)
-    return sales.pareto(s.tran_dtl, s.product)
+    # The product dimension of the same lines holds every detail product.
+    return sales.pareto(history_dtl(spark, folder), None)
 
 
 def pareto_by_year(spark, folder):
-    s = history_star(spark, folder)
-    return sales.pareto_by_year(s.tran_dtl, s.product)
+    # The product dimension of the same lines holds every detail product.
+    return sales.pareto_by_year(history_dtl(spark, folder), None)
 
 
 def pareto_head_80(spark, folder):
-    s = history_star(spark, folder)
-    return sales.pareto_head_80(s.tran_dtl, s.product)
+    # The product dimension of the same lines holds every detail product.
+    return sales.pareto_head_80(history_dtl(spark, folder), None)
 
 
 def preview_top_rows(spark, folder):
@@ -174,7 +186,7 @@ def store_monthly_sales(spark, folder):
 
 
 def basket_size_histogram(spark, folder):
-    return sales.basket_size_histogram(history_star(spark, folder).tran_dtl)
+    return sales.basket_size_histogram(history_dtl(spark, folder))
 
 
 def product_repeat_rate(spark, folder):
@@ -192,13 +204,13 @@ def orphan_product_lines(spark, folder):
 
 
 def missing_store_days(spark, folder):
-    return sales.missing_store_days(history_star(spark, folder).tran_hdr)
+    return sales.missing_store_days(history_hdr(spark, folder))
 
 
 # ---------------------------------------------------------------- affinity
 
 def pair_affinity(spark, folder):
-    return affinity.pair_affinity(history_star(spark, folder).tran_dtl)
+    return affinity.pair_affinity(history_dtl(spark, folder))
 
 
 def pair_affinity_named(spark, folder):
@@ -207,7 +219,7 @@ def pair_affinity_named(spark, folder):
 
 
 def triple_affinity(spark, folder):
-    return affinity.triple_affinity(history_star(spark, folder).tran_dtl)
+    return affinity.triple_affinity(history_dtl(spark, folder))
 
 
 def triple_affinity_named(spark, folder):
@@ -216,19 +228,19 @@ def triple_affinity_named(spark, folder):
 
 
 def triple_affinity_min_count(spark, folder):
-    return affinity.triple_affinity_min_count(history_star(spark, folder).tran_dtl)
+    return affinity.triple_affinity_min_count(history_dtl(spark, folder))
 
 
 def basket_distinct_pairs(spark, folder):
-    return affinity.basket_distinct_pairs(history_star(spark, folder).tran_dtl)
+    return affinity.basket_distinct_pairs(history_dtl(spark, folder))
 
 
 def basket_distinct_triples(spark, folder):
-    return affinity.basket_distinct_triples(history_star(spark, folder).tran_dtl)
+    return affinity.basket_distinct_triples(history_dtl(spark, folder))
 
 
 def pair_support_lift(spark, folder):
-    return affinity.pair_support_lift(history_star(spark, folder).tran_dtl)
+    return affinity.pair_support_lift(history_dtl(spark, folder))
 
 
 def top_pairs_per_product(spark, folder):
@@ -246,7 +258,7 @@ def store_pair_affinity(spark, folder):
 
 
 def approx_top_pairs(spark, folder):
-    return affinity.approx_top_pairs(history_star(spark, folder).tran_dtl)
+    return affinity.approx_top_pairs(history_dtl(spark, folder))
 
 
 # ---------------------------------------------------------------- audits
@@ -445,19 +457,19 @@ def star_sql_views(spark, folder, statements=None):
 # ---------------------------------------------------------------- item sets and estimates
 
 def frequent_itemsets(spark, folder, min_support=0.002):
-    return itemsets.frequent_itemsets(history_star(spark, folder).tran_dtl, min_support)
+    return itemsets.frequent_itemsets(history_dtl(spark, folder), min_support)
 
 
 def association_rules(spark, folder, min_support=0.002, min_confidence=0.1):
-    return itemsets.association_rules(history_star(spark, folder).tran_dtl, min_support, min_confidence)
+    return itemsets.association_rules(history_dtl(spark, folder), min_support, min_confidence)
 
 
 def approx_trip_count(spark, folder):
-    return approx.approx_trip_count(history_star(spark, folder).tran_hdr)
+    return approx.approx_trip_count(history_hdr(spark, folder))
 
 
 def approx_member_reach(spark, folder):
-    return approx.approx_member_reach(history_star(spark, folder).tran_hdr)
+    return approx.approx_member_reach(history_hdr(spark, folder))
 
 
 def approx_basket_value_quantiles(spark, folder):

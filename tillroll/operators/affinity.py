@@ -261,7 +261,9 @@ def pair_support_lift(dtl):
     count_a, count_b, support, confidence_ab, confidence_ba, lift``, with N the
     number of baskets.  Ratios are not rounded."""
     sets = basket_item_sets(dtl)
-    n = sets.agg(F.count(F.lit(1))).scalar()
+    # Counting the (never null) item arrays keeps this aggregate's input the
+    # same as the pair counts', so Spark reuses that shuffle.
+    n = sets.agg(F.count("items")).scalar()
     pairs = _counted_pairs(sets)
     return pairs.select(
         F.col("a").alias("product_a"),

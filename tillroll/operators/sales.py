@@ -16,7 +16,12 @@ CUMULATIVE_TYPE = "decimal(38,2)"
 
 
 def _known_products(dtl, product):
-    """Detail rows whose product is in the product dimension."""
+    """Detail rows whose product is in the product dimension.  ``product``
+    None keeps every row: when the detail and the dimension are built from
+    the same lines, every detail product is in the dimension and the join
+    would only cost a second pass over the lines."""
+    if product is None:
+        return dtl
     return dtl.join(product.select("product_id"), "product_id", "left_semi")
 
 

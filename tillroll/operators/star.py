@@ -64,8 +64,24 @@ def build_product_dim(lines):
     return _smallest(lines, ["product_id"], order, ["description", "category", "price"])
 
 
-def build_star(lines):
-    """All four star tables from cleaned lines."""
+def basket_partitioned(lines):
+    """Cleaned lines hash-partitioned by basket id.  Every star table and
+    every join between the facts is keyed by ``tranId`` or can aggregate
+    partially from these partitions, so one shuffle of the lines serves all
+    of them.  A basket holds few lines, so no partition is hot."""
+    return lines.repartition("tranId")
+
+
+def build_star(lines, co_partition=False):
+    """All four star tables from cleaned lines.
+
+    With ``co_partition`` the lines are first shuffled once by ``tranId``:
+    ``tran_hdr`` and ``tran_dtl`` then need no further shuffle and joins
+    between them on ``tranId`` are shuffle-free.  Use it when ``lines`` is a
+    stored or persisted table; over a lazily cleaned source each table would
+    still prune and shuffle the lines on its own."""
+    if co_partition:
+        lines = basket_partitioned(lines)
     return Star(
         tran_hdr=build_tran_hdr(lines),
         tran_dtl=build_tran_dtl(lines),
