@@ -161,9 +161,11 @@ def _triple_roles(triples, pairs, carry=()):
     )
     exploded = triples.select("all3", F.explode(roles).alias("_r")).select("all3", "_r.*")
     pair_keys = pairs.select(F.col("a").alias("x"), F.col("b").alias("y"), "both")
-    # Neither side has a size bound, so join by shuffling both on the pair;
-    # adaptive execution may still broadcast a side it measured to be small.
-    return exploded.hint("merge").join(pair_keys, ["x", "y"])
+    # Neither side has a size bound, so both are shuffled on the pair.  The
+    # pair counts (one row per key) build the hash table of each partition,
+    # so the three-times-larger triple side is streamed, never sorted; a hot
+    # pair only lengthens the streamed side.
+    return exploded.join(pair_keys.hint("shuffle_hash"), ["x", "y"])
 
 
 def _directed_triples(roles, carry=False):
