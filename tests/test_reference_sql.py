@@ -6,7 +6,7 @@ import tempfile
 
 import pytest
 
-from tillroll import jobs
+from tillroll import jobs, steps
 from tillroll.operators import reference_sql
 from tests.compare import assert_same_in_duckdb
 from tests.conftest import data_folder, duck
@@ -23,6 +23,6 @@ def scratch():
 @pytest.mark.parametrize("name", reference_sql.names())
 def test_matches_reference_sql(spark, scratch, name, folder):
     path = data_folder(folder)
-    job = getattr(jobs, name)
+    job = getattr(jobs, name, None) or getattr(steps, name)
     assert_same_in_duckdb(duck(path), job(spark, path), reference_sql.statement(name), scratch,
                           f"{name}@{folder}")
