@@ -4,8 +4,8 @@ A basket's id depends on its earliest scan, which may arrive last, so a line
 written early can need a new id later.  The stream therefore keeps two
 tables under its work folder:
 
-* ``scans``: every distinct scan, appended per micro-batch (partition
-  ``batch_id``, overwritten when a batch is replayed);
+* ``scans``: every distinct scan, partitioned by sale day and micro-batch
+  (a replayed batch overwrites its own partitions);
 * ``lines``: the raw sale lines of the feed, partitioned by sale day.  Each
   micro-batch rebuilds the days it touched from all stored scans of those
   days and overwrites just those partitions (dynamic partition overwrite).
@@ -36,17 +36,26 @@ class FeedLineStore:
     def path(self, name):
         return os.path.join(self.root, name)
 
-    def _stored_scans(self):
+    def _stored_scans(self, days):
+        """Stored scans of the given sale days (partition pruning), or None
+        before the first batch."""
         try:
-            return self.spark.read.parquet(self.path("scans"))
+            stored = self.spark.read.parquet(self.path("scans"))
         except Exception:
             return None
+        return stored.where(F.col("sale_day").isin(days))
 
     def process_batch(self, batch, batch_id):
         """``foreachBatch`` handler: store the batch's new scans and rebuild
-        the lines of the sale days they touch."""
-        scans = batch.dropDuplicates(["scan_id"])
-        stored = self._stored_scans()
+        the lines of the sale days they touch.  Only those days' partitions
+        are read or written, so a batch costs what its days hold, not the
+        whole history."""
+        scans = batch.dropDuplicates(["scan_id"]).withColumn("sale_day", F.to_date("scan_ts"))
+        # The days one batch touches are few (bounded by the calendar).
+        days = [r[0] for r in scans.select("sale_day").distinct().collect()]
+        if not days:
+            return
+        stored = self._stored_scans(days)
         if stored is not None:
             earlier = stored.where(F.col("batch_id") != batch_id).select("scan_id")
             scans = scans.join(earlier, "scan_id", "left_anti")
@@ -54,20 +63,17 @@ class FeedLineStore:
             scans.withColumn("batch_id", F.lit(batch_id))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
+            .partitionBy("sale_day", "batch_id")
             .parquet(self.path("scans"))
         )
-        all_scans = self.spark.read.parquet(self.path("scans")).drop("batch_id")
-        touched = self.spark.read.parquet(self.path("scans")).where(
-            F.col("batch_id") == batch_id
-        ).select(F.to_date("scan_ts").alias("_day")).distinct()
-        day_scans = all_scans.join(
-            touched, F.to_date(all_scans["scan_ts"]) == touched["_day"], "left_semi"
-        )
+        day_scans = self._stored_scans(days).drop("batch_id", "sale_day")
         lines = enrich_feed_lines(day_scans, self.member_list, self.product_list, self.store_list)
-        lines = lines.withColumn("sale_day", F.to_date(F.col("start"), "dd-MM-yyyy"))
-        for name, table in (("lines", lines), ("clean", clean_lines(lines.drop("sale_day")).withColumn(
-                "sale_day", F.col("tran_dt")))):
+        cleaned = clean_lines(lines)
+        outputs = (
+            ("lines", lines.withColumn("sale_day", parse_day_first("start"))),
+            ("clean", cleaned.withColumn("sale_day", F.col("tran_dt"))),
+        )
+        for name, table in outputs:
             (
                 table.write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
