@@ -71,9 +71,13 @@ def enrich_feed_lines(feed, member_list, product_list, store_list):
     id = 1000 + line_no), ``product_list`` has ``line_no, description, price,
     category`` (price as text), ``store_list`` has ``store_id, store_name``.
     """
-    scans = unique_scans(feed).withColumn("_day", F.to_date("scan_ts"))
+    scans = feed.withColumn("_day", F.to_date("scan_ts"))
     basket = Window.partitionBy("_day", "basket_seq")
     scans = scans.withColumn("_first_ts", F.min("scan_ts").over(basket))
+    # Redelivered copies are exact copies, so they sit in the same basket:
+    # dropping them by (basket, scan_id) reuses the window's partitioning
+    # instead of shuffling the feed a second time by scan_id.
+    scans = scans.dropDuplicates(["_day", "basket_seq", "scan_id"])
     names = member_list.select(
         (F.col("line_no") + MEMBER_ID_OFFSET).alias("member_id"), "fs_name", "ls_name"
     )
