@@ -13,7 +13,7 @@ def _norm(v):
             return None
         return round(v, 9)
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 9) if v != v.to_integral_value() or True else int(v)
+        return round(float(v), 9)
     if isinstance(v, datetime.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):

@@ -4,8 +4,8 @@ Raw lines are twelve text columns.  Cleaning parses the day strictly as
 ``dd-MM-yyyy``, types ids and quantities, computes the line amount, title-cases
 names, and drops every row that still has a null.  It never trims, deduplicates
 or range-checks: repeated lines stay repeated, and returns (negative
-quantities) are kept.  All of it is one projection and one filter, so Spark
-fuses it into the scan's code-generated stage.
+quantities) are kept.  All of it runs in the scan's stage: one typed row per
+line, then a null filter, with no shuffle.
 """
 
 from pyspark.sql import functions as F
