@@ -18,19 +18,20 @@ def test_trip_count_stream_survives_a_restart(spark):
     feed = spark.read.parquet(os.path.join(folder, "till_feed.parquet"))
     cut = feed.agg(F.percentile_approx("received_ts", 0.5)).first()[0]
     files = os.path.join(root, "feed")
-    checkpoint, result = os.path.join(root, "checkpoint"), os.path.join(root, "result")
+    checkpoint, changes = os.path.join(root, "checkpoint"), os.path.join(root, "changes")
     # First run sees the first half of the arrivals, then stops.
     source.replay_in_arrival_order(feed.where(F.col("received_ts") <= cut), files, slices=2)
     stream = feed_jobs.trip_count_stream(source.feed_stream(spark, files))
-    feed_jobs.run_complete(stream, checkpoint, feed_jobs.overwrite_table(result))
+    feed_jobs.run_updates(stream, checkpoint, changes)
     # The restarted query picks up the rest from its checkpoint.
     source.replay_in_arrival_order(feed.where(F.col("received_ts") > cut), files, slices=2)
     stream = feed_jobs.trip_count_stream(source.feed_stream(spark, files))
-    feed_jobs.run_complete(stream, checkpoint, feed_jobs.overwrite_table(result))
+    feed_jobs.run_updates(stream, checkpoint, changes)
     expected = feed.where(F.col("member_id").isNotNull()).groupBy(
         "member_id", F.year(F.to_date("scan_ts")).alias("year")
     ).agg(F.countDistinct(F.to_date("scan_ts"), "basket_seq").alias("trip_count"))
-    assert_same_rows(spark_rows(spark.read.parquet(result)), spark_rows(expected), "restart")
+    result = feed_jobs.latest_rows(spark, changes, ["member_id", "year"])
+    assert_same_rows(spark_rows(result), spark_rows(expected), "restart")
 
 
 def test_clean_feed_stream_equals_batch(spark):

@@ -488,20 +488,19 @@ def _replayed_feed(spark, folder, root):
 
 def stream_trip_count(spark, folder):
     """Stream the till feed into per-member yearly trip counts and return the
-    final result table."""
+    final result."""
     root = work_folder(spark, "stream_trip_count")
     stream = feed_jobs.trip_count_stream(_replayed_feed(spark, folder, root))
-    feed_jobs.run_complete(stream, f"{root}/checkpoint", feed_jobs.overwrite_table(f"{root}/result"))
-    return spark.read.parquet(f"{root}/result")
+    feed_jobs.run_updates(stream, f"{root}/checkpoint", f"{root}/changes")
+    return feed_jobs.latest_rows(spark, f"{root}/changes", ["member_id", "year"])
 
 
 def stream_member_tiers(spark, folder):
     """Stream the till feed into current loyalty tiers per member."""
     root = work_folder(spark, "stream_member_tiers")
     stream = feed_jobs.member_basket_count_stream(_replayed_feed(spark, folder, root))
-    write = feed_jobs.overwrite_table(f"{root}/result", feed_jobs.with_tiers)
-    feed_jobs.run_complete(stream, f"{root}/checkpoint", write)
-    return spark.read.parquet(f"{root}/result")
+    feed_jobs.run_updates(stream, f"{root}/checkpoint", f"{root}/changes")
+    return feed_jobs.with_tiers(feed_jobs.latest_rows(spark, f"{root}/changes", ["member_id"]))
 
 
 def stream_daily_store_sales(spark, folder):
@@ -509,9 +508,9 @@ def stream_daily_store_sales(spark, folder):
     root = work_folder(spark, "stream_daily_store_sales")
     products = read_table(spark, folder, "product_list")
     stream = feed_jobs.basket_sales_stream(_replayed_feed(spark, folder, root), products)
-    write = feed_jobs.overwrite_table(f"{root}/result", feed_jobs.daily_store_sales)
-    feed_jobs.run_complete(stream, f"{root}/checkpoint", write)
-    return spark.read.parquet(f"{root}/result")
+    feed_jobs.run_updates(stream, f"{root}/checkpoint", f"{root}/changes")
+    baskets = feed_jobs.latest_rows(spark, f"{root}/changes", ["store_id", "sale_day", "basket_seq"])
+    return feed_jobs.daily_store_sales(baskets)
 
 
 def _feed_line_store(spark, folder, root):

@@ -3,10 +3,13 @@
 Redelivered scans and late scans are handled by Spark's state store: baskets
 are deduplicated by key with ``dropDuplicates`` and counted by a streaming
 aggregation, so late scans count however late they arrive and a restart from
-the checkpoint neither loses nor double counts.  Each micro-batch replaces a
-result table with the aggregation's complete output (``foreachBatch``); the
-write is idempotent, so a batch replayed after a failure writes the same
-rows.
+the checkpoint neither loses nor double counts.
+
+Results are kept as a change log: in update output mode each micro-batch
+emits only the keys it changed, and ``foreachBatch`` writes them to the
+log's partition for that batch (overwriting it when a batch is replayed, so
+writes are idempotent).  A key's current row is its row from the latest
+batch, so a micro-batch costs what it changed, not the size of the result.
 
 State grows with the number of distinct baskets; at scale, run the session
 with the RocksDB state store provider so state lives on local disk and in
@@ -86,14 +89,24 @@ def daily_store_sales(basket_sales):
     )
 
 
-def run_complete(stream, checkpoint, write_batch):
-    """Run a streaming aggregation over everything available (complete output
-    mode), calling ``write_batch(df, batch_id)`` per micro-batch, and wait for
-    it to finish.  Progress and state live under ``checkpoint``."""
+def run_updates(stream, checkpoint, log_path):
+    """Run a streaming aggregation over everything available in update
+    output mode, appending each micro-batch's changed rows to the change log
+    at ``log_path``, and wait for it to finish.  Progress and state live
+    under ``checkpoint``."""
+    def write(df, batch_id):
+        (
+            df.withColumn("batch_id", F.lit(batch_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(log_path)
+        )
+
     query = (
-        stream.writeStream.outputMode("complete")
+        stream.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_batch)
+        .foreachBatch(write)
         .trigger(availableNow=True)
         .start()
     )
@@ -101,9 +114,10 @@ def run_complete(stream, checkpoint, write_batch):
     return query
 
 
-def overwrite_table(path, transform=None):
-    """A ``foreachBatch`` writer that replaces the table at ``path``."""
-    def write(df, batch_id):
-        out = transform(df) if transform else df
-        out.write.mode("overwrite").parquet(path)
-    return write
+def latest_rows(spark, log_path, keys):
+    """The current result of a change log: each key's row from its latest
+    micro-batch."""
+    log = spark.read.parquet(log_path)
+    values = [c for c in log.columns if c not in keys and c != "batch_id"]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_row"))
+    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
