@@ -26,13 +26,15 @@ def text_slices(batch, column, limit=SLICE_BYTES):
         yield batch.slice(start)
 
 
-def map_texts(docs, key, text, compute, fields):
+def map_texts(docs, key, text, compute, fields, many=False):
     """``key`` and the columns ``fields`` (DDL) that ``compute`` makes of the
     texts.
 
     ``compute`` takes a list of texts (null counts as the empty text) and
-    returns one Arrow array per field, in order.  Only ``key`` and ``text``
-    are read, so other columns of ``docs`` can have any name."""
+    returns one Arrow array per field, in order.  With ``many``, a text can
+    have any number of rows, and the number of each row's text comes first.
+    Only ``key`` and ``text`` are read, so other columns of ``docs`` can have
+    any name."""
     source = docs.select(docs[key].alias("key"), docs[text].alias("text"))
     schema = StructType([StructField(key, docs.schema[key].dataType), *StructType.fromDDL(fields)])
 
@@ -41,6 +43,7 @@ def map_texts(docs, key, text, compute, fields):
             for part in text_slices(batch, "text"):
                 texts = [t or "" for t in part.column("text").to_pylist()]
                 arrays = compute(texts)
-                yield pa.RecordBatch.from_arrays([part.column("key"), *arrays], names=schema.names)
+                keys = part.column("key").take(pa.array(arrays.pop(0))) if many else part.column("key")
+                yield pa.RecordBatch.from_arrays([keys, *arrays], names=schema.names)
 
     return source.mapInArrow(run, schema)

@@ -6,10 +6,19 @@ each worker encodes a chunk once and looks it up afterwards.
 """
 
 from array import array
+from itertools import chain
 
 import numpy as np
 
 
+class Codes(dict):
+    """Numbers chunks in the order in which they are first looked up."""
+
+    def __missing__(self, chunk):
+        self[chunk] = code = len(self)
+        return code
+
+
 class ChunkTable:
     """Ids of every distinct chunk seen so far, stored end to end.
 
@@ -19,33 +28,27 @@ class ChunkTable:
 
     def __init__(self, encode, limit=400_000):
         self.encode, self.limit = encode, limit
-        self._clear()
-
-    def _clear(self):
-        self.codes, self.chunks = {}, []
-        self.flat, self.starts, self.sizes = array("i"), array("q"), array("q")
+        self.clear()
 
-    def _add(self, chunks):
-        for chunk, ids in zip(chunks, self.encode(chunks)):
-            self.codes[chunk] = len(self.starts)
-            self.chunks.append(chunk)
-            self.starts.append(len(self.flat))
-            self.sizes.append(len(ids))
-            self.flat.extend(ids)
+    def clear(self):
+        self.codes = Codes()
+        self.flat, self.starts = array("i"), array("q", [0])
 
     def lookup(self, texts):
         """Token ids of ``texts``, each a list of chunks: all ids end to end,
         and the offsets at which each text begins (one more than texts)."""
         if len(self.codes) > self.limit:
-            self._clear()
-        new = list(dict.fromkeys(c for chunks in texts for c in chunks if c not in self.codes))
-        if new:
-            self._add(new)
+            self.clear()
+        known = len(self.codes)
         ends = np.cumsum([0, *map(len, texts)])
-        find = self.codes.__getitem__
-        codes = np.fromiter((find(c) for chunks in texts for c in chunks), np.int64, count=ends[-1])
-        sizes = np.array(self.sizes, np.int64)[codes]
+        codes = np.fromiter(map(self.codes.__getitem__, chain.from_iterable(texts)), np.int64, count=ends[-1])
+        if len(self.codes) > known:
+            encoded = self.encode(list(self.codes)[known:])
+            self.flat.extend(chain.from_iterable(encoded))
+            self.starts.extend((self.starts[-1] + np.cumsum(list(map(len, encoded)))).tolist())
+        starts = np.array(self.starts, np.int64)
+        sizes = np.diff(starts)[codes]
         before = np.concatenate([[0], np.cumsum(sizes)])
-        positions = np.repeat(np.array(self.starts, np.int64)[codes] - before[:-1], sizes)
+        positions = np.repeat(starts[codes] - before[:-1], sizes)
         positions += np.arange(before[-1])
         return np.array(self.flat, np.int32)[positions], before[ends]

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from tillroll.llm import page_text, personal_data, pieces, secret_scan, spans
+from tillroll.llm import license_scan, packing, page_text, personal_data, pieces, quality_rules, secret_scan, spans
 from tillroll.sources.tables import read_table
 
 
@@ -26,6 +26,36 @@ def encode_documents(spark, folder):
     )
 
 
+def scan_licenses(spark, folder):
+    """License phrases and notices in every document."""
+    found = license_scan.scan_licenses(read_table(spark, folder, "documents"))
+    phrases = F.filter("places", lambda p: p["whole"])
+    starts = F.transform(phrases, lambda p: p["first"].cast("long"))
+    labels = lambda places: F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda p: p["label"]))), ",")
+    return found.select(
+        "doc_id", "n_words",
+        F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels(phrases).alias("base_labels"),
+        labels(F.col("places")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("places", lambda p: p["coverage"])), F.lit(0.0)).alias("score"),
+    )
+
+
+def judge_documents(spark, folder):
+    """Quality counts and the learned verdict for every document."""
+    judged = quality_rules.judge_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    )
+
+
+def pack_documents(spark, folder):
+    """Every document's token pieces, packed into sequences of 2048 tokens."""
+    return packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
 def scan_personal_data(spark, folder):
     """Personal data in every document: counts by kind, and all spans."""
     found = personal_data.find_personal_data(read_table(spark, folder, "documents"))

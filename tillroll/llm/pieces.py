@@ -40,13 +40,13 @@ class PieceTable(ChunkTable):
         self.processor = sentencepiece.SentencePieceProcessor(model_file=model_path)
         check_model(self.processor)
         self.anchor = self.processor.encode("a")
-        super().__init__(self._encode)
+        super().__init__(self.encode_words)
 
-    def _clear(self):
-        super()._clear()
+    def clear(self):
+        super().clear()
         self.decoded = {}
 
-    def _encode(self, words):
+    def encode_words(self, words):
         # The library puts a marker before each text, so the first is left out.
         ids = self.processor.encode([w[1:] for w in words], num_threads=1)
         ids = [i or [self.processor.piece_to_id(MARKER)] for i in ids]
