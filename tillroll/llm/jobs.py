@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from tillroll.llm import license_scan, packing, page_text, personal_data, pieces, quality_rules, secret_scan, spans
+from tillroll.llm import license_scan, packing, page_text, personal_data, pieces, quality_rules, secret_scan, spans, top_k
 from tillroll.sources.tables import read_table
 
 
@@ -15,6 +15,12 @@ def tokenizer_file(name):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def nearest_vectors(spark, folder):
+    """The 20 highest inner products of every 20th vector with all others."""
+    found = top_k.top_k(read_table(spark, folder, "embeddings"), F.col("key") % 20 == 0, k=20)
+    return found.select("query_id", "rank", "vec_id", "score")
+
+
 def encode_documents(spark, folder):
     """Piece ids of every document, checked by decoding them again."""
     encoded = pieces.encode_texts(read_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
