@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from tillroll.llm import license_scan, packing, page_text, personal_data, pieces, quality_rules, secret_scan, spans, top_k
+from tillroll.llm import license_scan, packing, page_text, personal_data, pieces, quality_rules, secret_scan, similar_texts, spans, top_k
 from tillroll.sources.tables import read_table
 
 
@@ -32,6 +32,11 @@ def encode_documents(spark, folder):
     )
 
 
+def group_similar_documents(spark, folder):
+    """Groups of documents whose 4-word runs agree in 85 of 100."""
+    return similar_texts.similar_texts(read_table(spark, folder, "documents"), words=4, percent=85)
+
+
 def scan_licenses(spark, folder):
     """License phrases and notices in every document."""
     found = license_scan.scan_licenses(read_table(spark, folder, "documents"))
