@@ -26,7 +26,7 @@ def text_slices(batch, column, limit=SLICE_BYTES):
         yield batch.slice(start)
 
 
-def map_texts(docs, key, text, compute, fields, many=False):
+def map_texts(docs, key, text, compute, fields, many=False, beside=(), slice_bytes=SLICE_BYTES):
     """``key`` and the columns ``fields`` (DDL) that ``compute`` makes of the
     texts.
 
@@ -35,14 +35,14 @@ def map_texts(docs, key, text, compute, fields, many=False):
     have any number of rows, and the number of each row's text comes first.
     Only ``key`` and ``text`` are read, so other columns of ``docs`` can have
     any name."""
-    source = docs.select(docs[key].alias("key"), docs[text].alias("text"))
+    source = docs.select(docs[key].alias("key"), docs[text].alias("text"), *beside)
     schema = StructType([StructField(key, docs.schema[key].dataType), *StructType.fromDDL(fields)])
 
     def run(batches):
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", slice_bytes):
                 texts = [t or "" for t in part.column("text").to_pylist()]
-                arrays = compute(texts)
+                arrays = compute(texts, *(part.column(c) for c in beside))
                 keys = part.column("key").take(pa.array(arrays.pop(0))) if many else part.column("key")
                 yield pa.RecordBatch.from_arrays([keys, *arrays], names=schema.names)
 

@@ -6,7 +6,10 @@ import os
 
 from pyspark.sql import functions as F
 
-from tillroll.llm import license_scan, packing, page_text, personal_data, pieces, quality_rules, secret_scan, similar_texts, spans, top_k
+from tillroll.llm import (
+    license_scan, packing, page_text, personal_data, pieces, quality_rules, repeated_passages, secret_scan,
+    similar_texts, spans, top_k,
+)
 from tillroll.sources.tables import read_table
 
 
@@ -97,3 +100,9 @@ def scan_secrets(spark, folder):
         F.sha2(spans.span_text(spans.spans_of(F.col("spans"), *base)), 256).alias("base_sha256"),
         spans.span_text("spans").alias("spans"),
     )
+
+
+def remove_repeated_passages(spark, folder):
+    """Every document without 13-word windows that an earlier one has."""
+    kept = repeated_passages.remove_repeats(read_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))

@@ -189,6 +189,7 @@ def judge_documents(docs, labels, key="doc_id", text="text", label="quality"):
 
 
 def keep_good(docs, labels, key="doc_id", text="text", label="quality"):
-    """The documents that pass, with all their columns."""
+    """``docs`` without those that fail.  Documents that share a key go
+    together; a document without a key stays."""
     verdicts = judge_documents(docs, labels, key, text, label)
-    return docs.join(verdicts.where("kept").select(key).distinct(), key, "left_semi")
+    return docs.join(verdicts.where(~F.col("kept")).select(key), key, "left_anti").select(docs.columns)

@@ -167,3 +167,10 @@ def similar_texts(docs, key="doc_id", text="text", words=5, percent=80):
         F.col("key").alias(key), F.col("size").alias("n_shingles"),
         F.when(F.col("size") > 0, F.coalesce("component", "key")).otherwise(F.col("key")).alias("component_id"),
     )
+
+
+def keep_first(docs, key="doc_id", text="text", words=5, percent=80):
+    """``docs`` with one text, that of the smallest key, of each group of
+    similar ones."""
+    groups = similar_texts(docs, key, text, words, percent)
+    return docs.join(groups.where(F.col(key) != F.col("component_id")).select(key), key, "left_anti").select(docs.columns)
