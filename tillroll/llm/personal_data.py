@@ -158,7 +158,8 @@ def sanitise(docs, found, key="doc_id", text="text"):
 
     spans = found.select(F.col(key).alias("found_key"), F.col("spans").alias("found_spans"))
     joined = docs.join(spans, docs[key] == spans["found_key"], "left")
-    clean = F.when(F.size("found_spans") > 0, generalised(docs[text], F.col("found_spans"))).otherwise(docs[text])
+    found_spans = spans["found_spans"]
+    clean = F.when(F.size(found_spans) > 0, generalised(docs[text], found_spans)).otherwise(docs[text])
     return joined.select(*(clean.alias(c) if c == text else docs[c] for c in docs.columns))
 
 

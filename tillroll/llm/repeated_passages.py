@@ -167,6 +167,7 @@ def keep_new(docs, key="doc_id", text="text", words=WINDOW_WORDS):
     without repeats stay as they are, and documents of repeats only go."""
     changed = remove_repeats(docs, key, text, words).where("n_removed > 0")
     changed = changed.select(F.col(key).alias("changed_key"), "kept_text").dropDuplicates(["changed_key"])
-    joined = docs.join(changed, docs[key] == F.col("changed_key"), "left")
-    joined = joined.where(F.col("kept_text").isNull() | (F.col("kept_text") != ""))
-    return joined.select(*(F.coalesce("kept_text", docs[text]).alias(c) if c == text else docs[c] for c in docs.columns))
+    joined = docs.join(changed, docs[key] == changed["changed_key"], "left")
+    kept = changed["kept_text"]
+    joined = joined.where(kept.isNull() | (kept != ""))
+    return joined.select(*(F.coalesce(kept, docs[text]).alias(c) if c == text else docs[c] for c in docs.columns))
