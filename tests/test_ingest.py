@@ -4,6 +4,9 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
 from tillroll import jobs
 from tillroll.operators import ingest
 from tillroll.plans import history
@@ -39,7 +42,7 @@ def test_append_drops_incomplete_history_rows_only(spark):
 def test_catch_up_twice_adds_nothing_the_second_time(spark):
     folder = data_folder("sf0.001")
     path = os.path.join(tempfile.mkdtemp(prefix="tillroll-test-"), "history")
-    history.store_history(jobs.raw_history(spark, folder), path)
+    history.store_history(spark, jobs.raw_history(spark, folder), path)
     as_of = jobs.last_feed_day(spark, folder)
     enriched = jobs.enrich_feed_lines(spark, folder)
     first = history.catch_up_stored(spark, path, enriched, as_of)
@@ -55,7 +58,7 @@ def test_catch_up_in_two_steps_equals_one(spark):
     root = tempfile.mkdtemp(prefix="tillroll-test-")
     one, two = os.path.join(root, "one"), os.path.join(root, "two")
     for p in (one, two):
-        history.store_history(jobs.raw_history(spark, folder), p)
+        history.store_history(spark, jobs.raw_history(spark, folder), p)
     end = jobs.last_feed_day(spark, folder)
     history.catch_up_stored(spark, one, enriched, end)
     history.catch_up_stored(spark, two, enriched, end - dt.timedelta(days=20))
@@ -65,6 +68,34 @@ def test_catch_up_in_two_steps_equals_one(spark):
     assert_same_rows(a, b, "two-step catch-up")
 
 
+def test_a_catch_up_that_stopped_while_writing_is_done_anew(spark):
+    folder = data_folder("sf0.001")
+    path = os.path.join(tempfile.mkdtemp(prefix="tillroll-test-"), "history")
+    history.store_history(spark, jobs.raw_history(spark, folder), path)
+    enriched, end = jobs.enrich_feed_lines(spark, folder), jobs.last_feed_day(spark, folder)
+    # Half of the new lines were written, the last day's among them.
+    half = ingest.new_feed_lines(enriched, None, end).orderBy(F.desc("tranId")).limit(200)
+    half.write.parquet(f"{path}/lines/part=1")
+    history.catch_up_stored(spark, path, enriched, end)
+    stored = ingest.complete_rows(history.read_history(spark, path))
+    assert_same_rows(spark_rows(stored), spark_rows(jobs.daily_catch_up(spark, folder)), "stopped")
+
+
+def test_a_failed_read_leaves_the_stored_history(spark):
+    folder = data_folder("sf0.001")
+    root = tempfile.mkdtemp(prefix="tillroll-test-")
+    jobs.daily_catch_up(spark, folder, root=root)
+    before = sorted(os.listdir(f"{root}/lines"))
+    snapshots = f"{root}/snapshots/number=1"
+    for name in os.listdir(snapshots):
+        if name.endswith(".parquet"):
+            with open(os.path.join(snapshots, name), "r+b") as file:
+                file.write(b"damaged on purpose for this test")
+    with pytest.raises(Exception):
+        jobs.daily_catch_up(spark, folder, root=root)
+    assert sorted(os.listdir(f"{root}/lines")) == before
+
+
 def test_no_late_scans_without_a_mark(spark):
     empty = spark.createDataFrame([], RAW_SCHEMA)
     from tillroll.operators.audits import late_feed_scans

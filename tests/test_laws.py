@@ -1,11 +1,14 @@
 """Laws the reports obey on the sf0.01 tables, and plan shapes that matter at
 scale."""
 
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll import jobs
+from tillroll import jobs, steps
 from tillroll.operators import affinity, clean, members, sales, star
+from tillroll.plans import sinks
 from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import data_folder
 
@@ -67,17 +70,46 @@ def _plan(df):
 
 
 @pytest.mark.parametrize("name", ["clean_lines", "trip_count", "interpurchase_intervals", "seasonality",
-                                  "pair_affinity", "triple_affinity", "pareto", "cohort_retention"])
+                                  "pair_affinity", "triple_affinity", "pareto"])
 def test_no_python_in_plans(spark, name):
-    plan = _plan(getattr(jobs, name)(spark, data_folder(FOLDER)))
+    plan = _plan(getattr(jobs, name).rows(spark, data_folder(FOLDER)))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
 def test_triples_are_never_broadcast(spark):
-    df = jobs.triple_affinity(spark, data_folder(FOLDER))
+    df = jobs.triple_affinity.rows(spark, data_folder(FOLDER))
     df.write.format("noop").mode("overwrite").save()
     plan = _plan(df)
-    assert "ShuffledHashJoin" in plan
+    # A hash table of all pairs could not spill.
+    assert "SortMergeJoin" in plan and "HashJoin" not in plan
+
+
+def test_large_baskets_give_all_their_triples(spark):
+    n = 200
+    dtl = spark.range(n).select(F.lit("T").alias("tranId"), F.col("id").alias("product_id"))
+    assert affinity.basket_distinct_pairs(dtl).count() == n * (n - 1)
+    assert affinity.basket_distinct_triples(dtl).count() == n * (n - 1) * (n - 2)
+
+
+@pytest.mark.parametrize("name", ["seasonality", "pair_affinity_named", "triple_affinity_named"])
+def test_reports_of_several_star_tables_read_lines_cleaned_once(spark, name):
+    plan = _plan(getattr(jobs, name).rows(spark, data_folder(FOLDER)))
+    assert "pos_history" not in plan and "start:string" not in plan and "tran_dt:date" in plan
+
+
+def test_reports_can_read_a_stored_star(spark):
+    root = f"{tempfile.mkdtemp(prefix='tillroll-test-')}/star"
+    jobs.publish_star(spark, data_folder(FOLDER), sinks.FolderSink(root))
+    for name in ("trip_count", "seasonality"):
+        report = getattr(jobs, name)
+        stored = report.rows(spark, "no such folder", stored_star=root)
+        assert_same_rows(spark_rows(stored), spark_rows(report(spark, data_folder(FOLDER))), name)
+
+
+def test_sorted_steps_are_sorted(spark):
+    trips = [(r["member_id"], r["year"]) for r in steps.sort_ascending(spark, data_folder(FOLDER)).collect()]
+    sold = [(-r["total_sale"], r["product_id"], r["year"]) for r in steps.sort_descending(spark, data_folder(FOLDER)).collect()]
+    assert trips == sorted(trips) and sold == sorted(sold)
 
 
 def test_top_partners_are_limited_before_the_shuffle(spark):

@@ -8,6 +8,7 @@ import pytest
 from tillroll import jobs
 from tillroll.operators import clean, star
 from tillroll.plans import sinks, star_store, views
+from tillroll.plans.publish import REPORT_TABLES
 from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import data_folder
 
@@ -40,6 +41,21 @@ def test_publish_attempts_every_table_then_names_failures(spark):
     assert os.path.exists(os.path.join(root, "tran_hdr")) and os.path.exists(os.path.join(root, "product"))
 
 
+def test_jobs_write_their_result_as_a_table(spark):
+    folder = data_folder("sf0.001")
+    sink = sinks.FolderSink(scratch())
+    written = {
+        "clean_lines": "clean_lines", "clean_rejects": "clean_rejects", "build_tran_hdr": "tran_hdr",
+        "build_tran_dtl": "tran_dtl", "build_member_dim": "member", "build_product_dim": "product",
+    } | REPORT_TABLES
+    for name, table in written.items():
+        job = getattr(jobs, name)
+        job(spark, folder, sink=sink)
+        assert sink.read(spark, table).count() == job.rows(spark, folder).count() > 0
+    with pytest.raises(IOError):
+        jobs.trip_count(spark, folder, sink=FailingSink(scratch(), ["trip_count"]))
+
+
 def test_publish_counts_match_tables(spark):
     summary = {r[0]: r[1] for r in jobs.publish_star(spark, data_folder("sf0.001")).collect()}
     s = jobs.history_star(spark, data_folder("sf0.001"))

@@ -81,6 +81,25 @@ def test_clean_csv_round_trip_keeps_types(spark):
     assert_same_rows(spark_rows(back), spark_rows(lines), "clean csv")
 
 
+def test_line_breaks_and_long_fields_survive(spark):
+    row = list(ODD_LINES[0])
+    row[2] = "two\nlines, \"quoted\"\r\nand a third"
+    row[3] = "x," * 50_000
+    raw = spark.createDataFrame([tuple(row)] * 3, RAW_SCHEMA)
+    out = os.path.join(scratch(), "raw")
+    raw_csv.write_csv(raw, out)
+    assert_same_rows(spark_rows(raw_csv.read_raw_lines(spark, out)), [tuple(row)] * 3, "csv")
+    row[2] = "one line"
+    raw = spark.createDataFrame([tuple(row)], RAW_SCHEMA)
+    assert spark_rows(padded.repair_padded_lines(padded.pad_raw_lines(raw))) == [tuple(row)]
+
+
+def test_numbers_with_a_line_break_are_no_numbers(spark):
+    row = list(ODD_LINES[0])
+    row[5] = "2\n"
+    assert clean.clean_lines(spark.createDataFrame([tuple(row)], RAW_SCHEMA)).count() == 0
+
+
 def test_single_file_output(spark):
     out = os.path.join(scratch(), "one")
     raw_csv.write_csv(spark.createDataFrame(ODD_LINES, RAW_SCHEMA), out, single_file=True)

@@ -3,13 +3,16 @@
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tillroll import jobs
-from tillroll.operators import clean
+from tillroll.operators import clean, ingest
 from tillroll.streaming import feed_jobs, source
 from tests.compare import assert_same_rows, spark_rows
-from tests.conftest import data_folder
+from tests.conftest import TABLES, data_folder
 
 
 def test_trip_count_stream_survives_a_restart(spark):
@@ -30,10 +33,74 @@ def test_trip_count_stream_survives_a_restart(spark):
     expected = feed.where(F.col("member_id").isNotNull()).groupBy(
         "member_id", F.year(F.to_date("scan_ts")).alias("year")
     ).agg(F.countDistinct(F.to_date("scan_ts"), "basket_seq").alias("trip_count"))
-    result = feed_jobs.latest_rows(spark, changes, ["member_id", "year"])
+    result = feed_jobs.latest_rows(spark, changes, ["member_id", "year"], stream.schema)
     assert_same_rows(spark_rows(result), spark_rows(expected), "restart")
 
 
+@pytest.fixture(scope="module")
+def many_files(spark):
+    """The input tables, each written as eight files."""
+    root = tempfile.mkdtemp(prefix="tillroll-test-")
+    for table in TABLES:
+        rows = spark.read.parquet(os.path.join(data_folder("sf0.001"), f"{table}.parquet"))
+        rows.repartition(8).write.parquet(os.path.join(root, f"{table}.parquet"))
+    return root
+
+
+def expected_store_sales(spark, folder):
+    read = lambda name: spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+    prices = read("product_list").select(F.col("line_no").alias("product_id"), F.col("price").try_cast("decimal(18,4)").alias("p"))
+    scans = read("till_feed").dropDuplicates(["scan_id"]).join(prices, "product_id", "left")
+    return scans.groupBy("store_id", F.to_date("scan_ts").alias("sale_day")).agg(
+        F.count("*").alias("scans"), F.countDistinct("basket_seq").alias("baskets"),
+        F.coalesce(F.sum(F.bround(F.col("qty") * F.col("p"), 2)), F.lit(0)).alias("sales"),
+    )
+
+
+def test_stopped_streams_go_on_where_they_stopped(spark, many_files, monkeypatch):
+    """Each first run fails in its fourth batch; the second ends with the
+    result of a batch job over the whole feed."""
+    history = jobs.daily_catch_up(spark, many_files)
+    expected = {
+        "stream_trip_count": None,
+        "stream_member_tiers": None,
+        "stream_daily_store_sales": expected_store_sales(spark, many_files),
+        "stream_catch_up": history,
+        "stream_clean_feed": clean.clean_lines(jobs.enrich_feed_lines(spark, many_files)),
+    }
+    for_each_batch = DataStreamWriter.foreachBatch
+
+    def stopping(writer, write):
+        def run(batch, number):
+            if number == 3:
+                raise RuntimeError("stopped by this test")
+            write(batch, number)
+
+        return for_each_batch(writer, run)
+
+    for name, batch in expected.items():
+        root = tempfile.mkdtemp(prefix="tillroll-test-")
+        with monkeypatch.context() as patched:
+            patched.setattr(DataStreamWriter, "foreachBatch", stopping)
+            with pytest.raises(StreamingQueryException):
+                getattr(jobs, name)(spark, many_files, root=root)
+        again = spark_rows(getattr(jobs, name)(spark, many_files, root=root))
+        whole = batch if batch is not None else getattr(jobs, name)(spark, many_files)
+        assert_same_rows(again, spark_rows(whole), name)
+
+
+def test_streams_of_an_empty_feed_are_empty(spark, many_files):
+    root = tempfile.mkdtemp(prefix="tillroll-test-")
+    for table in TABLES:
+        rows = spark.read.parquet(os.path.join(many_files, f"{table}.parquet"))
+        (rows.limit(0) if table == "till_feed" else rows).write.parquet(os.path.join(root, f"{table}.parquet"))
+    for name in ("stream_trip_count", "stream_member_tiers", "stream_daily_store_sales", "stream_clean_feed"):
+        result = getattr(jobs, name)(spark, root)
+        assert result.count() == 0 and result.columns, name
+    history = ingest.complete_rows(jobs.raw_history(spark, root))
+    assert_same_rows(spark_rows(jobs.stream_catch_up(spark, root)), spark_rows(history), "empty feed")
+
+
 def test_clean_feed_stream_equals_batch(spark):
     folder = data_folder("sf0.001")
     batch = clean.clean_lines(jobs.enrich_feed_lines(spark, folder))

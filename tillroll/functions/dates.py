@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions._cols import as_col
 
-DAY_FIRST_PATTERN = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"
-ISO_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DAY_FIRST_PATTERN = r"\A[0-9]{2}-[0-9]{2}-[0-9]{4}\z"
+ISO_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def parse_day_first(c):

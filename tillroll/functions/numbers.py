@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions._cols import as_col
 
-WHOLE_NUMBER_PATTERN = r"^-?[0-9]+(\.0+)?$"
-DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+WHOLE_NUMBER_PATTERN = r"\A-?[0-9]+(\.0+)?\z"
+DECIMAL_PATTERN = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
 _EXACT = "decimal(38,0)"
 

@@ -9,6 +9,7 @@ back.
 """
 
 import datetime as _dt
+from functools import wraps
 
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from tillroll.operators import affinity, approx, audits, clean, ingest, itemsets
 from tillroll.plans import history, publish, sinks, star_store, views
 from tillroll.session import work_folder
 from tillroll.sources import jdbc, padded, raw_csv
+from tillroll.sources.paths import path_exists
 from tillroll.streaming import feed_jobs, feed_lines
 from tillroll.streaming import source as stream_source
 from tillroll.sources import lists
@@ -24,45 +26,75 @@ from tillroll.sources.tables import read_table
 
 # ---------------------------------------------------------------- inputs
 
+def written(table):
+    """For jobs whose result is kept: it is written as ``table``, replacing
+    earlier rows, and returned as read back.  ``sink`` says where to; by
+    default a new work folder.  The job's ``rows`` gives the result without
+    writing it."""
+    def decorate(job):
+        @wraps(job)
+        def run(spark, folder, *args, sink=None, **options):
+            target = sink or sinks.FolderSink(work_folder(spark, job.__name__))
+            rows = job(spark, folder, *args, **options)
+            target.write(rows, table)
+            return target.read(spark, table, rows.schema)
+
+        run.rows = job
+        return run
+
+    return decorate
+
+
 def raw_history(spark, folder):
-    """The stored history of raw sale lines, spread over all cores."""
-    return read_table(spark, folder, "pos_history", spread=True)
+    """The stored history of raw sale lines."""
+    return read_table(spark, folder, "pos_history")
 
 
 def clean_history(spark, folder):
     return clean.clean_lines(raw_history(spark, folder))
 
 
-def history_star(spark, folder):
-    """All four star tables of the history, built from one shuffle of the
-    cleaned lines by basket id."""
-    return star.build_star(clean_history(spark, folder))
+def history_star(spark, folder, stored_star=None):
+    """All four star tables: those stored under the folder ``stored_star``, or
+    else built from the history, which is cleaned once and stored for them."""
+    if stored_star:
+        tables = sinks.FolderSink(stored_star)
+        return star.Star(*(tables.read(spark, name) for name in publish.STAR_TABLES))
+    return star.build_star(_stored_clean_lines(spark, clean_history(spark, folder), work_folder(spark, "star")))
 
 
-def history_hdr(spark, folder):
-    """The basket header alone (partial aggregation, no shared shuffle)."""
+def history_hdr(spark, folder, stored_star=None):
+    """The basket header alone."""
+    if stored_star:
+        return history_star(spark, folder, stored_star).tran_hdr
     return star.build_tran_hdr(clean_history(spark, folder))
 
 
-def history_dtl(spark, folder):
+def history_dtl(spark, folder, stored_star=None):
     """The basket detail alone."""
+    if stored_star:
+        return history_star(spark, folder, stored_star).tran_dtl
     return star.build_tran_dtl(clean_history(spark, folder))
 
 
 # ---------------------------------------------------------------- cleaning and star
 
+@written("clean_lines")
 def clean_lines(spark, folder):
     return clean_history(spark, folder)
 
 
+@written("clean_rejects")
 def clean_rejects(spark, folder):
     return clean.clean_rejects(raw_history(spark, folder))
 
 
+@written("tran_hdr")
 def build_tran_hdr(spark, folder):
     return star.build_tran_hdr(clean_history(spark, folder))
 
 
+@written("tran_dtl")
 def build_tran_dtl(spark, folder):
     return star.build_tran_dtl(clean_history(spark, folder))
 
@@ -71,10 +103,12 @@ def build_tran_dtl_summed(spark, folder):
     return star.build_tran_dtl_summed(clean_history(spark, folder))
 
 
+@written("member")
 def build_member_dim(spark, folder):
     return star.build_member_dim(clean_history(spark, folder))
 
 
+@written("product")
 def build_product_dim(spark, folder):
     return star.build_product_dim(clean_history(spark, folder))
 
@@ -89,24 +123,27 @@ def load_product_list(spark, folder):
 
 # ---------------------------------------------------------------- member reports
 
-def trip_count(spark, folder):
-    return members.trip_count(history_hdr(spark, folder))
+@written("trip_count")
+def trip_count(spark, folder, stored_star=None):
+    return members.trip_count(history_hdr(spark, folder, stored_star))
 
 
-def member_tiers(spark, folder):
-    return members.member_tiers(history_hdr(spark, folder))
+@written(publish.REPORT_TABLES["member_tiers"])
+def member_tiers(spark, folder, stored_star=None):
+    return members.member_tiers(history_hdr(spark, folder, stored_star))
 
 
-def member_year_tiers(spark, folder):
-    return members.member_year_tiers(history_hdr(spark, folder))
+def member_year_tiers(spark, folder, stored_star=None):
+    return members.member_year_tiers(history_hdr(spark, folder, stored_star))
 
 
-def member_tier_changes(spark, folder):
-    return members.member_tier_changes(members.member_year_tiers(history_hdr(spark, folder)))
+def member_tier_changes(spark, folder, stored_star=None):
+    return members.member_tier_changes(members.member_year_tiers(history_hdr(spark, folder, stored_star)))
 
 
-def interpurchase_intervals(spark, folder):
-    return members.interpurchase_intervals(history_hdr(spark, folder))
+@written(publish.REPORT_TABLES["interpurchase_intervals"])
+def interpurchase_intervals(spark, folder, stored_star=None):
+    return members.interpurchase_intervals(history_hdr(spark, folder, stored_star))
 
 
 def _day_after_history(spark, folder):
@@ -115,23 +152,30 @@ def _day_after_history(spark, folder):
     return (mark or _dt.date.today()) + _dt.timedelta(days=1)
 
 
-def member_rfm(spark, folder, as_of=None):
+def member_rfm(spark, folder, as_of=None, stored_star=None):
     """RFM as of ``as_of``; by default the day after the history's last day."""
-    s = history_star(spark, folder)
+    s = history_star(spark, folder, stored_star)
     day = as_of or _day_after_history(spark, folder)
     return members.member_rfm(s.tran_hdr, s.tran_dtl, day)
 
 
-def monthly_new_members(spark, folder):
-    return members.monthly_new_members(history_hdr(spark, folder))
+def member_churn_risk(spark, folder, as_of=None, multiple=2, stored_star=None):
+    """Members overdue by ``multiple`` of their own mean interval as of
+    ``as_of``, by default the day after the history's last day."""
+    day = as_of or _day_after_history(spark, folder)
+    return members.member_churn_risk(history_hdr(spark, folder, stored_star), day, multiple)
+
+
+def monthly_new_members(spark, folder, stored_star=None):
+    return members.monthly_new_members(history_hdr(spark, folder, stored_star))
 
 
-def cohort_retention(spark, folder):
-    return members.cohort_retention(history_hdr(spark, folder))
+def cohort_retention(spark, folder, stored_star=None):
+    return members.cohort_retention(history_hdr(spark, folder, stored_star))
 
 
-def member_store_spread(spark, folder):
-    return members.member_store_spread(history_hdr(spark, folder))
+def member_store_spread(spark, folder, stored_star=None):
+    return members.member_store_spread(history_hdr(spark, folder, stored_star))
 
 
 def member_list_mismatch(spark, folder):
@@ -141,56 +185,68 @@ def member_list_mismatch(spark, folder):
 
 # ---------------------------------------------------------------- sales reports
 
-def seasonality(spark, folder):
-    s = history_star(spark, folder)
+@written(publish.REPORT_TABLES["seasonality"])
+def seasonality(spark, folder, stored_star=None):
+    s = history_star(spark, folder, stored_star)
     return sales.seasonality(s.tran_dtl, s.product)
 
 
-def calendar_seasonality(spark, folder):
+def calendar_seasonality(spark, folder, stored_star=None):
     # The product dimension of the same lines holds every detail product.
-    return sales.calendar_seasonality(history_dtl(spark, folder), None)
+    return sales.calendar_seasonality(history_dtl(spark, folder, stored_star), None)
 
 
-def category_seasonality(spark, folder):
-    s = history_star(spark, folder)
+def category_seasonality(spark, folder, stored_star=None):
+    s = history_star(spark, folder, stored_star)
     return sales.category_seasonality(s.tran_dtl, s.product)
 
 
-def pareto(spark, folder):
+@written(publish.REPORT_TABLES["pareto"])
+def pareto(spark, folder, stored_star=None):
     # The product dimension of the same lines holds every detail product.
-    return sales.pareto(history_dtl(spark, folder), None)
+    return sales.pareto(history_dtl(spark, folder, stored_star), None)
 
 
-def pareto_by_year(spark, folder):
+def pareto_by_year(spark, folder, stored_star=None):
     # The product dimension of the same lines holds every detail product.
-    return sales.pareto_by_year(history_dtl(spark, folder), None)
+    return sales.pareto_by_year(history_dtl(spark, folder, stored_star), None)
 
 
-def pareto_head_80(spark, folder):
+def pareto_head_80(spark, folder, stored_star=None):
     # The product dimension of the same lines holds every detail product.
-    return sales.pareto_head_80(history_dtl(spark, folder), None)
+    return sales.pareto_head_80(history_dtl(spark, folder, stored_star), None)
 
 
 def preview_top_rows(spark, folder):
-    return sales.preview_top_rows(pareto(spark, folder))
+    return sales.preview_top_rows(pareto.rows(spark, folder))
 
 
-def daily_store_baskets(spark, folder):
-    s = history_star(spark, folder)
+def daily_store_baskets(spark, folder, stored_star=None):
+    s = history_star(spark, folder, stored_star)
     return sales.daily_store_baskets(s.tran_hdr, s.tran_dtl)
 
 
-def store_monthly_sales(spark, folder):
-    s = history_star(spark, folder)
+def store_monthly_sales(spark, folder, stored_star=None):
+    s = history_star(spark, folder, stored_star)
     return sales.store_monthly_sales(s.tran_hdr, s.tran_dtl)
 
 
-def basket_size_histogram(spark, folder):
-    return sales.basket_size_histogram(history_dtl(spark, folder))
+def store_product_mix(spark, folder, stored_star=None):
+    s = history_star(spark, folder, stored_star)
+    return sales.store_product_mix(s.tran_hdr, s.tran_dtl, s.product)
 
 
-def product_repeat_rate(spark, folder):
-    s = history_star(spark, folder)
+def basket_value_bands(spark, folder, band_width=25, stored_star=None):
+    s = history_star(spark, folder, stored_star)
+    return sales.basket_value_bands(s.tran_hdr, s.tran_dtl, band_width)
+
+
+def basket_size_histogram(spark, folder, stored_star=None):
+    return sales.basket_size_histogram(history_dtl(spark, folder, stored_star))
+
+
+def product_repeat_rate(spark, folder, stored_star=None):
+    s = history_star(spark, folder, stored_star)
     return sales.product_repeat_rate(s.tran_hdr, s.tran_dtl)
 
 
@@ -203,62 +259,66 @@ def orphan_product_lines(spark, folder):
     return sales.orphan_product_lines(clean_history(spark, folder), load_product_list(spark, folder))
 
 
-def missing_store_days(spark, folder):
-    return sales.missing_store_days(history_hdr(spark, folder))
+def missing_store_days(spark, folder, stored_star=None):
+    return sales.missing_store_days(history_hdr(spark, folder, stored_star))
 
 
 # ---------------------------------------------------------------- affinity
 
-def pair_affinity(spark, folder):
-    return affinity.pair_affinity(history_dtl(spark, folder))
+@written(publish.REPORT_TABLES["pair_affinity"])
+def pair_affinity(spark, folder, stored_star=None):
+    return affinity.pair_affinity(history_dtl(spark, folder, stored_star))
 
 
-def pair_affinity_named(spark, folder):
-    s = history_star(spark, folder)
+@written(publish.REPORT_TABLES["pair_affinity_named"])
+def pair_affinity_named(spark, folder, stored_star=None):
+    s = history_star(spark, folder, stored_star)
     return affinity.pair_affinity_named(s.tran_dtl, s.product)
 
 
-def triple_affinity(spark, folder):
-    return affinity.triple_affinity(history_dtl(spark, folder))
+@written(publish.REPORT_TABLES["triple_affinity"])
+def triple_affinity(spark, folder, stored_star=None):
+    return affinity.triple_affinity(history_dtl(spark, folder, stored_star))
 
 
-def triple_affinity_named(spark, folder):
-    s = history_star(spark, folder)
+@written(publish.REPORT_TABLES["triple_affinity_named"])
+def triple_affinity_named(spark, folder, stored_star=None):
+    s = history_star(spark, folder, stored_star)
     return affinity.triple_affinity_named(s.tran_dtl, s.product)
 
 
-def triple_affinity_min_count(spark, folder):
-    return affinity.triple_affinity_min_count(history_dtl(spark, folder))
+def triple_affinity_min_count(spark, folder, stored_star=None):
+    return affinity.triple_affinity_min_count(history_dtl(spark, folder, stored_star))
 
 
-def basket_distinct_pairs(spark, folder):
-    return affinity.basket_distinct_pairs(history_dtl(spark, folder))
+def basket_distinct_pairs(spark, folder, stored_star=None):
+    return affinity.basket_distinct_pairs(history_dtl(spark, folder, stored_star))
 
 
-def basket_distinct_triples(spark, folder):
-    return affinity.basket_distinct_triples(history_dtl(spark, folder))
+def basket_distinct_triples(spark, folder, stored_star=None):
+    return affinity.basket_distinct_triples(history_dtl(spark, folder, stored_star))
 
 
-def pair_support_lift(spark, folder):
-    return affinity.pair_support_lift(history_dtl(spark, folder))
+def pair_support_lift(spark, folder, stored_star=None):
+    return affinity.pair_support_lift(history_dtl(spark, folder, stored_star))
 
 
 def top_pairs_per_product(spark, folder):
-    return affinity.top_pairs_per_product(pair_affinity(spark, folder))
+    return affinity.top_pairs_per_product(pair_affinity.rows(spark, folder))
 
 
-def category_pair_affinity(spark, folder):
-    s = history_star(spark, folder)
+def category_pair_affinity(spark, folder, stored_star=None):
+    s = history_star(spark, folder, stored_star)
     return affinity.category_pair_affinity(s.tran_dtl, s.product)
 
 
-def store_pair_affinity(spark, folder):
-    s = history_star(spark, folder)
+def store_pair_affinity(spark, folder, stored_star=None):
+    s = history_star(spark, folder, stored_star)
     return affinity.store_pair_affinity(s.tran_hdr, s.tran_dtl)
 
 
-def approx_top_pairs(spark, folder):
-    return affinity.approx_top_pairs(history_dtl(spark, folder))
+def approx_top_pairs(spark, folder, stored_star=None):
+    return affinity.approx_top_pairs(history_dtl(spark, folder, stored_star))
 
 
 # ---------------------------------------------------------------- audits
@@ -314,9 +374,11 @@ def repaired_padded_rows(spark, folder):
 
 def repair_padded_file(spark, folder):
     """Repair the padded export, write it as a raw-lines CSV file with a
-    header, and return the file read back.  Malformed lines are counted in
-    the ``padded_line_report`` of the same input."""
-    out = work_folder(spark, "repaired_lines")
+    header, and return the file read back.  The numbers of well-formed and
+    malformed lines are written beside it, as table ``line_report``."""
+    root = work_folder(spark, "repaired_lines")
+    out = f"{root}/lines"
+    sinks.FolderSink(root).write(padded_line_report(spark, folder), "line_report")
     raw_csv.write_csv(repaired_padded_rows(spark, folder), out)
     return raw_csv.read_raw_lines(spark, out)
 
@@ -337,21 +399,23 @@ def append_increment(spark, folder):
     """Append the repaired padded export to the history and store the result."""
     out = work_folder(spark, "history")
     combined = ingest.append_increment(raw_history(spark, folder), repaired_padded_rows(spark, folder))
-    history.store_history(combined, out)
+    history.store_history(spark, combined, out)
     return history.read_history(spark, out)
 
 
-def _stored_copy_of_history(spark, folder):
-    path = work_folder(spark, "history")
-    history.store_history(raw_history(spark, folder), path)
+def _history_in(spark, folder, path):
+    """The stored history at ``path``; the first run stores ``folder``'s."""
+    if history.snapshot(spark, path) is None:
+        history.store_history(spark, raw_history(spark, folder), path)
     return path
 
 
-def daily_catch_up(spark, folder, as_of=None):
-    """Store the history, catch it up from the till feed to ``as_of`` (by
-    default the feed's last day), and return the new history's complete rows."""
+def daily_catch_up(spark, folder, as_of=None, root=None):
+    """Catch the stored history up from the till feed to ``as_of`` (by default
+    the feed's last day), and return its complete rows.  The history is kept
+    under ``root``, by default a new folder."""
     day = as_of or last_feed_day(spark, folder)
-    path = _stored_copy_of_history(spark, folder)
+    path = _history_in(spark, folder, root or work_folder(spark, "history"))
     history.catch_up_stored(spark, path, enrich_feed_lines(spark, folder), day)
     return ingest.complete_rows(history.read_history(spark, path))
 
@@ -373,7 +437,7 @@ def replace_db_table(spark, folder, url=EMBEDDED_DB_URL, properties=None):
     """Publish the trip counts as database table ``trip_count`` (replacing
     it) and return the table read back."""
     props = properties or EMBEDDED_DB_PROPERTIES
-    jdbc.replace_table(trip_count(spark, folder), url, "trip_count", props)
+    jdbc.replace_table(trip_count.rows(spark, folder), url, "trip_count", props)
     return jdbc.read_jdbc_table(spark, url, "trip_count", props)
 
 
@@ -410,11 +474,7 @@ def nightly_refresh(spark, folder, as_of=None, root=None):
     ``table_name, row_count`` row per written table."""
     day = as_of or last_feed_day(spark, folder)
     root = root or work_folder(spark, "nightly")
-    history_path = f"{root}/history"
-    try:
-        spark.read.parquet(history_path).limit(1).count()
-    except Exception:
-        history.store_history(raw_history(spark, folder), history_path)
+    history_path = _history_in(spark, folder, f"{root}/history")
     history.catch_up_stored(spark, history_path, enrich_feed_lines(spark, folder), day)
     lines = _stored_clean_lines(spark, clean.clean_lines(history.read_history(spark, history_path)), root)
     star_sink = sinks.FolderSink(f"{root}/star")
@@ -464,53 +524,59 @@ def association_rules(spark, folder, min_support=0.002, min_confidence=0.1):
     return itemsets.association_rules(history_dtl(spark, folder), min_support, min_confidence)
 
 
-def approx_trip_count(spark, folder):
-    return approx.approx_trip_count(history_hdr(spark, folder))
+def approx_trip_count(spark, folder, stored_star=None):
+    return approx.approx_trip_count(history_hdr(spark, folder, stored_star))
 
 
-def approx_member_reach(spark, folder):
-    return approx.approx_member_reach(history_hdr(spark, folder))
+def approx_member_reach(spark, folder, stored_star=None):
+    return approx.approx_member_reach(history_hdr(spark, folder, stored_star))
 
 
-def approx_basket_value_quantiles(spark, folder):
-    s = history_star(spark, folder)
+def approx_basket_value_quantiles(spark, folder, stored_star=None):
+    s = history_star(spark, folder, stored_star)
     return approx.approx_basket_value_quantiles(s.tran_hdr, s.tran_dtl)
 
 
 # ---------------------------------------------------------------- streaming
 
 def _replayed_feed(spark, folder, root):
-    """The till feed of ``folder`` replayed as files in arrival order."""
+    """The till feed of ``folder`` replayed as files in arrival order.  A
+    restarted job goes on with the files of its first run."""
     path = f"{root}/feed"
-    stream_source.replay_in_arrival_order(read_table(spark, folder, "till_feed"), path)
-    return stream_source.feed_stream(spark, path)
+    if not path_exists(spark, f"{path}/done"):
+        stream_source.replay_in_arrival_order(read_table(spark, folder, "till_feed"), f"{path}/files")
+        spark.range(1).write.mode("overwrite").parquet(f"{path}/done")
+    return stream_source.feed_stream(spark, f"{path}/files")
 
 
-def stream_trip_count(spark, folder):
+def _stream_result(spark, stream, root, keys):
+    """Run a streaming aggregation from where it stopped; its current rows."""
+    feed_jobs.run_updates(stream, f"{root}/checkpoint", f"{root}/changes")
+    return feed_jobs.latest_rows(spark, f"{root}/changes", keys, stream.schema)
+
+
+def stream_trip_count(spark, folder, root=None):
     """Stream the till feed into per-member yearly trip counts and return the
-    final result."""
-    root = work_folder(spark, "stream_trip_count")
+    final result.  Progress is kept under ``root`` (by default a new folder),
+    from which a stopped run goes on; so it is for the other streams."""
+    root = root or work_folder(spark, "stream_trip_count")
     stream = feed_jobs.trip_count_stream(_replayed_feed(spark, folder, root))
-    feed_jobs.run_updates(stream, f"{root}/checkpoint", f"{root}/changes")
-    return feed_jobs.latest_rows(spark, f"{root}/changes", ["member_id", "year"])
+    return _stream_result(spark, stream, root, ["member_id", "year"])
 
 
-def stream_member_tiers(spark, folder):
+def stream_member_tiers(spark, folder, root=None):
     """Stream the till feed into current loyalty tiers per member."""
-    root = work_folder(spark, "stream_member_tiers")
+    root = root or work_folder(spark, "stream_member_tiers")
     stream = feed_jobs.member_basket_count_stream(_replayed_feed(spark, folder, root))
-    feed_jobs.run_updates(stream, f"{root}/checkpoint", f"{root}/changes")
-    return feed_jobs.with_tiers(feed_jobs.latest_rows(spark, f"{root}/changes", ["member_id"]))
+    return feed_jobs.with_tiers(_stream_result(spark, stream, root, ["member_id"]))
 
 
-def stream_daily_store_sales(spark, folder):
+def stream_daily_store_sales(spark, folder, root=None):
     """Stream the till feed into sales per store and sale day."""
-    root = work_folder(spark, "stream_daily_store_sales")
+    root = root or work_folder(spark, "stream_daily_store_sales")
     products = read_table(spark, folder, "product_list")
     stream = feed_jobs.basket_sales_stream(_replayed_feed(spark, folder, root), products)
-    feed_jobs.run_updates(stream, f"{root}/checkpoint", f"{root}/changes")
-    baskets = feed_jobs.latest_rows(spark, f"{root}/changes", ["store_id", "sale_day", "basket_seq"])
-    return feed_jobs.daily_store_sales(baskets)
+    return feed_jobs.daily_store_sales(_stream_result(spark, stream, root, ["store_id", "sale_day", "basket_seq"]))
 
 
 def _feed_line_store(spark, folder, root):
@@ -531,18 +597,18 @@ def _feed_line_store(spark, folder, root):
     return store
 
 
-def stream_catch_up(spark, folder):
-    """Stream the till feed into the sale-line history: lines dated after the
-    history's mark (taken when the stream starts) are added.  Returns the
-    final history."""
-    root = work_folder(spark, "stream_catch_up")
-    base = raw_history(spark, folder)
-    mark = ingest.history_mark(base).first()["mark"]
-    store = _feed_line_store(spark, folder, root)
-    return feed_lines.history_after_catch_up(base, store.lines(), mark)
+def stream_catch_up(spark, folder, root=None):
+    """Stream the till feed into the stored sale-line history: lines dated
+    after the mark that the history had before the stream are added.  Returns
+    the history's complete rows."""
+    root = root or work_folder(spark, "stream_catch_up")
+    path = _history_in(spark, folder, f"{root}/history")
+    mark = history.first_mark(spark, path)
+    lines = _feed_line_store(spark, folder, root).lines()
+    history.replace_feed_lines(spark, path, feed_lines.lines_after(lines, mark))
+    return ingest.complete_rows(history.read_history(spark, path))
 
 
-def stream_clean_feed(spark, folder):
+def stream_clean_feed(spark, folder, root=None):
     """Stream the till feed into cleaned sale lines; returns the final table."""
-    root = work_folder(spark, "stream_clean_feed")
-    return _feed_line_store(spark, folder, root).clean()
+    return _feed_line_store(spark, folder, root or work_folder(spark, "stream_clean_feed")).clean()

@@ -4,8 +4,8 @@ A naive version self-joins the detail table on the basket id, which examines
 n^2 or n^3 row combinations per basket and then counts each combination
 several times.  Here every basket is collected once into a sorted array of
 its distinct items (bounded by the basket's size), and only the sorted
-combinations ``a < b`` and ``a < b < c`` are generated, inside the JVM, with
-higher-order array functions.  Counting runs on those with partial
+combinations ``a < b`` and ``a < b < c`` are generated, one item at a time, so
+that no row ever holds more than a basket's items.  Counting runs on those with partial
 aggregation before the shuffle.  The directed orderings that reports show,
 (A, B) and (B, A) or all six orders of a triple, are produced only after
 counting, by expanding each counted row.
@@ -19,42 +19,31 @@ from pyspark.sql import Window, functions as F
 from tillroll.functions.numbers import count_ratio_half_up
 from tillroll.functions.text import pair_label
 
-# Sorted pairs (a < b) of a sorted array ``items`` of two or more elements.
-_PAIRS = """
-flatten(transform(sequence(0, size(items) - 2), i ->
-  transform(slice(items, i + 2, size(items) - i - 1), y ->
-    named_struct('a', items[i], 'b', y))))
-"""
-
-# Sorted triples (a < b < c) of a sorted array ``items`` of three or more
-# elements.
-_TRIPLES = """
-flatten(transform(sequence(0, size(items) - 3), i ->
-  flatten(transform(sequence(i + 1, size(items) - 2), j ->
-    transform(slice(items, j + 2, size(items) - j - 1), z ->
-      named_struct('a', items[i], 'b', items[j], 'c', z))))))
-"""
-
-
 def basket_item_sets(df, item="product_id", group_cols=()):
     """One row per basket: ``*group_cols, tranId, items`` with the basket's
     distinct non-null items sorted ascending."""
     return df.groupBy(*group_cols, "tranId").agg(F.array_sort(F.collect_set(item)).alias("items"))
 
 
+def _with_next(rows, items, name, keep):
+    """``keep``, each element of the sorted array ``items`` as ``name``, and the
+    elements after it as ``later``."""
+    at = rows.select(*keep, F.col(items).alias("_items"), F.posexplode(items).alias("_at", name))
+    return at.select(*keep, name, F.slice("_items", F.col("_at") + 2, F.size("_items")).alias("later"))
+
+
 def basket_pairs(sets, group_cols=()):
     """Every sorted pair (a < b) of every basket: ``*group_cols, tranId, a, b``."""
-    return sets.where(F.size("items") >= 2).select(
-        *group_cols, "tranId", F.inline(F.expr(_PAIRS))
-    )
+    keep = [*group_cols, "tranId"]
+    return _with_next(sets, "items", "a", keep).select(*keep, "a", F.explode("later").alias("b"))
 
 
 def basket_triples(sets, group_cols=()):
     """Every sorted triple (a < b < c) of every basket: ``*group_cols, tranId,
     a, b, c``."""
-    return sets.where(F.size("items") >= 3).select(
-        *group_cols, "tranId", F.inline(F.expr(_TRIPLES))
-    )
+    keep = [*group_cols, "tranId"]
+    pairs = _with_next(_with_next(sets, "items", "a", keep), "later", "b", [*keep, "a"])
+    return pairs.select(*keep, "a", "b", F.explode("later").alias("c"))
 
 
 def item_counts(sets, group_cols=()):
@@ -144,39 +133,25 @@ def pair_affinity_named(dtl, product):
     )
 
 
-def _triple_roles(triples, pairs, carry=()):
+def _triple_roles(triples, pairs):
     """Join each sorted triple to the counts of its three sorted pairs:
     ``x < y`` are the first two products (in either order later) and ``z`` the
     third."""
-    roles = F.array(
-        F.struct(F.col("a").alias("x"), F.col("b").alias("y"), F.col("c").alias("z"),
-                 *[F.col(f"{k}_a").alias("kx") for k in carry], *[F.col(f"{k}_b").alias("ky") for k in carry],
-                 *[F.col(f"{k}_c").alias("kz") for k in carry]),
-        F.struct(F.col("a").alias("x"), F.col("c").alias("y"), F.col("b").alias("z"),
-                 *[F.col(f"{k}_a").alias("kx") for k in carry], *[F.col(f"{k}_c").alias("ky") for k in carry],
-                 *[F.col(f"{k}_b").alias("kz") for k in carry]),
-        F.struct(F.col("b").alias("x"), F.col("c").alias("y"), F.col("a").alias("z"),
-                 *[F.col(f"{k}_b").alias("kx") for k in carry], *[F.col(f"{k}_c").alias("ky") for k in carry],
-                 *[F.col(f"{k}_a").alias("kz") for k in carry]),
-    )
-    exploded = triples.select("all3", F.explode(roles).alias("_r")).select("all3", "_r.*")
+    role = lambda x, y, z: F.struct(F.col(x).alias("x"), F.col(y).alias("y"), F.col(z).alias("z"))
+    roles = F.array(role("a", "b", "c"), role("a", "c", "b"), role("b", "c", "a"))
+    exploded = triples.select("all3", F.inline(roles))
     pair_keys = pairs.select(F.col("a").alias("x"), F.col("b").alias("y"), "both")
-    # Neither side has a size bound, so both are shuffled on the pair.  The
-    # pair counts (one row per key) build the hash table of each partition,
-    # so the three-times-larger triple side is streamed, never sorted; a hot
-    # pair only lengthens the streamed side.
-    return exploded.join(pair_keys.hint("shuffle_hash"), ["x", "y"])
-
-
-def _directed_triples(roles, carry=False):
-    orders = F.array(
-        F.struct(F.col("x").alias("p1"), F.col("y").alias("p2"), F.col("z").alias("p3"),
-                 *([F.col("kx").alias("k1"), F.col("ky").alias("k2"), F.col("kz").alias("k3")] if carry else [])),
-        F.struct(F.col("y").alias("p1"), F.col("x").alias("p2"), F.col("z").alias("p3"),
-                 *([F.col("ky").alias("k1"), F.col("kx").alias("k2"), F.col("kz").alias("k3")] if carry else [])),
-    )
-    return roles.select("both", "all3", F.explode(orders).alias("_o")).select(
-        "_o.*",
+    # Neither side has a size bound, and sizes before the triples are made say
+    # little about them: a merge join can spill and needs no estimate.
+    return exploded.join(pair_keys.hint("merge"), ["x", "y"])
+
+
+def _directed_triples(roles, x="x", y="y", z="z"):
+    """Both orders of the first two products, shown by the columns ``x``,
+    ``y`` and ``z`` as ``p1``, ``p2`` and ``p3``."""
+    order = lambda p1, p2: F.struct(F.col(p1).alias("p1"), F.col(p2).alias("p2"), F.col(z).alias("p3"))
+    return roles.select("both", "all3", F.inline(F.array(order(x, y), order(y, x)))).select(
+        "p1", "p2", "p3", pair_label("p1", "p2", "p3").alias("combination_pair_3"),
         F.col("both").alias("combo_count"),
         F.col("all3").alias("triple_combo_count"),
         count_ratio_half_up("all3", "both", 3).alias("Affinity_score"),
@@ -184,11 +159,7 @@ def _directed_triples(roles, carry=False):
 
 
 def _triple_affinity_rows(sets):
-    rows = _directed_triples(_triple_roles(triple_counts(sets), pair_counts(sets)))
-    return rows.select(
-        "p1", "p2", "p3", pair_label("p1", "p2", "p3").alias("combination_pair_3"),
-        "combo_count", "triple_combo_count", "Affinity_score",
-    )
+    return _directed_triples(_triple_roles(triple_counts(sets), pair_counts(sets)))
 
 
 def triple_affinity(dtl):
@@ -205,15 +176,9 @@ def triple_affinity_named(dtl, product):
     Affinity_score``.  Triples with a product missing from ``product`` are
     dropped; products sharing a description are never merged."""
     sets = basket_item_sets(dtl)
-    triples = _with_names(triple_counts(sets), product, ["a", "b", "c"])
-    for c in ["a", "b", "c"]:
-        triples = triples.withColumnRenamed(f"name_{c}", f"desc_{c}")
-    rows = _directed_triples(_triple_roles(triples, pair_counts(sets), carry=("desc",)), carry=True)
-    return rows.select(
-        F.col("k1").alias("p1_desc"), F.col("k2").alias("p2_desc"), F.col("k3").alias("p3_desc"),
-        pair_label("k1", "k2", "k3").alias("combination_pair_3"),
-        "combo_count", "triple_combo_count", "Affinity_score",
-    )
+    roles = _with_names(_triple_roles(triple_counts(sets), pair_counts(sets)), product, ["x", "y", "z"])
+    rows = _directed_triples(roles, "name_x", "name_y", "name_z")
+    return rows.withColumnsRenamed({"p1": "p1_desc", "p2": "p2_desc", "p3": "p3_desc"})
 
 
 def triple_affinity_min_count(dtl, min_count=3, max_basket_size=20):

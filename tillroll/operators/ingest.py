@@ -109,7 +109,7 @@ def new_feed_lines(enriched, mark, as_of):
     scalar; null means no mark) and on or before ``as_of``."""
     day = parse_day_first("start")
     end = F.lit(as_of).cast("date")
-    after_mark = F.coalesce(day > mark, F.lit(True)) if mark is not None else F.lit(True)
+    after_mark = F.coalesce(day > F.lit(mark), F.lit(True)) if mark is not None else F.lit(True)
     return complete_rows(enriched).where(after_mark & (day <= end))
 
 

@@ -77,6 +77,24 @@ def member_tier_changes(year_tiers):
     )
 
 
+def member_churn_risk(hdr, as_of, multiple=2):
+    """Members whose days since their last basket exceed ``multiple`` of their
+    own mean interval between baskets, as of ``as_of``: ``member_id,
+    last_visit, days_since_last, average_interpurchase_interval``.
+
+    Later baskets don't count, and members with one basket have no interval."""
+    day = F.lit(as_of).cast("date")
+    visits = hdr.where(F.col("tran_dt") <= day).groupBy("member_id").agg(
+        F.min("tran_dt").alias("_first"), F.max("tran_dt").alias("last_visit"), (F.count("*") - 1).alias("_gaps")
+    )
+    # The gaps add up to the days from the first to the last visit.
+    total, since = F.datediff("last_visit", "_first"), F.datediff(day, "last_visit")
+    return visits.where((F.col("_gaps") > 0) & (since * F.col("_gaps") > F.lit(multiple) * total)).select(
+        "member_id", "last_visit", since.alias("days_since_last"),
+        count_ratio_half_up(total, "_gaps", 2).alias("average_interpurchase_interval"),
+    )
+
+
 def interpurchase_intervals(hdr):
     """Days between each member's consecutive baskets:
     ``member_id, previous_transaction, tran_dt, interpurchase_interval,

@@ -190,6 +190,30 @@ def store_monthly_sales(hdr, dtl):
     )
 
 
+def store_product_mix(hdr, dtl, product):
+    """Share of each category in each store's monthly sales: ``store_id, year,
+    month, category, sales, share`` (rounded half up to 4 places, null where
+    the store sold nothing that month)."""
+    month = ["store_id", "year", "month"]
+    baskets = hdr.select("tranId", "store_id", F.year("tran_dt").alias("year"), F.month("tran_dt").alias("month"))
+    sold = dtl.join(product.select("product_id", "category"), "product_id").join(baskets, "tranId")
+    mix = sold.groupBy(*month, "category").agg(F.sum("amt").cast(SUM_TYPE).alias("sales"))
+    total = F.sum(to_cents("sales")).over(Window.partitionBy(*month))
+    return mix.withColumn("share", ratio_half_up(to_cents("sales"), total, 4))
+
+
+def basket_value_bands(hdr, dtl, band_width=25):
+    """Baskets per store and month in bands of value: ``store_id, year, month,
+    band_from, baskets, sales``.  A band holds values from ``band_from`` up to,
+    not including, ``band_from + band_width``."""
+    values = hdr.join(_basket_totals(dtl), "tranId").withColumn("_cents", to_cents("_amt").cast("bigint"))
+    below = F.col("_cents") - F.pmod("_cents", F.lit(100 * band_width).cast("bigint"))
+    return values.groupBy(
+        "store_id", F.year("tran_dt").alias("year"), F.month("tran_dt").alias("month"),
+        F.call_function("div", below, F.lit(100)).alias("band_from"),
+    ).agg(F.count("*").alias("baskets"), F.sum("_amt").cast(SUM_TYPE).alias("sales"))
+
+
 def basket_size_histogram(dtl):
     """Baskets by number of distinct products: ``products_in_basket, baskets,
     share`` (share rounded half up to 4 places)."""

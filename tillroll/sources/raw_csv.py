@@ -14,7 +14,12 @@ _CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    # Quoted values may hold line breaks.
+    "multiLine": "true",
 }
+# A file with line breaks in its values is read by one task, so files are kept
+# small enough to read many at once.
+MAX_LINES_PER_FILE = 1_000_000
 
 
 def write_csv(df, path, single_file=False, date_format="yyyy-MM-dd"):
@@ -26,6 +31,7 @@ def write_csv(df, path, single_file=False, date_format="yyyy-MM-dd"):
         out.write.mode("overwrite")
         .options(**_CSV_OPTIONS)
         .option("dateFormat", date_format)
+        .option("maxRecordsPerFile", 0 if single_file else MAX_LINES_PER_FILE)
         .csv(path)
     )
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillroll import jobs
 from tillroll.functions.dates import parse_day_first
 from tillroll.operators import ingest
+from tillroll.operators.members import DEFAULT_TIER, DEFAULT_TIERS
 from tillroll.schemas import SUM_TYPE
 from tillroll.sources.tables import read_table
 
@@ -21,7 +22,7 @@ def project(spark, folder):
 
 
 def rename(spark, folder):
-    """The raw day column renamed to the name cleaning gives it."""
+    """The raw day column renamed to say that it still is text."""
     return jobs.raw_history(spark, folder).withColumnRenamed("start", "tran_text")
 
 
@@ -47,6 +48,30 @@ def agg_grand_total(spark, folder):
     return jobs.history_dtl(spark, folder).agg(F.sum("amt").cast(SUM_TYPE).alias("total_sale"))
 
 
+def agg_avg(spark, folder):
+    """Each member's mean days between baskets: ``member_id, mean_interval``."""
+    gaps = jobs.interpurchase_intervals.rows(spark, folder)
+    return gaps.groupBy("member_id").agg(F.avg("interpurchase_interval").alias("mean_interval"))
+
+
+def union_all(spark, folder):
+    """All raw lines of the history and of the repaired export, with repeats
+    and with incomplete rows."""
+    return jobs.raw_history(spark, folder).unionByName(jobs.repaired_padded_rows(spark, folder))
+
+
+def case_lookup(spark, folder):
+    """Each member's discount, looked up from the name of the loyalty tier:
+    ``member_id, membership, member_discount``."""
+    tiers = jobs.member_tiers.rows(spark, folder).select("member_id", "membership")
+    names = {label: discount for _, label, discount in DEFAULT_TIERS} | dict([DEFAULT_TIER])
+    discount = None
+    for label, value in names.items():
+        known = F.col("membership") == label
+        discount = F.when(known, value) if discount is None else discount.when(known, value)
+    return tiers.withColumn("member_discount", discount)
+
+
 def distinct_rows(spark, folder):
     """The distinct raw lines."""
     return jobs.raw_history(spark, folder).distinct()
@@ -54,12 +79,12 @@ def distinct_rows(spark, folder):
 
 def sort_ascending(spark, folder):
     """Trip counts ordered by member and year (a distributed range sort)."""
-    return jobs.trip_count(spark, folder).orderBy("member_id", "year")
+    return jobs.trip_count.rows(spark, folder).orderBy("member_id", "year")
 
 
 def sort_descending(spark, folder):
     """Product-years ordered by falling sales."""
-    return jobs.pareto(spark, folder).orderBy(F.col("total_sale").desc(), "product_id", "year")
+    return jobs.pareto.rows(spark, folder).orderBy(F.col("total_sale").desc(), "product_id", "year")
 
 
 def str_concat_ws(spark, folder):

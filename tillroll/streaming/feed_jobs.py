@@ -17,9 +17,12 @@ the checkpoint rather than in executor memory.
 """
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
+from tillroll.functions.numbers import decimal_number
 from tillroll.operators.members import DEFAULT_TIER, DEFAULT_TIERS, tier_columns
 from tillroll.schemas import SUM_TYPE
+from tillroll.sources.paths import path_exists
 
 
 def _member_baskets(feed):
@@ -50,28 +53,20 @@ def with_tiers(counts, tiers=DEFAULT_TIERS, default=DEFAULT_TIER):
     )
 
 
-def basket_sales_stream(feed, product_list, dedup_delay="1 hour"):
+def basket_sales_stream(feed, product_list):
     """Streaming per-basket scan counts and sales: ``store_id, sale_day,
     basket_seq, scans, sales``.
 
-    Redelivered copies are exact copies with the same ``received_ts``, so
-    they are dropped within a watermark on ``received_ts``; the state of that
-    step stays bounded.  A scan's amount is ``qty * price`` rounded half to
+    Redelivered copies (same ``scan_id``) are dropped without a watermark: one
+    would also drop scans that arrive in another order than their arrival
+    times, as they do where a feed is written as several files.  A scan's amount is ``qty * price`` rounded half to
     even to cents, with the product list's price text as a decimal; scans
     without a price or quantity count but add nothing."""
     prices = product_list.select(
         F.col("line_no").alias("product_id"),
-        F.when(F.col("price").rlike(r"^-?[0-9]+(\.[0-9]+)?$"), F.col("price").try_cast("decimal(18,4)"))
-        .alias("_price"),
+        decimal_number("price").alias("_price"),
     )
-    # Watermarks need a zoned timestamp; the feed's local times are read as
-    # the session's zone, which only shifts the watermark, not the result.
-    scans = (
-        feed.withColumn("_arrival", F.col("received_ts").cast("timestamp"))
-        .withWatermark("_arrival", dedup_delay)
-        .dropDuplicatesWithinWatermark(["scan_id"])
-    )
-    priced = scans.join(prices, "product_id", "left")
+    priced = feed.dropDuplicates(["scan_id"]).join(prices, "product_id", "left")
     amount = F.bround(F.col("qty") * F.col("_price"), 2)
     return priced.groupBy("store_id", F.to_date("scan_ts").alias("sale_day"), "basket_seq").agg(
         F.count(F.lit(1)).alias("scans"),
@@ -114,10 +109,12 @@ def run_updates(stream, checkpoint, log_path):
     return query
 
 
-def latest_rows(spark, log_path, keys):
-    """The current result of a change log: each key's row from its latest
-    micro-batch."""
-    log = spark.read.parquet(log_path)
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
+def latest_rows(spark, log_path, keys, schema):
+    """The current result of a change log of rows of ``schema``: each key's row
+    from its latest micro-batch.  Empty while no batch has changed a key."""
+    if not path_exists(spark, log_path):
+        return spark.createDataFrame([], schema)
+    log = spark.read.schema(StructType([*schema.fields, StructField("batch_id", LongType())])).parquet(log_path)
+    values = [c for c in schema.names if c not in keys]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_row"))
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])

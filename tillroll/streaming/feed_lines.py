@@ -11,8 +11,8 @@ tables under its work folder:
   days and overwrites just those partitions (dynamic partition overwrite).
 
 Both writes are idempotent, so a restart from the checkpoint ends with the
-same tables.  The history is the stored base history plus the feed lines
-dated after the base history's mark; ``clean`` is the same lines cleaned.
+same tables.  The feed lines dated after the base history's mark become a
+part of the stored history; ``clean`` is the same lines cleaned.
 """
 
 import os
@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import parse_day_first
 from tillroll.operators.clean import clean_lines
 from tillroll.operators.ingest import complete_rows, enrich_feed_lines
-from tillroll.schemas import RAW_FIELDS
+from tillroll.schemas import CLEAN_SCHEMA, RAW_SCHEMA
+from tillroll.sources.paths import path_exists
 
 
 class FeedLineStore:
@@ -39,11 +40,9 @@ class FeedLineStore:
     def _stored_scans(self, days):
         """Stored scans of the given sale days (partition pruning), or None
         before the first batch."""
-        try:
-            stored = self.spark.read.parquet(self.path("scans"))
-        except Exception:
+        if not path_exists(self.spark, self.path("scans")):
             return None
-        return stored.where(F.col("sale_day").isin(days))
+        return self.spark.read.parquet(self.path("scans")).where(F.col("sale_day").isin(days))
 
     def process_batch(self, batch, batch_id):
         """``foreachBatch`` handler: store the batch's new scans and rebuild
@@ -81,17 +80,20 @@ class FeedLineStore:
                 .parquet(self.path(name))
             )
 
+    def _table(self, name, schema):
+        """A stored table; empty while no scan has arrived."""
+        if not path_exists(self.spark, self.path(name)):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path(name)).select(schema.names)
+
     def lines(self):
-        return self.spark.read.parquet(self.path("lines")).select(*RAW_FIELDS)
+        return self._table("lines", RAW_SCHEMA)
 
     def clean(self):
-        return self.spark.read.parquet(self.path("clean")).drop("sale_day")
+        return self._table("clean", CLEAN_SCHEMA)
 
 
-def history_after_catch_up(base_history, feed_lines, mark):
-    """Complete base rows plus complete feed lines dated after ``mark`` (all
-    of them when ``mark`` is None)."""
+def lines_after(feed_lines, mark):
+    """Complete feed lines dated after ``mark`` (all of them when it is None)."""
     fresh = complete_rows(feed_lines)
-    if mark is not None:
-        fresh = fresh.where(parse_day_first("start") > F.lit(mark))
-    return complete_rows(base_history).select(*RAW_FIELDS).unionByName(fresh.select(*RAW_FIELDS))
+    return fresh if mark is None else fresh.where(parse_day_first("start") > F.lit(mark))
