@@ -20,6 +20,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import map_texts
@@ -29,6 +30,7 @@ from tillroll.llm.word_hashes import mixed, run_hashes, word_hashes
 
 GROUP_TEXTS = 512
 QUERY_TEXTS = 4096
+COMMON_NGRAMS = 48
 COUNTED_SHARE = 3  # one n-gram in so many is counted
 
 
@@ -66,9 +68,11 @@ def missing(size, percent):
 
 def with_possible_partner(texts, percent):
     """Sets (column ``whole``) of which enough n-grams occur in other sets."""
-    rows = texts.select("whole", F.explode("counted").alias("ngram")).repartition("ngram")
-    shared = rows.groupBy("ngram").agg(F.min("whole").alias("low"), F.max("whole").alias("high")).where("low < high")
-    found = rows.join(shared, "ngram", "left_semi").groupBy("whole").agg(F.count_distinct("ngram").alias("shared"))
+    rows = texts.select("whole", F.explode("counted").alias("ngram"))
+    # A window shuffles the n-grams once; a count joined back would do so twice.
+    others = Window.partitionBy("ngram")
+    shared = rows.withColumns({"low": F.min("whole").over(others), "high": F.max("whole").over(others)}).where("low < high")
+    found = shared.groupBy("whole").agg(F.count_distinct("ngram").alias("shared"))
     needed = F.size("counted") - missing(F.col("size"), percent)
     sets = texts.groupBy("whole").agg(F.max("size").alias("size"), F.max(needed).alias("needed"), F.min("key").alias("key"))
     return sets.join(found, "whole", "left").where(F.coalesce("shared", F.lit(0)) >= F.col("needed")).select("key", "size")
@@ -120,11 +124,16 @@ def similar_links(sets, percent, key_type):
     """Links that connect all similar ``sets`` (columns ``key`` and
     ``ngrams``, sorted)."""
     sets = stored(in_groups(sets), "ngram_groups")
-    # Two similar sets share one of the first n-grams of both, in hash order.
-    prefix = F.explode(F.slice("ngrams", 1, missing(F.size("ngrams"), percent).cast("int") + 1)).alias("ngram")
+    # Of the first n-grams in hash order, so many as a set may lack and
+    # COMMON_NGRAMS more, two similar sets have COMMON_NGRAMS in common, or as
+    # many as the smaller one must share.
+    lacking = missing(F.size("ngrams"), percent).cast("int")
+    prefix = F.explode(F.slice("ngrams", 1, lacking + COMMON_NGRAMS)).alias("ngram")
     matrix = sets.select(prefix, "group").distinct()
-    wanted = sets.select("key", F.col("group").alias("own"), prefix).join(matrix, "ngram")
-    wanted = stored(wanted.where("own <= group").select("key", "group").distinct(), "group_queries")
+    needed = F.least(F.lit(COMMON_NGRAMS), F.size("ngrams") - lacking).alias("needed")
+    wanted = sets.select("key", F.col("group").alias("own"), needed, prefix).join(matrix, "ngram").where("own <= group")
+    wanted = wanted.groupBy("key", "group").agg(F.count("*").alias("common"), F.first("needed").alias("needed"))
+    wanted = stored(wanted.where("common >= needed").select("key", "group"), "group_queries")
     # A group that many texts ask for is opened in several tasks.
     parts = wanted.groupBy("group").agg(F.ceil(F.count("*") / QUERY_TEXTS).cast("int").alias("parts"))
     queries = wanted.join(parts, "group").withColumn("part", F.pmod(F.xxhash64("key"), F.col("parts")).cast("int"))
