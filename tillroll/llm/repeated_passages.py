@@ -7,12 +7,11 @@ Windows are not compared with each other as such:
    windows have equal anchors, and neighbouring windows mostly share theirs,
    so anchors that occur in one document only rule out most of the text.
 2. The windows around shared anchors are counted over all documents, which
-   confirms the repeated ones and finds the first document of each.
-3. Confirmed windows that follow each other in a document and in its source
-   form a passage.  The passage's text is cut from the source.
-4. Passages are compiled into Aho-Corasick automata, a shard for each block of
-   documents that need them.  All documents run through the automaton of their
-   block, which gives every occurrence; its words are removed.
+   confirms the repeated ones.
+3. Confirmed windows that follow each other form a passage.  Passages are
+   compiled into Aho-Corasick automata, a shard for each block of documents.
+4. All documents run through the automaton of their block, which gives every
+   occurrence of its passages; the words of an occurrence are removed.
 """
 
 import ahocorasick
@@ -47,6 +46,16 @@ def window_anchors(texts, words):
     return run_hashes(hashes, words)[whole].view(np.int64), anchors[whole].view(np.int64), text[whole], place[whole]
 
 
+def among(values, text, known):
+    """Which ``values`` are in the list of ``known`` ones of their ``text``."""
+    ends, found = np.searchsorted(text, np.arange(len(known) + 1)), np.zeros(len(text), bool)
+    for i, own in enumerate(known):
+        if own.is_valid:
+            part = slice(ends[i], ends[i + 1])
+            found[part] = np.isin(values[part], own.values.to_numpy(zero_copy_only=False))
+    return found
+
+
 def text_anchors(texts, words):
     _, anchors, text, _ = window_anchors(texts, words)
     new = np.ones(len(text), bool)
@@ -56,84 +65,49 @@ def text_anchors(texts, words):
 
 def anchored_windows(texts, shared, words):
     """The windows whose anchors are among the ``shared`` ones of their text."""
-    hashes, anchors, text, place = window_anchors(texts, words)
-    ends = np.searchsorted(text, np.arange(len(texts) + 1))
-    chosen = np.zeros(len(text), bool)
-    for i, known in enumerate(shared):
-        part = slice(ends[i], ends[i + 1])
-        chosen[part] = np.isin(anchors[part], known.values.to_numpy(zero_copy_only=False))
-    return [text[chosen], pa.array(hashes[chosen]), pa.array(place[chosen], pa.int32())]
-
-
-def cut_passages(texts, places):
-    """The words of each text's passages, joined by one space."""
-    rows, passages = [], []
-    for i, (text, wanted) in enumerate(zip(texts, places.to_pylist())):
-        words = WORD.findall(text)
-        rows += [i] * len(wanted)
-        passages += [(p["place"], p["length"], " ".join(words[p["place"]:p["place"] + p["length"]])) for p in wanted]
-    place, length, passage = zip(*passages) if passages else ((), (), ())
-    return [np.array(rows, np.int64), pa.array(place, pa.int32()), pa.array(length, pa.int32()), pa.array(passage, pa.string())]
-
-
-def automaton_of(passages):
-    """An automaton for passages between spaces, with each one's number of
-    words and smallest source; None without passages."""
+    hashes, anchors, text, _ = window_anchors(texts, words)
+    chosen = among(anchors, text, shared)
+    return [text[chosen], pa.array(hashes[chosen])]
+
+
+def passages_of(texts, repeated, words):
+    """``(text, first word, end)`` of each passage: a stretch of windows that
+    are among the ``repeated`` ones of their text."""
+    hashes, _, text, place = window_anchors(texts, words)
+    chosen = among(hashes, text, repeated)
+    text, place = text[chosen], place[chosen]
+    if not len(text):
+        return
+    begins = np.flatnonzero(np.concatenate([[True], (np.diff(place) != 1) | (np.diff(text) != 0)]))
+    ends = np.append(begins[1:], len(text)) - 1
+    yield from zip(text[begins].tolist(), place[begins].tolist(), (place[ends] + words).tolist())
+
+
+def without_passages(texts, keys, repeated, words):
+    """Number of words of each text, number of those in passages that earlier
+    documents have, and the other words, joined by one space."""
+    split, keys = [WORD.findall(t) for t in texts], keys.to_pylist()
     automaton = ahocorasick.Automaton()
-    for passage in passages:
-        pattern = f" {passage['passage']} "
-        source = min(passage["source"], automaton.get(pattern, (0, passage["source"]))[1])
-        automaton.add_word(pattern, (passage["length"], source))
-    if not len(automaton):
-        return None
-    automaton.make_automaton()
-    return automaton
-
-
-def without_passages(texts, keys, passages):
-    """Number of words of each text, number of those that its earlier
-    passages cover, and the other words, joined by one space."""
-    automaton = automaton_of(p for own in passages.to_pylist() for p in own or ())
-    counts, removed, kept = [], [], []
-    for text, key in zip(texts, keys.to_pylist()):
-        words = WORD.findall(text)
-        covered = np.zeros(len(words) + 1, np.int64)
-        if automaton and key is not None:
-            ends = np.cumsum([len(w) + 1 for w in words])
-            found = [(end, *value) for end, value in automaton.iter(f" {' '.join(words)} ") if value[1] < key]
+    for text, first, end in passages_of(texts, repeated, words):
+        # An earlier document has the passage, so it is a repeat here and in
+        # every later document.
+        passage = f" {' '.join(split[text][first:end])} "
+        automaton.add_word(passage, (end - first, min(keys[text], automaton.get(passage, (0, keys[text]))[1])))
+    if len(automaton):
+        automaton.make_automaton()
+    removed, kept = [], []
+    for own, key in zip(split, keys):
+        covered = np.zeros(len(own) + 1, np.int64)
+        if len(automaton) and key is not None:
+            found = [(end, size) for end, (size, since) in automaton.iter(f" {' '.join(own)} ") if since <= key]
             if found:
-                last = np.searchsorted(ends, [f[0] for f in found]) + 1
+                last = np.searchsorted(np.cumsum([len(w) + 1 for w in own]), [f[0] for f in found]) + 1
                 np.add.at(covered, last - [f[1] for f in found], 1)
                 np.add.at(covered, last, -1)
         gone = np.cumsum(covered)[:-1] > 0
-        counts.append(len(words))
         removed.append(int(gone.sum()))
-        kept.append(" ".join(w for w, g in zip(words, gone) if not g) if removed[-1] else " ".join(words))
-    return [pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())]
-
-
-def repeated_passages(by_key, words):
-    """``key``, ``source`` (an earlier document), ``place`` (first word in the
-    source) and ``length`` in words, for each passage of each document that its
-    source has first."""
-    anchors = map_texts(by_key, "key", "text", partial(text_anchors, words=words), "anchor long", many=True)
-    anchors = anchors.repartition("anchor")
-    shared = anchors.groupBy("anchor").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
-    shared = anchors.join(shared, "anchor", "left_semi").groupBy("key").agg(F.collect_set("anchor").alias("shared"))
-    windows = map_texts(
-        by_key.join(shared, "key"), "key", "text", partial(anchored_windows, words=words),
-        "window long, place int", many=True, beside=["shared"],
-    ).repartition("window")
-    first = windows.groupBy("window").agg(F.min(F.struct("key", "place")).alias("first"))
-    later = windows.join(first, "window").where(F.col("key") > F.col("first.key")).select(
-        "key", "place", F.col("first.key").alias("source"), F.col("first.place").alias("source_place")
-    )
-    together = ["key", "source", F.col("place") - F.col("source_place")]
-    run = F.col("place") - F.row_number().over(Window.partitionBy(*together).orderBy("place"))
-    runs = later.withColumn("run", run).groupBy(*together, "run")
-    return runs.agg(
-        F.min("source_place").alias("place"), (F.count("*") + words - 1).cast("int").alias("length")
-    ).select("key", "source", "place", "length")
+        kept.append(" ".join(w for w, g in zip(own, gone) if not g) if removed[-1] else " ".join(own))
+    return [pa.array(list(map(len, split)), pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())]
 
 
 def remove_repeats(docs, key="doc_id", text="text", words=WINDOW_WORDS):
@@ -144,21 +118,26 @@ def remove_repeats(docs, key="doc_id", text="text", words=WINDOW_WORDS):
     ``key``, ``n_words``, ``n_removed`` and ``kept_text`` (the other words,
     joined by one space) for each row of ``docs``.  A null text has no words; a
     document without a key keeps all of its words."""
-    # Used three times, dealt out once.
-    by_key = docs.select(docs[key].alias("key"), docs[text].alias("text")).repartition("key")
-    passages = repeated_passages(by_key, words)
-    wanted = passages.groupBy("source").agg(F.collect_set(F.struct("place", "length")).alias("places"))
-    sources = by_key.join(wanted.withColumnRenamed("source", "key"), "key")
-    texts = map_texts(
-        sources, "key", "text", cut_passages, "place int, length int, passage string", many=True, beside=["places"]
-    ).withColumnRenamed("key", "source")
-    found = passages.join(texts, ["source", "place", "length"]).groupBy("key").agg(
-        F.collect_set(F.struct("source", "length", "passage")).alias("passages")
+    texts = docs.select(docs[key].alias("key"), docs[text].alias("text"))
+    # Used three times, dealt out once: each use reads the same rows and columns.
+    by_key = texts.where("key is not null").repartition("key")
+    anchors = map_texts(by_key, "key", "text", partial(text_anchors, words=words), "anchor long", many=True)
+    # Windows shuffle the rows once; counts joined back would do so twice.
+    same = Window.partitionBy("anchor")
+    shared = anchors.withColumns({"low": F.min("key").over(same), "high": F.max("key").over(same)}).where("low < high")
+    shared = shared.groupBy("key").agg(F.collect_set("anchor").alias("shared"))
+    windows = map_texts(
+        by_key.join(shared, "key"), "key", "text", partial(anchored_windows, words=words),
+        "window long", many=True, beside=["shared"],
     )
-    blocks = by_key.join(found, "key", "left").withColumn("own_key", F.col("key"))
+    first = F.min("key").over(Window.partitionBy("window"))
+    repeated = windows.withColumn("first", first).where("key > first")
+    repeated = repeated.groupBy("key").agg(F.collect_set("window").alias("repeated"))
+    blocks = by_key.join(repeated, "key", "left")
+    blocks = blocks.unionByName(texts.where("key is null"), allowMissingColumns=True).withColumn("own_key", F.col("key"))
     return map_texts(
-        blocks, "key", "text", without_passages, "n_words long, n_removed long, kept_text string",
-        beside=["own_key", "passages"], slice_bytes=BLOCK_BYTES,
+        blocks, "key", "text", partial(without_passages, words=words), "n_words long, n_removed long, kept_text string",
+        beside=["own_key", "repeated"], slice_bytes=BLOCK_BYTES,
     ).withColumnRenamed("key", key)
 
 
