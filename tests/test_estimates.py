@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll import jobs
-from tillroll.operators import members
+from tillroll.operators import affinity, members
 from tests.conftest import data_folder
 
 
@@ -85,3 +85,15 @@ def test_basket_value_quantiles_rank_error(spark, star01):
         for q, col in [(0.5, "p50"), (0.9, "p90"), (0.99, "p99")]:
             share = sum(v <= r[col] for v in vs) / len(vs)
             assert q - 0.01 - 1.0 / len(vs) <= share <= q + 0.01 + 1.0 / len(vs)
+
+
+def test_top_pairs_are_within_the_sketch_error(spark, star01):
+    tracked = 20_000
+    exact = {(r["a"], r["b"]): r["both"] for r in affinity.pair_counts(affinity.basket_item_sets(star01.tran_dtl)).collect()}
+    error = 3.5 * sum(exact.values()) / tracked
+    found = affinity.approx_top_pairs(star01.tran_dtl, k=10, max_items_tracked=tracked).collect()
+    least = sorted(exact.values())[-10]
+    assert [r["pair_rank"] for r in found] == list(range(1, 11))
+    for r in found:
+        both = exact[r["product_a"], r["product_b"]]
+        assert abs(r["estimated_baskets"] - both) <= error and both >= least - 2 * error

@@ -6,7 +6,7 @@ import tempfile
 import pytest
 
 from tillroll import jobs
-from tillroll.operators import clean, star
+from tillroll.operators import clean, members, star
 from tillroll.plans import sinks, star_store, views
 from tillroll.plans.publish import REPORT_TABLES
 from tests.compare import assert_same_rows, spark_rows
@@ -87,6 +87,18 @@ def test_nightly_refresh_rerun_writes_the_same_tables(spark):
     assert len(first) == 13
 
 
+def test_reports_refreshed_from_the_stored_star(spark):
+    folder = data_folder("sf0.001")
+    root = scratch()
+    first = dict(spark_rows(jobs.refresh_reports_from_star(spark, folder, root=root)))
+    assert dict(spark_rows(jobs.refresh_reports_from_star(spark, folder, root=root))) == first
+    lines = jobs.clean_history(spark, folder).unionByName(clean.clean_lines(jobs.repaired_padded_rows(spark, folder)))
+    built = star.build_star(lines)
+    assert first["tran_dtl"] == built.tran_dtl.count()
+    assert first["trip_count"] == members.trip_count(built.tran_hdr).count()
+    assert len(first) == 13
+
+
 def test_sql_over_star_views(spark):
     s = jobs.history_star(spark, data_folder("sf0.001"))
     tables = {"tran_hdr": s.tran_hdr, "tran_dtl": s.tran_dtl, "member": s.member, "product": s.product}

@@ -117,6 +117,17 @@ def load_member_list(spark, folder):
     return lists.load_member_list(read_table(spark, folder, "shopper_names"))
 
 
+def number_list_files(spark, members_path, products_path, sink=None):
+    """Number the records of a member and a product list file, write both
+    numbered lists, and return them as ``list, id, fields``."""
+    sink = sink or sinks.FolderSink(work_folder(spark, "numbered_lists"))
+    lists_ = {"member": (members_path, lists.MEMBER_ID_OFFSET), "product": (products_path, 0)}
+    for name, (path, offset) in lists_.items():
+        sink.write(lists.number_records(spark, path, offset), f"{name}_list")
+    member, product = (sink.read(spark, f"{name}_list").select(F.lit(name).alias("list"), "*") for name in lists_)
+    return member.unionByName(product)
+
+
 def load_product_list(spark, folder):
     return lists.load_product_list(read_table(spark, folder, "product_list"))
 
@@ -317,8 +328,8 @@ def store_pair_affinity(spark, folder, stored_star=None):
     return affinity.store_pair_affinity(s.tran_hdr, s.tran_dtl)
 
 
-def approx_top_pairs(spark, folder, stored_star=None):
-    return affinity.approx_top_pairs(history_dtl(spark, folder, stored_star))
+def approx_top_pairs(spark, folder, k=100, max_items_tracked=10000, stored_star=None):
+    return affinity.approx_top_pairs(history_dtl(spark, folder, stored_star), k, max_items_tracked)
 
 
 # ---------------------------------------------------------------- audits
@@ -493,6 +504,23 @@ def merge_star_increment(spark, folder):
     return store.table("tran_dtl")
 
 
+def refresh_reports_from_star(spark, folder, root=None):
+    """Merge the repaired padded export into the star stored under ``root`` and
+    republish the nine reports from the stored tables alone.  The first run
+    stores the history's star.  Merging an export again changes nothing, so a
+    stopped run is simply run again.  Returns ``table_name, row_count``."""
+    root = root or work_folder(spark, "star_refresh")
+    store = star_store.StarStore(spark, f"{root}/star")
+    if store.version() < 0:
+        store.merge(clean_history(spark, folder))
+    store.merge(clean.clean_lines(repaired_padded_rows(spark, folder)))
+    tables = {name: store.table(name) for name in publish.STAR_TABLES}
+    written = [(name, rows.count()) for name, rows in tables.items()]
+    hdr, dtl, _, product = tables.values()
+    written += publish.publish_reports(spark, hdr, dtl, product, sinks.FolderSink(f"{root}/reports"))
+    return sinks.summary_frame(spark, written)
+
+
 # SQL over the star: monthly sales per store and category, with a view
 # definition and a common table expression.
 STAR_SQL_EXAMPLE = [

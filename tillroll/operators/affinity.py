@@ -282,7 +282,10 @@ def approx_top_pairs(dtl, k=100, max_items_tracked=10000):
     """Estimated most frequent product pairs, for data too large to count
     every pair: a mergeable frequent-items sketch (``approx_top_k``) over the
     stream of sorted basket pairs.  Returns ``pair_rank, product_a, product_b,
-    estimated_baskets``."""
+    estimated_baskets``.
+
+    An estimate is off by at most some 3.5 times the number of basket pairs over
+    ``max_items_tracked``; raise that with the number of baskets."""
     pairs = basket_pairs(basket_item_sets(dtl))
     key = F.concat_ws("_", F.col("a").cast("string"), F.col("b").cast("string"))
     sketch = F.expr(f"approx_top_k(_key, {int(k)}, {int(max_items_tracked)})")

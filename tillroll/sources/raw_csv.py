@@ -8,7 +8,7 @@ columns, cleaned lines use the cleaned types.
 
 from tillroll.schemas import CLEAN_SCHEMA, RAW_SCHEMA
 
-_CSV_OPTIONS = {
+CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
@@ -29,7 +29,7 @@ def write_csv(df, path, single_file=False, date_format="yyyy-MM-dd"):
     out = df.repartition(1) if single_file else df
     (
         out.write.mode("overwrite")
-        .options(**_CSV_OPTIONS)
+        .options(**CSV_OPTIONS)
         .option("dateFormat", date_format)
         .option("maxRecordsPerFile", 0 if single_file else MAX_LINES_PER_FILE)
         .csv(path)
@@ -39,13 +39,13 @@ def write_csv(df, path, single_file=False, date_format="yyyy-MM-dd"):
 def read_raw_lines(spark, path):
     """Read raw sale lines (CSV with a header) as twelve text columns.
     Values come back exactly as written: ``1001.0`` and ``000042`` stay text."""
-    return spark.read.options(**_CSV_OPTIONS).schema(RAW_SCHEMA).csv(path)
+    return spark.read.options(**CSV_OPTIONS).schema(RAW_SCHEMA).csv(path)
 
 
 def read_clean_lines(spark, path):
     """Read cleaned sale lines written by ``write_csv`` with their types."""
     return (
-        spark.read.options(**_CSV_OPTIONS)
+        spark.read.options(**CSV_OPTIONS)
         .option("dateFormat", "yyyy-MM-dd")
         .option("mode", "FAILFAST")
         .schema(CLEAN_SCHEMA)
