@@ -51,14 +51,32 @@ def array_column(arrays):
     return pa.ListArray.from_arrays(np.cumsum([0, *map(len, arrays)]).astype(np.int32), flat)
 
 
+def whole_hashes(sets):
+    """A hash of each set that only equal sets share."""
+    # A sum of mixed hashes does not depend on their order.
+    return np.array([mixed(s + np.uint64(1)).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)
+
+
+def counted_ngrams(ngrams):
+    return ngrams[ngrams % np.uint64(COUNTED_SHARE) == 0]
+
+
 def summaries(texts, words):
-    """Of each text's set: its size, a hash that equal sets share, and the
-    n-grams that are counted."""
+    """Of each text's set: its size, its hash, and how many of its n-grams are
+    counted."""
     sets = list(ngram_sets(texts, words))
-    # A sum of mixed hashes does not depend on their order.
-    whole = np.array([mixed(s + np.uint64(1)).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)
-    counted = [s[s % np.uint64(COUNTED_SHARE) == 0] for s in sets]
-    return [pa.array([len(s) for s in sets], pa.int64()), pa.array(whole), array_column(counted)]
+    sizes = [len(s) for s in sets], [len(counted_ngrams(s)) for s in sets]
+    return [pa.array(sizes[0], pa.int64()), pa.array(whole_hashes(sets)), pa.array(sizes[1], pa.int64())]
+
+
+def counted_rows(texts, words):
+    """A row for each counted n-gram of each text: the text's number, the hash
+    of its set, and the n-gram."""
+    sets = list(ngram_sets(texts, words))
+    counted = [counted_ngrams(s) for s in sets]
+    rows = np.repeat(np.arange(len(texts)), [len(c) for c in counted])
+    ngrams = np.concatenate([np.empty(0, np.uint64), *counted]).view(np.int64)
+    return [rows, pa.array(whole_hashes(sets)[rows]), pa.array(ngrams)]
 
 
 def missing(size, percent):
@@ -66,14 +84,14 @@ def missing(size, percent):
     return F.floor((100 - percent) * size / 100)
 
 
-def with_possible_partner(texts, percent):
-    """Sets (column ``whole``) of which enough n-grams occur in other sets."""
-    rows = texts.select("whole", F.explode("counted").alias("ngram"))
+def with_possible_partner(texts, ngrams, percent):
+    """Key and size of each set of which enough n-grams occur in other sets.
+    ``ngrams`` holds the counted ones, with the hash of their set."""
     # A window shuffles the n-grams once; a count joined back would do so twice.
     others = Window.partitionBy("ngram")
-    shared = rows.withColumns({"low": F.min("whole").over(others), "high": F.max("whole").over(others)}).where("low < high")
+    shared = ngrams.withColumns({"low": F.min("whole").over(others), "high": F.max("whole").over(others)}).where("low < high")
     found = shared.groupBy("whole").agg(F.count_distinct("ngram").alias("shared"))
-    needed = F.size("counted") - missing(F.col("size"), percent)
+    needed = F.col("counted") - missing(F.col("size"), percent)
     sets = texts.groupBy("whole").agg(F.max("size").alias("size"), F.max(needed).alias("needed"), F.min("key").alias("key"))
     return sets.join(found, "whole", "left").where(F.coalesce("shared", F.lit(0)) >= F.col("needed")).select("key", "size")
 
@@ -162,10 +180,12 @@ def similar_texts(docs, key="doc_id", text="text", words=5, percent=80):
     fewer words is one run.  Null texts and texts without words have no runs
     and are similar to nothing."""
     kind = docs.schema[key].dataType.simpleString()
-    texts = map_texts(docs, key, text, partial(summaries, words=words), "size long, whole long, counted array<long>")
+    texts = map_texts(docs, key, text, partial(summaries, words=words), "size long, whole long, counted long")
     texts = stored(texts.withColumnRenamed(key, "key"), "ngram_summaries")
     filled = texts.where("size > 0 and key is not null")
-    left = with_possible_partner(filled, percent).select(F.col("key").alias("left_key"))
+    # Hashing again takes less than keeping a third of all n-grams.
+    ngrams = map_texts(docs, key, text, partial(counted_rows, words=words), "whole long, ngram long", many=True)
+    left = with_possible_partner(filled, ngrams.select("whole", "ngram"), percent).select(F.col("key").alias("left_key"))
     chosen = docs.select(docs[key].alias("key"), docs[text].alias("text")).join(left, F.col("key") == F.col("left_key"), "left_semi")
     sets = map_texts(chosen, "key", "text", lambda t: [array_column(list(ngram_sets(t, words)))], "ngrams array<long>")
     sets = stored(sets.withColumn("ngrams", F.sort_array("ngrams")).where(F.size("ngrams") > 0).dropDuplicates(["key"]), "ngram_sets")
