@@ -112,7 +112,7 @@ def disclosing_terms(near, docs, text="text", min_contexts=MIN_CONTEXTS, min_dis
     ).where(F.col("contexts") >= min_contexts)
     words = docs.select(F.explode(F.split(docs[text], r"[\x20\x09-\x0D]+")).alias("term")).where("term <> ''")
     words = words.groupBy("term").agg(F.count("*").alias("uses"))
-    entities = near.groupBy("entity").agg(F.count_distinct("around", "start").alias("mentions"))
+    entities = near.groupBy("entity").agg(F.count_distinct("row", "around").alias("mentions"))
     total = words.agg(F.sum("uses").alias("total"))
     # log(together * total / (mentions * uses)) / log(total / mentions)
     gained = F.log(F.col("together") * F.col("total") / (F.col("mentions") * F.col("uses")))
