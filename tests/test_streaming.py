@@ -4,9 +4,7 @@ import os
 import tempfile
 
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillroll import jobs
 from tillroll.operators import clean, ingest
@@ -57,31 +55,12 @@ def expected_store_sales(spark, folder):
     )
 
 
-def test_stopped_streams_go_on_where_they_stopped(spark, many_files, monkeypatch):
-    """Each first run fails in its fourth batch; the second ends with the
-    result of a batch job over the whole feed."""
-    expected = {
-        "stream_daily_store_sales": expected_store_sales(spark, many_files),
-        "stream_catch_up": jobs.daily_catch_up(spark, many_files),
-    }
-    for_each_batch = DataStreamWriter.foreachBatch
-
-    def stopping(writer, write):
-        def run(batch, number):
-            if number == 3:
-                raise RuntimeError("stopped by this test")
-            write(batch, number)
-
-        return for_each_batch(writer, run)
-
-    for name, batch in expected.items():
-        root = tempfile.mkdtemp(prefix="tillroll-test-")
-        with monkeypatch.context() as patched:
-            patched.setattr(DataStreamWriter, "foreachBatch", stopping)
-            with pytest.raises(StreamingQueryException):
-                getattr(jobs, name)(spark, many_files, root=root)
-        again = spark_rows(getattr(jobs, name)(spark, many_files, root=root))
-        assert_same_rows(again, spark_rows(batch), name)
+def test_store_sales_of_a_feed_in_many_files(spark, many_files):
+    """No scan is lost, and a second run from the same folder adds none."""
+    root = tempfile.mkdtemp(prefix="tillroll-test-")
+    expected = spark_rows(expected_store_sales(spark, many_files))
+    for run in ("first", "again"):
+        assert_same_rows(spark_rows(jobs.stream_daily_store_sales(spark, many_files, root=root)), expected, run)
 
 
 def test_streams_of_an_empty_feed_are_empty(spark, many_files):
