@@ -1,17 +1,13 @@
-"""Main text of web pages by the distribution of text over their lines.
+"""Main text of web pages.
 
-Markup is stripped so that every block of a page becomes a line.  Lines of
-menus, adverts and other furniture count as empty.  Where the main text runs,
-the lengths summed over a sliding window of lines surge and stay up; where it
-ends, they dive to nothing.  The text between the strongest surge and its dive
-is kept.
+Markup is stripped so that every block of a page becomes a line.  Menus,
+adverts and other furniture are left out; all other lines are kept.
 """
 
 import re
 from functools import lru_cache
 from html import unescape
 
-import numpy as np
 import pyarrow as pa
 
 from tillroll.llm.batches import map_texts
@@ -37,7 +33,6 @@ TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^
 MARKS = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HIDDEN = re.compile(r"""(?<![\w-])(?:hidden(?![\w-])|aria-hidden\s*=\s*["']?true|style\s*=\s*["'][^"']*display\s*:\s*none)""", re.I)
 EMPTY_ELEMENTS = set("area base br col embed hr img input link meta source track wbr".split())
-WINDOW_LINES = 3
 
 
 @lru_cache(maxsize=256)
@@ -55,9 +50,8 @@ def is_furniture(name, attributes):
 
 
 def page_lines(html):
-    """``(text, kept)`` for each line of a page: its text, with character
-    references decoded and white space made single.  A piece of furniture is
-    one empty line that isn't kept."""
+    """Text of each line of a page, with character references decoded and white
+    space made single.  Furniture has no lines, so it can't part a text."""
     lines, parts = [], []
     at, skip, depth = 0, None, 0  # inside furniture: its element's name and how many of that name are open
 
@@ -65,7 +59,7 @@ def page_lines(html):
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if text and not skip:
-            lines.append((text, True))
+            lines.append(text)
 
     while True:
         tag = TAG.search(html, at)
@@ -89,34 +83,19 @@ def page_lines(html):
             if name == skip:
                 depth += -1 if closing else 1
                 if depth == 0:
-                    lines.append(("", False))
                     skip = None
         elif not closing and name not in EMPTY_ELEMENTS and is_furniture(name, tag[3]) and end_tag(name).search(html, at):
             end_line()
             skip, depth = name, 1
 
 
-def main_lines(lines, window=WINDOW_LINES):
-    """The kept lines between the surge and the dive of the stretch that holds
-    most text."""
-    sizes = np.array([len(text) if kept else 0 for text, kept in lines])
-    if not sizes.any():
-        return []
-    sums = np.convolve(sizes, np.ones(window, int))[window - 1:]  # of a line and those that follow it
-    up = np.concatenate([[False], sums > 0, [False]])
-    surges, dives = np.flatnonzero(up[1:] & ~up[:-1]), np.flatnonzero(up[:-1] & ~up[1:])
-    totals = np.add.reduceat(np.append(sizes, 0), np.stack([surges, dives], 1).ravel())[::2]
-    best = int(totals.argmax())
-    return [text for text, kept in lines[surges[best]:dives[best]] if kept and text]
-
-
-def main_text(html, window=WINDOW_LINES):
+def main_text(html):
     """Main text of a page, its blocks joined by an empty line."""
-    return "\n\n".join(main_lines(page_lines(html), window))
+    return "\n\n".join(page_lines(html))
 
 
-def extract_pages(pages, key="page_id", html="html", window=WINDOW_LINES):
+def extract_pages(pages, key="page_id", html="html"):
     """``key`` and ``text``, the main text of every page; empty where a page
     is null, empty or has no text outside its furniture."""
-    compute = lambda texts: [pa.array([main_text(t, window) for t in texts], pa.string())]
+    compute = lambda texts: [pa.array([main_text(t) for t in texts], pa.string())]
     return map_texts(pages, key, html, compute, "text string")
