@@ -1,10 +1,12 @@
 """Main text of web pages.
 
-Markup is stripped so that every block of a page becomes a line.  Menus,
-adverts and other furniture are left out; all other lines are kept.
+The page is read as a tree of elements, and every block becomes a line.
+Menus, adverts and other furniture are left out by their element or by the
+names they carry, unless the main text stands inside them.
 """
 
 import re
+from collections import Counter
 from functools import lru_cache
 from html import unescape
 
@@ -22,17 +24,32 @@ BLOCKS = set(
 RAW = set("script style title textarea noscript template iframe noframes xmp svg math select object".split())
 # Elements that hold no main text.
 FURNITURE = set("nav header footer aside form menu search button dialog".split())
-# Words in class, id or role that mark furniture.
+# Words that name furniture.  A class, id or role counts if it has no others.
 FURNITURE_WORDS = set(
     "ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies disqus footer gdpr header masthead menu modal nav navbar navigation newsletter "
     "notice pagination paywall popup promo promoted related replies respond search share sharing sidebar signup "
     "skip social sponsor sponsored subscribe tags toolbar widget".split()
 )
+# Words that say where a piece of furniture is or what it is made of.
+PLACE_WORDS = set(
+    "area bar bottom box button buttons container form icons item items left link links list posts right section site "
+    "slot top unit wrapper".split()
+)
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
 MARKS = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HIDDEN = re.compile(r"""(?<![\w-])(?:hidden(?![\w-])|aria-hidden\s*=\s*["']?true|style\s*=\s*["'][^"']*display\s*:\s*none)""", re.I)
 EMPTY_ELEMENTS = set("area base br col embed hr img input link meta source track wbr".split())
+ARTICLES = ("article", "main")
+
+# Elements whose end tag may be left out: what ends them, and where the search for an open one stops.
+CELLS = {"td", "th", "table", "caption"}
+LISTS = {"ul", "ol", "menu", "dl"} | CELLS
+IMPLIED_ENDS = {
+    "li": ({"li"}, LISTS), "dd": ({"dd", "dt"}, LISTS), "dt": ({"dd", "dt"}, LISTS),
+    "td": ({"td", "th"}, {"table", "tr"}), "th": ({"td", "th"}, {"table", "tr"}), "tr": ({"tr"}, {"table"}),
+}
+OPTIONAL_END = {"p", "li", "dd", "dt", "td", "th", "tr"}
 
 
 @lru_cache(maxsize=256)
@@ -40,53 +57,140 @@ def end_tag(name):
     return re.compile(rf"</{re.escape(name)}(?![A-Za-z0-9-])", re.I)
 
 
+@lru_cache(maxsize=4096)
+def names_furniture(name):
+    words = {w for w in re.split(r"[^a-z]+", name.lower()) if w}
+    return bool(words & FURNITURE_WORDS) and words <= FURNITURE_WORDS | PLACE_WORDS
+
+
 def is_furniture(name, attributes):
     if name in FURNITURE:
         return True
-    if not attributes or name in ("html", "body", "main", "article"):
+    if not attributes or name in ("html", "body", *ARTICLES):
         return False
-    words = {w.lower() for m in MARKS.finditer(attributes) for w in re.split(r"[^A-Za-z]+", m[1] or m[2] or m[3] or "")}
-    return bool(words & FURNITURE_WORDS) or bool(HIDDEN.search(attributes))
+    names = (n for m in MARKS.finditer(attributes) for n in (m[1] or m[2] or m[3] or "").split())
+    return any(map(names_furniture, names)) or bool(HIDDEN.search(attributes))
+
+
+class Page:
+    """Elements of a page in the order of their start tags, and its pieces of
+    text as ``(line, element, text)``.  Element 0 is the page itself."""
+
+    def __init__(self, html):
+        self.names, self.parents, self.marked, self.ended, self.pieces = [""], [0], [False], [True], []
+        self.open, self.counts, self.line = [0], Counter(), 0
+        at = 0
+        while True:
+            tag = TAG.search(html, at)
+            if text := html[at:tag.start() if tag else len(html)]:
+                self.pieces.append((self.line, self.open[-1], text))
+            if not tag:
+                return
+            at = tag.end()
+            closing, name = tag[1], (tag[2] or "").lower()
+            if name in RAW and not closing:
+                end = end_tag(name).search(html, at)
+                at = end.start() if end else len(html)
+            elif name == "br":
+                self.pieces.append((self.line, self.open[-1], " "))
+            elif name:
+                self.line += name in BLOCKS
+                if closing:
+                    self.end(name)
+                elif name not in EMPTY_ELEMENTS:
+                    self.start(name, tag[3])
+                elif name == "hr":
+                    self.end_open({"p"}, CELLS)
+
+    def start(self, name, attributes):
+        if name in BLOCKS:
+            self.end_open({"p"}, CELLS)
+        if name in IMPLIED_ENDS:
+            self.end_open(*IMPLIED_ENDS[name])
+        self.parents.append(self.open[-1])
+        self.open.append(len(self.names))
+        self.names.append(name)
+        self.counts[name] += 1
+        self.marked.append(is_furniture(name, attributes))
+        self.ended.append(name in OPTIONAL_END)
+
+    def end_open(self, names, limits):
+        """End the innermost open element of ``names`` that is not outside one of ``limits``."""
+        if any(self.counts[n] for n in names):
+            for place in range(len(self.open) - 1, 0, -1):
+                name = self.names[self.open[place]]
+                if name in names:
+                    return self.cut(place)
+                if name in limits:
+                    return None
+
+    def end(self, name):
+        """An end tag: ends the innermost element of its name.  One of an
+        inline element has no effect outside the block it stands in."""
+        if self.counts[name]:
+            for place in range(len(self.open) - 1, 0, -1):
+                found = self.names[self.open[place]]
+                if found == name:
+                    self.ended[self.open[place]] = True
+                    return self.cut(place)
+                if found in BLOCKS and name not in BLOCKS:
+                    return None
+
+    def cut(self, place):
+        self.counts.subtract(self.names[e] for e in self.open[place:])
+        del self.open[place:]
+
+    def inside(self, *names):
+        """For each element, whether it is or stands in one of ``names``."""
+        found = []
+        for name, parent in zip(self.names, self.parents):
+            found.append(name in names or bool(found) and found[parent])
+        return found
+
+    def text_holders(self):
+        """The elements that hold the main text: those around the longest
+        article, or, on a page that has none, around its title and most of
+        its text."""
+        sizes, holds = [0] * len(self.names), [{n} & {"h1", "p"} for n in self.names]
+        for _, element, text in self.pieces:
+            sizes[element] += len(text.strip())
+        for e in range(len(sizes) - 1, 0, -1):
+            sizes[self.parents[e]] += sizes[e]
+            holds[self.parents[e]] |= holds[e]
+        articles = [e for e, name in enumerate(self.names) if name in ARTICLES and sizes[e]]
+        if not articles:
+            # A form can be wrapped around a whole page, which need not have a title.
+            around = lambda e: "h1" in holds[e] or self.names[e] == "form" and "p" in holds[e]
+            return {e for e, size in enumerate(sizes) if 2 * size > sizes[0] and around(e)}
+        holders, e = set(), max(articles, key=sizes.__getitem__)
+        while e:
+            holders.add(e)
+            e = self.parents[e]
+        return holders
+
+    def furniture(self):
+        """For each element, whether it is or stands in furniture.  The header
+        of an article or section holds its title.  An element that is never
+        ended could take in the rest of the page, so it doesn't count."""
+        if not any(self.marked):
+            return self.marked
+        holders, sections, found = self.text_holders(), self.inside("section", *ARTICLES), []
+        for e, (name, parent) in enumerate(zip(self.names, self.parents)):
+            own = self.marked[e] and self.ended[e] and e not in holders and not (name == "header" and sections[parent])
+            found.append(own or bool(found) and found[parent])
+        return found
 
 
 def page_lines(html):
     """Text of each line of a page, with character references decoded and white
     space made single.  Furniture has no lines, so it can't part a text."""
-    lines, parts = [], []
-    at, skip, depth = 0, None, 0  # inside furniture: its element's name and how many of that name are open
-
-    def end_line():
-        text = " ".join(unescape("".join(parts)).split())
-        parts.clear()
-        if text and not skip:
-            lines.append(text)
-
-    while True:
-        tag = TAG.search(html, at)
-        parts.append(html[at:tag.start() if tag else len(html)])
-        if not tag:
-            end_line()
-            return lines
-        at = tag.end()
-        closing, name = tag[1], (tag[2] or "").lower()
-        if not name:
-            continue
-        if name in RAW and not closing:
-            end = end_tag(name).search(html, at)
-            at = end.start() if end else len(html)
-            continue
-        if name == "br":
-            parts.append(" ")
-        if name in BLOCKS or name == skip:
-            end_line()
-        if skip:
-            if name == skip:
-                depth += -1 if closing else 1
-                if depth == 0:
-                    skip = None
-        elif not closing and name not in EMPTY_ELEMENTS and is_furniture(name, tag[3]) and end_tag(name).search(html, at):
-            end_line()
-            skip, depth = name, 1
+    page, lines = Page(html), {}
+    left_out = page.furniture()
+    for line, element, text in page.pieces:
+        if not left_out[element]:
+            lines.setdefault(line, []).append(text)
+    texts = (" ".join(unescape("".join(parts)).split()) for parts in lines.values())
+    return [text for text in texts if text]
 
 
 def main_text(html):
