@@ -1,8 +1,11 @@
-"""Main text of web pages.
+"""Main text of web pages by the distribution of text over their lines.
 
 The page is read as a tree of elements, and every block becomes a line.
 Menus, adverts and other furniture are left out by their element or by the
-names they carry, unless the main text stands inside them.
+names they carry, unless the main text stands inside them.  Furniture without
+such names shows in the lengths of its lines: where the main text runs, the
+text outside links, summed over a window of neighbouring lines, surges above a
+level set by the page's own sums.
 """
 
 import re
@@ -41,6 +44,10 @@ MARKS = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|
 HIDDEN = re.compile(r"""(?<![\w-])(?:hidden(?![\w-])|aria-hidden\s*=\s*["']?true|style\s*=\s*["'][^"']*display\s*:\s*none)""", re.I)
 EMPTY_ELEMENTS = set("area base br col embed hr img input link meta source track wbr".split())
 ARTICLES = ("article", "main")
+TEXT_BLOCKS = set("p h1 h2 h3 h4 h5 h6 pre blockquote address figcaption summary".split())
+WINDOW_LINES = 3
+# A window with this many characters outside links is text on any page.
+MAX_LEVEL = 150
 
 # Elements whose end tag may be left out: what ends them, and where the search for an open one stops.
 CELLS = {"td", "th", "table", "caption"}
@@ -147,6 +154,14 @@ class Page:
             found.append(name in names or bool(found) and found[parent])
         return found
 
+    def links(self):
+        """For each element, whether it is or stands in a link.  Anchors that
+        are never ended only mark a place."""
+        found = []
+        for name, parent, ended in zip(self.names, self.parents, self.ended):
+            found.append(name == "a" and ended or bool(found) and found[parent])
+        return found
+
     def text_holders(self):
         """The elements that hold the main text: those around the longest
         article, or, on a page that has none, around its title and most of
@@ -181,25 +196,74 @@ class Page:
         return found
 
 
-def page_lines(html):
-    """Text of each line of a page, with character references decoded and white
-    space made single.  Furniture has no lines, so it can't part a text."""
-    page, lines = Page(html), {}
-    left_out = page.furniture()
+def page_lines(page):
+    """``(text, size, element)`` of each line: its text, with character
+    references decoded and white space made single, how much of it is outside
+    links, and the block it stands in.  Furniture has no lines, so it can't
+    part a text."""
+    left_out, linked, lines = page.furniture(), page.links(), {}
     for line, element, text in page.pieces:
         if not left_out[element]:
-            lines.setdefault(line, []).append(text)
-    texts = (" ".join(unescape("".join(parts)).split()) for parts in lines.values())
-    return [text for text in texts if text]
+            lines.setdefault(line, []).append((element, text))
+    for parts in lines.values():
+        text = " ".join(unescape("".join(t for _, t in parts)).split())
+        if text:
+            block = next(e for e, t in parts if t.strip())
+            while block and page.names[block] not in BLOCKS:
+                block = page.parents[block]
+            yield text, sum(len(t.strip()) for e, t in parts if not linked[e]), block
+
+
+def main_lines(page, window=WINDOW_LINES):
+    """Lines of the main text.
+
+    Lines side by side in one element stand or fall together, so short
+    paragraphs stay.  They are main text if one of their windows reaches the
+    level: half of the page's largest sum, or less on pages with long
+    paragraphs.  Titles and whatever an article holds are main text too, and
+    so is what stands between or belongs to the same element, such as lists,
+    unless it is mostly links."""
+    lines = list(page_lines(page))
+    parts = {page.parents[e] for e, name in enumerate(page.names) if name in BLOCKS}
+
+    def group(block):
+        name = page.names[block]
+        if name in TEXT_BLOCKS:
+            return page.parents[block], "p"
+        return (block, "p") if block in parts or name in ("td", "th") else (page.parents[block], name)
+
+    groups = [group(block) for _, _, block in lines]
+    sums = [
+        sum(size for (_, size, _), other in zip(lines[i:i + window], groups[i:i + window]) if other == own)
+        for i, own in enumerate(groups)
+    ]
+    if not any(sums):
+        return [text for text, _, _ in lines]
+    level = min(max(sums) / 2, MAX_LEVEL)
+    surging = {own for own, total in zip(groups, sums) if total >= level}
+    in_article, titles = page.inside(*ARTICLES), page.inside("h1")
+    main = [own in surging or in_article[b] or titles[b] for own, (_, _, b) in zip(groups, lines)]
+    first, last = main.index(True), len(main) - main[::-1].index(True)
+    holders, held = {e for e, _ in surging if page.names[e] not in ("", "html", "body")}, []
+    for e, parent in enumerate(page.parents):
+        held.append(e in holders or bool(held) and held[parent])
+    whole, plain = Counter(), Counter()
+    for own, (text, size, _) in zip(groups, lines):
+        whole[own] += len(text)
+        plain[own] += size
+    return [
+        text for i, (text, _, block) in enumerate(lines)
+        if main[i] or i >= first and (i < last or held[block]) and 2 * plain[groups[i]] >= whole[groups[i]]
+    ]
 
 
-def main_text(html):
+def main_text(html, window=WINDOW_LINES):
     """Main text of a page, its blocks joined by an empty line."""
-    return "\n\n".join(page_lines(html))
+    return "\n\n".join(main_lines(Page(html), window))
 
 
-def extract_pages(pages, key="page_id", html="html"):
+def extract_pages(pages, key="page_id", html="html", window=WINDOW_LINES):
     """``key`` and ``text``, the main text of every page; empty where a page
     is null, empty or has no text outside its furniture."""
-    compute = lambda texts: [pa.array([main_text(t) for t in texts], pa.string())]
+    compute = lambda texts: [pa.array([main_text(t, window) for t in texts], pa.string())]
     return map_texts(pages, key, html, compute, "text string")
