@@ -2,15 +2,18 @@
 
 Addresses, card and phone numbers are found by their form.  Removing them is
 not enough where other words identify the same person: a term that the corpus
-shows almost only beside one protected entity discloses it.  The share of an
-entity's information that a term gives is its pointwise mutual information
-with the entity over the entity's own information content; terms at or above
-a threshold are reported as well.
+has almost only in the documents of one protected entity discloses it.  The
+share of an entity's information that a term gives is its pointwise mutual
+information with the entity over the entity's own information content; terms
+at or above a threshold are reported as well.
 """
 
 import re
 from hashlib import blake2b
+from string import punctuation
+from zlib import crc32
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -28,10 +31,10 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
-CONTEXT_WORDS = 4
-CONTEXT_CHARS = 200
-MIN_CONTEXTS = 3
 MIN_DISCLOSURE = 0.95
+# Sketches of two texts differ in half as many of their 64 bits as the texts do in words: copies with a few edits stay below this.
+MIN_DIFFERENT_BITS = 12
+FACTORS = np.random.default_rng(1).integers(1 << 62, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
 
 
 def emails(text):
@@ -74,57 +77,80 @@ def personal_spans(text):
     return found
 
 
-def neighbours(text, start, end, count=CONTEXT_WORDS):
-    """Spans of up to ``count`` whole words on either side of a span."""
-    low, high = max(0, start - CONTEXT_CHARS), min(len(text), end + CONTEXT_CHARS)
-    words = [m.span() for m in WORD.finditer(text, low, high)]
-    before = [w for w in words if w[1] < start and (w[0] > low or low == 0)]
-    after = [w for w in words if w[0] > end and (w[1] < high or high == len(text))]
-    return before[-count:] + after[:count]
+def terms_beside(text, spans):
+    """``(term, start, end)`` of each word without the punctuation around it,
+    except those in ``spans``."""
+    taken, at = sorted(s[1:] for s in spans), 0
+    for m in WORD.finditer(text):
+        term = m[0].strip(punctuation)
+        if term:
+            start = m.start() + m[0].index(term)
+            end = start + len(term)
+            while at < len(taken) and taken[at][1] <= start:
+                at += 1
+            if at == len(taken) or taken[at][0] >= end:
+                yield term, start, end
 
 
-def contexts(text, spans):
-    """The words around each span: digest of the protected entity, digest of
-    its surroundings (equal for copies), the word and its place."""
-    digest = lambda value: blake2b(value.encode(), digest_size=12).hexdigest()
-    taken = [s[1:] for s in spans]
-    for _, start, end in spans:
-        near = [(s, e) for s, e in neighbours(text, start, end) if not any(s < b and e > a for a, b in taken)]
-        around = digest(" ".join(text[s:e] for s, e in near))
-        for s, e in near:
-            yield {"entity": digest(text[start:end]), "around": around, "term": text[s:e], "start": s, "end": e}
+def sketch(terms):
+    """64 bits of a set of words, one of each smallest hash."""
+    hashes = np.array([crc32(t.encode("utf-8", "replace")) for t in terms] or [0], np.uint64)
+    bits = [int((hashes * factor).min()) >> 24 & 1 for factor in FACTORS]
+    return int(np.packbits(bits).view(np.int64)[0])
 
 
-CONTEXTS = "array<struct<entity:string,around:string,term:string,start:int,end:int>>"
-CONTEXT_TYPE = pa.list_(pa.struct([
-    ("entity", pa.string()), ("around", pa.string()), ("term", pa.string()), ("start", pa.int32()), ("end", pa.int32()),
-]))
+CONTEXTS = "entities array<string>, sketch long, words array<struct<term:string,start:int,end:int>>"
+WORDS_TYPE = pa.list_(pa.struct([("term", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
 
-def disclosing_terms(near, docs, text="text", min_contexts=MIN_CONTEXTS, min_disclosure=MIN_DISCLOSURE):
+def contexts(texts, spans):
+    """For each text with protected entities: their digests, a sketch of the
+    text, and its other words."""
+    digest = lambda value: blake2b(value.encode("utf-8", "replace"), digest_size=12).hexdigest()
+    entities = [sorted({digest(t[s:e]) for _, s, e in found}) for t, found in zip(texts, spans)]
+    words = [list(terms_beside(t, found)) if found else [] for t, found in zip(texts, spans)]
+    sketches = [sketch({w[0] for w in own}) if own else 0 for own in words]
+    rows = [[{"term": t, "start": s, "end": e} for t, s, e in own] for own in words]
+    return [pa.array(entities, pa.list_(pa.string())), pa.array(sketches, pa.int64()), pa.array(rows, WORDS_TYPE)]
+
+
+def in_different_texts():
+    """Whether the texts of a group are more than copies of one text."""
+    return F.bit_count(F.bit_or("sketch").bitwiseXOR(F.bit_and("sketch"))) >= MIN_DIFFERENT_BITS
+
+
+def recurring_entities(found):
+    """``row, entity, mentions`` for the entities that different texts hold;
+    ``mentions`` counts their documents."""
+    holders = found.select("row", "sketch", F.explode("entities").alias("entity"))
+    known = holders.groupBy("entity").agg(F.count("*").alias("mentions"), in_different_texts().alias("different"))
+    return holders.join(known.where("different"), "entity").select("row", "entity", "mentions")
+
+
+def disclosing_terms(near, docs, text="text", min_disclosure=MIN_DISCLOSURE):
     """Pairs ``entity, term`` where the term gives away the entity.
 
-    ``near`` holds a row for each word beside a protected entity.  A pair
-    needs ``min_contexts`` different surroundings, so that copies of one text
-    are no evidence.  Counts of terms are taken over all words of ``docs``."""
-    pairs = near.groupBy("entity", "term").agg(
-        F.count("*").alias("together"), F.count_distinct("around").alias("contexts")
-    ).where(F.col("contexts") >= min_contexts)
-    words = docs.select(F.explode(F.split(docs[text], r"[\x20\x09-\x0D]+")).alias("term")).where("term <> ''")
+    ``near`` holds a row for each recurring entity of a document, with the
+    document's words.  All counts are of documents.  A pair needs two different
+    texts: in a single one, every rare word would stand for the entity."""
+    pairs = near.select("entity", "mentions", "sketch", F.explode(F.array_distinct("words.term")).alias("term"))
+    pairs = pairs.groupBy("entity", "mentions", "term").agg(
+        F.count("*").alias("together"), in_different_texts().alias("different")
+    ).where("different")
+    words = F.transform(F.split(docs[text], r"[\x20\x09-\x0D]+"), lambda w: F.btrim(w, F.lit(punctuation)))
+    words = docs.select(F.explode(F.array_distinct(words)).alias("term")).where("term <> ''")
     words = words.groupBy("term").agg(F.count("*").alias("uses"))
-    entities = near.groupBy("entity").agg(F.count_distinct("row", "around").alias("mentions"))
-    total = words.agg(F.sum("uses").alias("total"))
+    total = docs.agg(F.count("*").alias("total"))
     # log(together * total / (mentions * uses)) / log(total / mentions)
     gained = F.log(F.col("together") * F.col("total") / (F.col("mentions") * F.col("uses")))
     known = F.log(F.col("total") / F.col("mentions"))
-    scored = pairs.join(words, "term").join(entities, "entity").join(F.broadcast(total))
-    return scored.where(gained >= min_disclosure * known).select("entity", "term")
+    scored = pairs.join(words, "term").join(F.broadcast(total))
+    return scored.where((gained > 0) & (gained >= min_disclosure * known)).select("entity", "term")
 
 
-def find_personal_data(
-    docs, key="doc_id", text="text", min_contexts=MIN_CONTEXTS, min_disclosure=MIN_DISCLOSURE
-):
-    """Spans of personal data in every text, and of disclosing terms beside it.
+def find_personal_data(docs, key="doc_id", text="text", min_disclosure=MIN_DISCLOSURE):
+    """Spans of personal data in every text, and of the terms that disclose
+    it, wherever they stand in a document that holds it.
 
     Returns ``key`` and ``spans`` by kind (``email``, ``ip``, ``card``,
     ``phone``, ``term``), then start; start and end (exclusive) count code
@@ -133,15 +159,15 @@ def find_personal_data(
 
     def compute(texts):
         spans = [personal_spans(t) for t in texts]
-        near = [list(contexts(t, s)) for t, s in zip(texts, spans)]
-        return [span_array(spans), pa.array(near, CONTEXT_TYPE)]
+        return [span_array(spans), *contexts(texts, spans)]
 
-    found = map_texts(docs, key, text, compute, f"spans {SPANS}, near {CONTEXTS}")
+    found = map_texts(docs, key, text, compute, f"spans {SPANS}, {CONTEXTS}")
     found = stored(found.withColumn("row", F.monotonically_increasing_id()), "personal_data")
-    near = found.select("row", F.inline("near"))
-    terms = disclosing_terms(near, docs, text, min_contexts, min_disclosure)
+    near = recurring_entities(found).join(found.where("size(entities) > 0").select("row", "sketch", "words"), "row")
+    terms = disclosing_terms(near, docs, text, min_disclosure)
     span = F.struct(F.lit("term").alias("kind"), "start", "end")
-    extra = near.join(terms, ["entity", "term"]).groupBy("row").agg(F.sort_array(F.collect_set(span)).alias("extra"))
+    extra = near.select("row", "entity", F.inline("words")).join(terms, ["entity", "term"])
+    extra = extra.groupBy("row").agg(F.sort_array(F.collect_set(span)).alias("extra"))
     return found.join(extra, "row", "left").select(
         key, F.when(F.col("extra").isNull(), F.col("spans")).otherwise(F.concat("spans", "extra")).alias("spans")
     )
