@@ -10,6 +10,7 @@ characters take many.
 import base64
 import re
 from functools import lru_cache
+from string import ascii_lowercase
 
 import pandas as pd
 import tiktoken
@@ -26,16 +27,21 @@ ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
 KINDS = ["assign", "access", "hex", "random"]
 
-# Strings that may be random: long, unbroken, of letters and digits.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
-# Public digests (MD5, SHA-1, SHA-2, by length) and UUIDs are identifiers.
+# Strings that may be random: unbroken, of letters and digits.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{8,}")
+RUN = re.compile("[A-Za-z0-9]+")
+# Public digests (MD5, SHA-1, SHA-2, by length), UUIDs and short hexadecimal numbers are identifiers.
 KNOWN = re.compile(
     r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
-    r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12})"
+    r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|(?:0x)?[0-9a-fA-F]{1,15})"
 )
 # Split pattern of the byte-level vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_CHARS_PER_TOKEN = 2.2
+# Least length, and the most characters a token of a random string with digits and of one without.  The fewer
+# characters, the more words of a language compress as badly, so the limits lie below those of plain words.
+LIMITS = [(20, MAX_CHARS_PER_TOKEN, 1.8), (12, 1.75, 1.45), (8, 1.4, 1.25)]
+CACHED_CHARS = 64
 
 
 @lru_cache(maxsize=1)
@@ -46,10 +52,24 @@ def byte_encoding(ranks_path):
 
 
 def is_random(word, encoding, max_chars_per_token):
-    """Whether ``word`` mixes letters and digits and compresses badly."""
-    if not (re.search("[0-9]", word) and re.search("[A-Za-z]", word)) or KNOWN.fullmatch(word):
+    """Whether ``word`` compresses worse than words of its length and kind do.
+    Short strings and those without digits can be names or paths of several
+    words, so their longest unbroken run is judged."""
+    if KNOWN.fullmatch(word) or not re.search("[A-Za-z]", word):
         return False
-    return len(word) <= max_chars_per_token * len(encoding.encode_ordinary(word))
+    if len(word) < 20 or not re.search("[0-9]", word):
+        word = max(RUN.findall(word), key=len)
+        if KNOWN.fullmatch(word) or word.isdigit() or word.lower() in ascii_lowercase:
+            return False
+    limits = next((own for least, *own in LIMITS if len(word) >= least), None)
+    if limits is None:
+        return False
+    limit = min(max_chars_per_token, limits[word.isalpha()])
+    return len(word) <= limit * len(encoding.encode_ordinary(word))
+
+
+# Words recur; long strings hardly do, and would fill the memory.
+is_random_word = lru_cache(maxsize=200_000)(is_random)
 
 
 def secrets_in(text, encoding, max_chars_per_token=MAX_CHARS_PER_TOKEN):
@@ -63,8 +83,8 @@ def secrets_in(text, encoding, max_chars_per_token=MAX_CHARS_PER_TOKEN):
     for m in CANDIDATE.finditer(text):
         while at < len(formed) and formed[at][1] <= m.start():
             at += 1
-        overlaps = any(s < m.end() and e > m.start() for s, e in formed[at:at + 3])
-        if not overlaps and is_random(m[0], encoding, max_chars_per_token):
+        judge = is_random_word if m.end() - m.start() <= CACHED_CHARS else is_random
+        if judge(m[0], encoding, max_chars_per_token) and not any(s < m.end() and e > m.start() for s, e in formed[at:at + 3]):
             found.append(("random", *m.span()))
     return sorted(found, key=lambda f: (f[1], KINDS.index(f[0])))
 
