@@ -7,8 +7,8 @@ import os
 from pyspark.sql import functions as F
 
 from tillroll.llm import (
-    license_scan, packing, page_text, personal_data, pieces, quality_rules, repeated_passages, secret_scan,
-    similar_texts, spans, top_k,
+    lexical_search, license_scan, minimum_slack, packing, page_text, personal_data, pieces, quality_rules,
+    repeated_passages, secret_scan, similar_texts, spans, top_k,
 )
 from tillroll.sources.tables import read_table
 
@@ -106,3 +106,14 @@ def remove_repeated_passages(spark, folder):
     """Every document without 13-word windows that an earlier one has."""
     kept = repeated_passages.remove_repeats(read_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def search_documents(spark, folder):
+    """The ten documents that share the most telling words with each
+    benchmark item."""
+    return lexical_search.search_texts(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def pack_without_padding(spark, folder):
+    """Every document's tokens, packed into full sequences of 2048 tokens."""
+    return minimum_slack.pack_documents(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))

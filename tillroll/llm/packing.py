@@ -16,17 +16,15 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import map_texts
 from tillroll.llm.chunk_table import ChunkTable
-from tillroll.llm.storage import stored
+from tillroll.llm.ranks import numbered, ranked_by_length
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
-RANK_PARTS = 64
 
 
 @lru_cache(maxsize=1)
@@ -41,18 +39,19 @@ def word_table(tokenizer_path):
     )
 
 
-def token_pieces(docs, tokenizer_path, size=SEQUENCE_TOKENS, key="doc_id", text="text"):
-    """Every document's token ids, then ``END_ID``, cut into pieces of
+def token_pieces(docs, tokenizer_path, size=SEQUENCE_TOKENS, key="doc_id", text="text", end_id=END_ID):
+    """Every document's token ids, then ``end_id``, cut into pieces of
     ``size`` tokens where they are longer.
 
     Returns a row per piece: ``key``, ``piece`` (from 0), ``start`` (tokens of
-    the document before it), ``length``, and ``ids``, binary, as little-endian
-    32-bit integers.  A null or empty text has one piece that holds the end id.
-    The tokenizer's file must be readable on every executor."""
+    the document before it), ``length``, ``doc_tokens`` (tokens of the whole
+    document), and ``ids``, binary, as little-endian 32-bit integers.  A null
+    or empty text has one piece that holds the end id.  The tokenizer's file
+    must be readable on every executor."""
 
     def compute(texts):
         ids, offsets = word_table(tokenizer_path).lookup([WORD.findall(t) for t in texts])
-        ids = np.insert(ids, offsets[1:], END_ID).astype("<u4")
+        ids = np.insert(ids, offsets[1:], end_id).astype("<u4")
         offsets = offsets + np.arange(len(offsets))
         totals = np.diff(offsets)
         counts = -(-totals // size)
@@ -62,9 +61,10 @@ def token_pieces(docs, tokenizer_path, size=SEQUENCE_TOKENS, key="doc_id", text=
         length = np.minimum(size, totals[rows] - start)
         places = pa.py_buffer(np.append(0, np.cumsum(length) * 4).astype(np.int32))
         packed = pa.Array.from_buffers(pa.binary(), len(rows), [None, places, pa.py_buffer(ids.tobytes())])
-        return [rows, pa.array(piece, pa.int32()), pa.array(start), pa.array(length), packed]
+        return [rows, pa.array(piece, pa.int32()), pa.array(start), pa.array(length), pa.array(totals[rows]), packed]
 
-    return map_texts(docs, key, text, compute, "piece int, start long, length long, ids binary", many=True)
+    fields = "piece int, start long, length long, doc_tokens long, ids binary"
+    return map_texts(docs, key, text, compute, fields, many=True)
 
 
 class Gaps:
@@ -118,21 +118,9 @@ def pack(items, size=SEQUENCE_TOKENS):
 
     ``items`` has a column ``length``, from 1 to ``size``.  An empty table
     needs no sequences."""
-    spark = items.sparkSession
-    rows = stored(items.withColumn("item_row", F.monotonically_increasing_id()), "pack_items")
-    part = F.pmod(F.xxhash64("item_row"), F.lit(RANK_PARTS))
-    parts = rows.groupBy("length", part.alias("item_part")).count()
-    counts = {r["length"]: r["items"] for r in parts.groupBy("length").agg(F.sum("count").alias("items")).collect()}
-    # Items of one length can be a third of all, so ranks are counted by part.
-    earlier = Window.partitionBy("length").orderBy("item_part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.select("length", "item_part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("item_before"))
-    within = Window.partitionBy("length", "item_part").orderBy("item_row")
-    ranked = rows.withColumn("item_part", part).withColumn("item_place", F.row_number().over(within) - 1)
-    # At most size * RANK_PARTS rows.
-    ranked = ranked.join(F.broadcast(parts), ["length", "item_part"])
-    ranked = ranked.withColumn("item_rank", F.col("item_before") + F.col("item_place"))
+    ranked, counts = ranked_by_length(numbered(items, "pack_items"))
     fields = "length long, run_rank long, run_items long, run_sequence long, offset long"
-    runs = spark.createDataFrame(best_fit(counts, size), fields)
+    runs = items.sparkSession.createDataFrame(best_fit(counts, size), fields)
     # Lengths and gap sizes bound the number of runs, whatever the number of items.
     inside = (F.col("item_rank") >= F.col("run_rank")) & (F.col("item_rank") < F.col("run_rank") + F.col("run_items"))
     packed = ranked.join(F.broadcast(runs), "length").where(inside)

@@ -25,13 +25,14 @@ def powers(base, count):
     return np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(count, base, np.uint64)]))
 
 
-def word_hashes(texts, fold_case=False):
+def word_hashes(texts, fold_case=False, gaps=SPACES):
     """Hashes of the words of ``texts`` end to end, and the offsets at which
     the words of each text begin (one more than texts).  ``fold_case`` takes
-    A-Z as a-z."""
+    A-Z as a-z; ``gaps`` tells for each byte whether it stands between words,
+    as a space must."""
     encoded = [t.encode("utf-8", "surrogatepass") for t in texts]
     data = np.frombuffer(b" ".join([b"", *encoded, b""]), np.uint8)
-    space = SPACES[data]
+    space = gaps[data]
     starts = np.flatnonzero(space[:-1] & ~space[1:]) + 1
     ends = np.flatnonzero(~space[:-1] & space[1:]) + 1
     sums = (FOLDED_VALUES if fold_case else BYTE_VALUES)[data]
