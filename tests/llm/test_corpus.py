@@ -3,6 +3,7 @@ brute force."""
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tests.llm.rows import LOWER, ODD_TEXTS, WORD, documents, random_texts
@@ -102,6 +103,25 @@ def test_repeats_of_earlier_documents_are_removed(spark):
     assert got == kept_by_brute_force(texts, 13)
 
 
+def test_repeats_in_very_long_texts(spark):
+    """Long passages, and words as long as texts."""
+    draw = random.Random(11)
+    book = " ".join(f"w{draw.randrange(10**6)}" for _ in range(400_000))
+    giant = " ".join(letter * 400_000 for letter in "abcdefghijklmn")
+    texts = [book, f"new {book} end", f"own words {giant}", giant, f"{book[:-100]} changed {giant} new"]
+    found = repeated_passages.remove_repeats(documents(spark, texts)).collect()
+    got = {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept_text"]) for r in found}
+    assert got == kept_by_brute_force(texts, 13)
+
+
+def test_phrases_are_compiled_once():
+    """Text 1 repeats windows 1 to 5, text 2 those from 2 on, text 3 all."""
+    windows, text = np.array([1, 2, 3, 4, 5, 2, 3, 4, 5, 1, 2, 3, 4, 5]), np.array([1] * 5 + [2] * 4 + [3] * 5)
+    place = np.array([0, 1, 2, 3, 4, 7, 8, 9, 10, 2, 3, 4, 5, 6])
+    found = repeated_passages.phrases(windows, text, place, np.array([0, 2, 1, 3]))
+    assert sorted(found) == [(1, 0, 1, 2), (1, 1, 4, 1)]
+
+
 def test_documents_without_repeats_stay_as_they_are(spark):
     passage = " ".join(f"p{i}" for i in range(20))
     texts = [f"{passage}\n\nend", f"own  words\n{passage}", passage, None, "", "short\n\ntext"]

@@ -8,10 +8,11 @@ Windows are not compared with each other as such:
    so anchors that occur in one document only rule out most of the text.
 2. The windows around shared anchors are counted over all documents, which
    confirms the repeated ones.
-3. Confirmed windows that follow each other form a passage.  Passages are
-   compiled into Aho-Corasick automata, a shard for each block of documents.
+3. Confirmed windows that always follow each other form a phrase.  Each phrase
+   is compiled once into the Aho-Corasick automaton of its shard, a block of
+   documents.  Automata read words, not letters.
 4. All documents run through the automaton of their block, which gives every
-   occurrence of its passages; the words of an occurrence are removed.
+   occurrence of its phrases; the words of an occurrence are removed.
 """
 
 import ahocorasick
@@ -27,23 +28,30 @@ from tillroll.llm.word_hashes import run_hashes, word_hashes
 
 WINDOW_WORDS = 13
 ANCHOR_WORDS = 6
-BLOCK_BYTES = 1_000_000  # an automaton takes some 70 bytes for each byte of its passages
+PHRASE_WINDOWS = 1000  # longer phrases are compiled in parts, as automata can't be deep
+BLOCK_BYTES = 1_000_000  # an automaton takes up to 500 bytes for each repeated word
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
+def windows_in(offsets, words):
+    """For the windows of ``words`` words in texts end to end, of which text
+    ``i`` begins at ``offsets[i]``: which don't cross the end of a text, and
+    for all of them their text and their first word's place there."""
+    count = max(0, offsets[-1] - words + 1)
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:count]
+    return np.arange(count) + words <= offsets[text + 1], text, np.arange(count) - offsets[text]
+
+
 def window_anchors(texts, words):
-    """Of all texts end to end: for each window its hash, its anchor, its text
-    and its first word's place there."""
+    """Of all texts end to end: for each window its hash, its anchor, and its
+    text."""
     hashes, offsets = word_hashes(texts)
+    whole, text, _ = windows_in(offsets, words)
     runs = run_hashes(hashes, min(ANCHOR_WORDS, words))
-    count = max(0, len(hashes) - words + 1)
-    anchors = runs[:count]
+    anchors = runs[:len(whole)]
     for i in range(1, words - min(ANCHOR_WORDS, words) + 1):
-        anchors = np.minimum(anchors, runs[i:i + count])
-    text = np.repeat(np.arange(len(texts)), np.diff(offsets))[:count]
-    whole = np.arange(count) + words <= offsets[text + 1]
-    place = np.arange(count) - offsets[text]
-    return run_hashes(hashes, words)[whole].view(np.int64), anchors[whole].view(np.int64), text[whole], place[whole]
+        anchors = np.minimum(anchors, runs[i:i + len(whole)])
+    return run_hashes(hashes, words)[whole].view(np.int64), anchors[whole].view(np.int64), text[whole]
 
 
 def among(values, text, known):
@@ -57,7 +65,7 @@ def among(values, text, known):
 
 
 def text_anchors(texts, words):
-    _, anchors, text, _ = window_anchors(texts, words)
+    _, anchors, text = window_anchors(texts, words)
     new = np.ones(len(text), bool)
     new[1:] = (anchors[1:] != anchors[:-1]) | (text[1:] != text[:-1])
     return [text[new], pa.array(anchors[new])]
@@ -65,49 +73,75 @@ def text_anchors(texts, words):
 
 def anchored_windows(texts, shared, words):
     """The windows whose anchors are among the ``shared`` ones of their text."""
-    hashes, anchors, text, _ = window_anchors(texts, words)
+    hashes, anchors, text = window_anchors(texts, words)
     chosen = among(anchors, text, shared)
     return [text[chosen], pa.array(hashes[chosen])]
 
 
-def passages_of(texts, repeated, words):
-    """``(text, first word, end)`` of each passage: a stretch of windows that
-    are among the ``repeated`` ones of their text."""
-    hashes, _, text, place = window_anchors(texts, words)
-    chosen = among(hashes, text, repeated)
-    text, place = text[chosen], place[chosen]
-    if not len(text):
-        return
-    begins = np.flatnonzero(np.concatenate([[True], (np.diff(place) != 1) | (np.diff(text) != 0)]))
-    ends = np.append(begins[1:], len(text)) - 1
-    yield from zip(text[begins].tolist(), place[begins].tolist(), (place[ends] + words).tolist())
+def only_neighbour(windows, neighbours, count):
+    """The neighbour that each of ``count`` windows has at all its places, or
+    -1."""
+    low, high = np.full(count, count), np.full(count, -1)
+    np.minimum.at(low, windows, neighbours)
+    np.maximum.at(high, windows, neighbours)
+    return np.where(low == high, high, -1)
+
+
+def phrases(windows, text, place, rank):
+    """``(text, first window's place, windows, rank)`` of each phrase: windows
+    that follow each other wherever they are repeated.
+
+    ``windows`` are the repeated ones of all texts in order.  The rank of a
+    phrase is the smallest among its texts' ranks."""
+    _, first, window = np.unique(windows, return_index=True, return_inverse=True)
+    count = len(first)
+    since = np.full(count, len(rank))
+    np.minimum.at(since, window, rank[text])
+    adjoin = (np.diff(text) == 0) & (np.diff(place) == 1)
+    after = only_neighbour(window, np.append(np.where(adjoin, window[1:], -1), -1), count)
+    before = only_neighbour(window, np.append(-1, np.where(adjoin, window[:-1], -1)), count)
+    goes_on = (after >= 0) & (before[after] == np.arange(count)) & (since[after] == since)
+    begins = np.ones(count, bool)
+    begins[after[goes_on]] = False
+    start = first[begins]
+    last = np.flatnonzero(~goes_on[window])
+    size = last[np.searchsorted(last, start)] - start + 1
+    return zip(text[start].tolist(), place[start].tolist(), size.tolist(), since[begins].tolist())
 
 
 def without_passages(texts, keys, repeated, words):
     """Number of words of each text, number of those in passages that earlier
     documents have, and the other words, joined by one space."""
-    split, keys = [WORD.findall(t) for t in texts], keys.to_pylist()
-    automaton = ahocorasick.Automaton()
-    for text, first, end in passages_of(texts, repeated, words):
-        # An earlier document has the passage, so it is a repeat here and in
-        # every later document.
-        passage = f" {' '.join(split[text][first:end])} "
-        automaton.add_word(passage, (end - first, min(keys[text], automaton.get(passage, (0, keys[text]))[1])))
-    if len(automaton):
+    hashes, offsets = word_hashes(texts)
+    codes = np.unique(hashes, return_inverse=True)[1]
+    keys = keys.to_pylist()
+    ranks = {key: i for i, key in enumerate(sorted({k for k in keys if k is not None}))}
+    rank = np.array([ranks.get(key, -1) for key in keys])
+    whole, text, place = windows_in(offsets, words)
+    windows, text, place = run_hashes(hashes, words)[whole].view(np.int64), text[whole], place[whole]
+    chosen = among(windows, text, repeated)
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+    if chosen.any():
+        for source, first, size, since in phrases(windows[chosen], text[chosen], place[chosen], rank):
+            for at in range(offsets[source] + first, offsets[source] + first + size, PHRASE_WINDOWS):
+                length = min(PHRASE_WINDOWS, offsets[source] + first + size - at) + words - 1
+                # An earlier document has the phrase, so it is a repeat here
+                # and in every later document.
+                automaton.add_word(tuple(codes[at:at + length].tolist()), (length, since))
         automaton.make_automaton()
     removed, kept = [], []
-    for own, key in zip(split, keys):
+    for i, own in enumerate(map(WORD.findall, texts)):
         covered = np.zeros(len(own) + 1, np.int64)
-        if len(automaton) and key is not None:
-            found = [(end, size) for end, (size, since) in automaton.iter(f" {' '.join(own)} ") if since <= key]
-            if found:
-                last = np.searchsorted(np.cumsum([len(w) + 1 for w in own]), [f[0] for f in found]) + 1
-                np.add.at(covered, last - [f[1] for f in found], 1)
-                np.add.at(covered, last, -1)
+        if len(automaton) and rank[i] >= 0:
+            found = automaton.iter(tuple(codes[offsets[i]:offsets[i + 1]].tolist()))
+            spans = np.array([(end + 1 - size, end + 1) for end, (size, since) in found if since <= rank[i]], np.int64)
+            if len(spans):
+                np.add.at(covered, spans[:, 0], 1)
+                np.add.at(covered, spans[:, 1], -1)
         gone = np.cumsum(covered)[:-1] > 0
         removed.append(int(gone.sum()))
-        kept.append(" ".join(w for w, g in zip(own, gone) if not g) if removed[-1] else " ".join(own))
-    return [pa.array(list(map(len, split)), pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())]
+        kept.append(" ".join(w for w, g in zip(own, gone.tolist()) if not g) if removed[-1] else " ".join(own))
+    return [pa.array(np.diff(offsets), pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())]
 
 
 def remove_repeats(docs, key="doc_id", text="text", words=WINDOW_WORDS):

@@ -8,6 +8,7 @@ joined together, so no Python code runs per word.  Hashes have 64 bits.
 import numpy as np
 
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+PART_BYTES = 4_000_000
 BASE = 0x9E3779B97F4A7C15  # odd, hence invertible modulo 2**64
 INVERSE = pow(BASE, -1, 2**64)
 BYTE_VALUES = np.random.default_rng(7).integers(0, 2**64, 256, np.uint64)
@@ -35,12 +36,18 @@ def word_hashes(texts, fold_case=False, gaps=SPACES):
     space = gaps[data]
     starts = np.flatnonzero(space[:-1] & ~space[1:]) + 1
     ends = np.flatnonzero(~space[:-1] & space[1:]) + 1
-    sums = (FOLDED_VALUES if fold_case else BYTE_VALUES)[data]
-    sums *= powers(BASE, len(data))[:-1]
-    np.cumsum(sums, out=sums)
-    hashes = mixed((sums[ends - 1] - sums[starts - 1]) * powers(INVERSE, len(data))[starts])
+    values, hashes = FOLDED_VALUES if fold_case else BYTE_VALUES, [np.empty(0, np.uint64)]
+    # Some thirty bytes are needed for each byte hashed at once.
+    parts = np.unique(np.searchsorted(starts, np.arange(0, len(data) + PART_BYTES, PART_BYTES)))
+    for first, last in zip(parts, parts[1:]):
+        begin = starts[first] - 1
+        sums = values[data[begin:ends[last - 1]]]
+        sums *= powers(BASE, len(sums))[:-1]
+        np.cumsum(sums, out=sums)
+        own, after = starts[first:last] - begin, ends[first:last] - begin
+        hashes.append(mixed((sums[after - 1] - sums[own - 1]) * powers(INVERSE, len(sums))[own]))
     text_starts = np.cumsum([1, *(len(e) + 1 for e in encoded)])
-    return hashes, np.searchsorted(starts, text_starts)
+    return np.concatenate(hashes), np.searchsorted(starts, text_starts)
 
 
 def run_hashes(words, length):
