@@ -24,7 +24,7 @@ BLOCKS = set(
     "tbody td tfoot th thead title tr ul".split()
 )
 # Elements whose content is never shown as text; it ends at the first end tag.
-RAW = set("script style title textarea noscript template iframe noframes xmp svg math select object".split())
+RAW = set("script style title textarea noscript template iframe noframes xmp svg select object annotation".split())
 # Elements that hold no main text.
 FURNITURE = set("nav header footer aside form menu search button dialog".split())
 # Words that name furniture.  A class, id or role counts if it has no others.
@@ -39,11 +39,15 @@ PLACE_WORDS = set(
     "area bar bottom box button buttons container form icons item items left link links list posts right section site "
     "slot top unit wrapper".split()
 )
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+# Before the last ">" of a page every "<" with a letter begins a tag that ends, so none is looked at twice.
+TAG = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>""", re.S
+)
 MARKS = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HIDDEN = re.compile(r"""(?<![\w-])(?:hidden(?![\w-])|aria-hidden\s*=\s*["']?true|style\s*=\s*["'][^"']*display\s*:\s*none)""", re.I)
 EMPTY_ELEMENTS = set("area base br col embed hr img input link meta source track wbr".split())
 ARTICLES = ("article", "main")
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 TEXT_BLOCKS = set("p h1 h2 h3 h4 h5 h6 pre blockquote address figcaption summary".split())
 WINDOW_LINES = 3
 # A window with this many characters outside links is text on any page.
@@ -70,13 +74,17 @@ def names_furniture(name):
     return bool(words & FURNITURE_WORDS) and words <= FURNITURE_WORDS | PLACE_WORDS
 
 
-def is_furniture(name, attributes):
+def furniture_mark(name, attributes):
+    """What marks an element as furniture: ``"header"``, ``"other"``, or
+    nothing."""
     if name in FURNITURE:
-        return True
+        return "header" if name == "header" else "other"
     if not attributes or name in ("html", "body", *ARTICLES):
-        return False
-    names = (n for m in MARKS.finditer(attributes) for n in (m[1] or m[2] or m[3] or "").split())
-    return any(map(names_furniture, names)) or bool(HIDDEN.search(attributes))
+        return ""
+    names = [n for m in MARKS.finditer(attributes) for n in (m[1] or m[2] or m[3] or "").split() if names_furniture(n)]
+    if HIDDEN.search(attributes) or not all("header" in n.lower() for n in names):
+        return "other"
+    return "header" if names else ""
 
 
 class Page:
@@ -84,16 +92,18 @@ class Page:
     text as ``(line, element, text)``.  Element 0 is the page itself."""
 
     def __init__(self, html):
-        self.names, self.parents, self.marked, self.ended, self.pieces = [""], [0], [False], [True], []
+        self.names, self.parents, self.marked, self.ended, self.pieces = [""], [0], [""], [True], []
         self.open, self.counts, self.line = [0], Counter(), 0
-        at = 0
+        at, last = 0, html.rfind(">") + 1
         while True:
-            tag = TAG.search(html, at)
+            tag = TAG.search(html, at, last)
             if text := html[at:tag.start() if tag else len(html)]:
                 self.pieces.append((self.line, self.open[-1], text))
             if not tag:
                 return
             at = tag.end()
+            if tag[0].startswith("<!--") and not tag[0].endswith("-->"):
+                return
             closing, name = tag[1], (tag[2] or "").lower()
             if name in RAW and not closing:
                 end = end_tag(name).search(html, at)
@@ -118,7 +128,7 @@ class Page:
         self.open.append(len(self.names))
         self.names.append(name)
         self.counts[name] += 1
-        self.marked.append(is_furniture(name, attributes))
+        self.marked.append(furniture_mark(name, attributes))
         self.ended.append(name in OPTIONAL_END)
 
     def end_open(self, names, limits):
@@ -184,14 +194,18 @@ class Page:
         return holders
 
     def furniture(self):
-        """For each element, whether it is or stands in furniture.  The header
-        of an article or section holds its title.  An element that is never
+        """For each element, whether it is or stands in furniture.  In an
+        article or section, headers hold titles.  An element that is never
         ended could take in the rest of the page, so it doesn't count."""
         if not any(self.marked):
-            return self.marked
+            return [False] * len(self.marked)
         holders, sections, found = self.text_holders(), self.inside("section", *ARTICLES), []
+        titled = [name in HEADINGS for name in self.names]
+        for e in range(len(titled) - 1, 0, -1):
+            titled[self.parents[e]] |= titled[e]
         for e, (name, parent) in enumerate(zip(self.names, self.parents)):
-            own = self.marked[e] and self.ended[e] and e not in holders and not (name == "header" and sections[parent])
+            title = self.marked[e] == "header" and sections[parent] and (name == "header" or titled[e])
+            own = bool(self.marked[e]) and self.ended[e] and e not in holders and not title
             found.append(own or bool(found) and found[parent])
         return found
 
