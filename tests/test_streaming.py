@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll import jobs
-from tillroll.operators import clean, ingest
+from tillroll.operators import clean, ingest, star
+from tillroll.plans import publish
 from tillroll.streaming import feed_jobs, source
+from tillroll.streaming.star_refresh import StreamedStar
 from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import TABLES, data_folder
 
@@ -88,3 +90,64 @@ def test_member_tiers_stream_equals_batch(spark):
         F.countDistinct(F.to_date("scan_ts"), "basket_seq").alias("yearly_trip_count"))
     assert_same_rows(spark_rows(jobs.stream_member_tiers(spark, folder)),
                      spark_rows(feed_jobs.with_tiers(counts)), "tiers")
+
+
+@pytest.fixture
+def growing_feed(spark):
+    """The smallest tables with half of the feed's scans, taken at random, and
+    a function that lets the others arrive."""
+    root, source_folder = tempfile.mkdtemp(prefix="tillroll-test-"), data_folder("sf0.001")
+    for table in TABLES:
+        path = os.path.join(source_folder, f"{table}.parquet")
+        if os.path.exists(path) and table != "till_feed":
+            os.symlink(path, os.path.join(root, f"{table}.parquet"))
+    feed = spark.read.parquet(os.path.join(source_folder, "till_feed.parquet"))
+    early = F.crc32(F.col("scan_id").cast("string")) % 2 == 0
+    target = os.path.join(root, "till_feed.parquet")
+    feed.where(early).coalesce(1).write.parquet(target)
+    return root, lambda: feed.where(~early).coalesce(1).write.mode("append").parquet(target)
+
+
+def batch_history(spark, folder):
+    return ingest.catch_up(jobs.raw_history(spark, folder), jobs.enrich_feed_lines(spark, folder), "2100-01-01")
+
+
+EXPECTED = {
+    "stream_daily_store_sales": expected_store_sales,
+    "stream_clean_feed": lambda spark, folder: clean.clean_lines(jobs.enrich_feed_lines(spark, folder)),
+    "stream_catch_up": batch_history,
+    "stream_star_refresh": lambda spark, folder: star.build_tran_dtl(clean.clean_lines(batch_history(spark, folder))),
+}
+
+
+@pytest.mark.parametrize("name", EXPECTED)
+def test_streams_take_in_scans_that_arrived_since(spark, growing_feed, name):
+    folder, arrive = growing_feed
+    root, job = tempfile.mkdtemp(prefix="tillroll-test-"), getattr(jobs, name)
+    assert_same_rows(spark_rows(job(spark, folder, root=root)), spark_rows(EXPECTED[name](spark, folder)), "half")
+    arrive()
+    for run in ("grown", "again"):
+        assert_same_rows(spark_rows(job(spark, folder, root=root)), spark_rows(EXPECTED[name](spark, folder)), run)
+
+
+def test_a_star_stream_stopped_by_an_error_goes_on(spark, growing_feed, monkeypatch):
+    """All four tables end as those of the whole history, and an empty feed
+    leaves the history's."""
+    folder, arrive = growing_feed
+    arrive()
+    root, replace, calls = tempfile.mkdtemp(prefix="tillroll-test-"), StreamedStar.replace_days, []
+
+    def fail_once(self, lines, batch):
+        calls.append(batch)
+        if len(calls) == 3:
+            raise OSError("made up for the test")
+        replace(self, lines, batch)
+
+    monkeypatch.setattr(StreamedStar, "replace_days", fail_once)
+    with pytest.raises(Exception, match="made up for the test"):
+        jobs.stream_star_refresh(spark, folder, root=root)
+    jobs.stream_star_refresh(spark, folder, root=root)
+    assert calls[3] == calls[2]
+    expected = publish.star_tables(clean.clean_lines(batch_history(spark, folder)))
+    for name, rows in expected.items():
+        assert_same_rows(spark_rows(StreamedStar(spark, f"{root}/star").table(name)), spark_rows(rows), name)

@@ -18,7 +18,8 @@ from tillroll.plans import history, publish, sinks, star_store, views
 from tillroll.session import work_folder
 from tillroll.sources import jdbc, padded, raw_csv
 from tillroll.sources.paths import path_exists
-from tillroll.streaming import feed_jobs, feed_lines
+from tillroll.schemas import TILL_FEED_SCHEMA
+from tillroll.streaming import feed_jobs, feed_lines, star_refresh
 from tillroll.streaming import source as stream_source
 from tillroll.sources import lists
 from tillroll.sources.tables import read_table
@@ -568,13 +569,19 @@ def approx_basket_value_quantiles(spark, folder, stored_star=None):
 # ---------------------------------------------------------------- streaming
 
 def _replayed_feed(spark, folder, root):
-    """The till feed of ``folder`` replayed as files in arrival order.  A
-    restarted job goes on with the files of its first run."""
-    path = f"{root}/feed"
-    if not path_exists(spark, f"{path}/done"):
-        stream_source.replay_in_arrival_order(read_table(spark, folder, "till_feed"), f"{path}/files")
-        spark.range(1).write.mode("overwrite").parquet(f"{path}/done")
-    return stream_source.feed_stream(spark, f"{path}/files")
+    """The till feed of ``folder`` replayed as files in arrival order.  A job
+    that is called again goes on with the files of its earlier runs and those
+    of scans that it has not seen."""
+    path, feed = f"{root}/feed", read_table(spark, folder, "till_feed")
+    if path_exists(spark, path):
+        seen = spark.read.schema(TILL_FEED_SCHEMA).parquet(path).select("scan_id")
+        feed = feed.join(seen, "scan_id", "left_anti")
+        if feed.isEmpty():
+            return stream_source.feed_stream(spark, path)
+        stream_source.replay_in_arrival_order(feed, path, slices=2)
+        return stream_source.feed_stream(spark, path)
+    stream_source.replay_in_arrival_order(feed, path)
+    return stream_source.feed_stream(spark, path)
 
 
 def _stream_result(spark, stream, root, keys):
@@ -607,7 +614,9 @@ def stream_daily_store_sales(spark, folder, root=None):
     return feed_jobs.daily_store_sales(_stream_result(spark, stream, root, ["store_id", "sale_day", "basket_seq"]))
 
 
-def _feed_line_store(spark, folder, root):
+def _feed_line_store(spark, folder, root, after_batch=lambda store, days, batch: None):
+    """The feed's lines, stored as far as scans have arrived.  ``after_batch``
+    is called with the store, the days that a batch touched, and its number."""
     store = feed_lines.FeedLineStore(
         spark, f"{root}/store",
         read_table(spark, folder, "shopper_names"),
@@ -617,7 +626,7 @@ def _feed_line_store(spark, folder, root):
     query = (
         _replayed_feed(spark, folder, root).writeStream
         .option("checkpointLocation", f"{root}/checkpoint")
-        .foreachBatch(store.process_batch)
+        .foreachBatch(lambda scans, batch: after_batch(store, store.process_batch(scans, batch), batch))
         .trigger(availableNow=True)
         .start()
     )
@@ -640,3 +649,23 @@ def stream_catch_up(spark, folder, root=None):
 def stream_clean_feed(spark, folder, root=None):
     """Stream the till feed into cleaned sale lines; returns the final table."""
     return _feed_line_store(spark, folder, root or work_folder(spark, "stream_clean_feed")).clean()
+
+
+def stream_star_refresh(spark, folder, root=None):
+    """Stream the till feed into the star of the history: scans dated after the
+    history's mark count, however late they arrive.  The four tables are kept
+    under ``root`` (:class:`tillroll.streaming.star_refresh.StreamedStar`);
+    returns ``tran_dtl``.  Called again, the job goes on where it stopped."""
+    root = root or work_folder(spark, "stream_star_refresh")
+    path = _history_in(spark, folder, f"{root}/history")
+    mark = history.first_mark(spark, path)
+    star_tables = star_refresh.StreamedStar(spark, f"{root}/star")
+    star_tables.start(clean.clean_lines(history.read_history(spark, path)))
+
+    def refresh(store, days, batch):
+        new = [day for day in days if mark is None or day > mark]
+        if new:
+            star_tables.replace_days(store.clean(new), batch)
+
+    _feed_line_store(spark, folder, root, refresh)
+    return star_tables.table("tran_dtl")

@@ -9,6 +9,7 @@ tables under its work folder:
 * ``lines``: the raw sale lines of the feed, partitioned by sale day.  Each
   micro-batch rebuilds the days it touched from all stored scans of those
   days and overwrites just those partitions (dynamic partition overwrite).
+  The cleaned lines are then made from the stored ones.
 
 Both writes are idempotent, so a restart from the checkpoint ends with the
 same tables.  The feed lines dated after the base history's mark become a
@@ -18,6 +19,7 @@ part of the stored history; ``clean`` is the same lines cleaned.
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from tillroll.functions.dates import parse_day_first
 from tillroll.operators.clean import clean_lines
@@ -48,12 +50,12 @@ class FeedLineStore:
         """``foreachBatch`` handler: store the batch's new scans and rebuild
         the lines of the sale days they touch.  Only those days' partitions
         are read or written, so a batch costs what its days hold, not the
-        whole history."""
+        whole history.  Returns the days."""
         scans = batch.dropDuplicates(["scan_id"]).withColumn("sale_day", F.to_date("scan_ts"))
         # The days one batch touches are few (bounded by the calendar).
         days = [r[0] for r in scans.select("sale_day").distinct().collect()]
         if not days:
-            return
+            return days
         stored = self._stored_scans(days)
         if stored is not None:
             earlier = stored.where(F.col("batch_id") != batch_id).select("scan_id")
@@ -67,30 +69,32 @@ class FeedLineStore:
         )
         day_scans = self._stored_scans(days).drop("batch_id", "sale_day")
         lines = enrich_feed_lines(day_scans, self.member_list, self.product_list, self.store_list)
-        cleaned = clean_lines(lines)
-        outputs = (
-            ("lines", lines.withColumn("sale_day", parse_day_first("start"))),
-            ("clean", cleaned.withColumn("sale_day", F.col("tran_dt"))),
+        self._replace_days("lines", lines.withColumn("sale_day", parse_day_first("start")))
+        cleaned = clean_lines(self._table("lines", RAW_SCHEMA, days))
+        self._replace_days("clean", cleaned.withColumn("sale_day", F.col("tran_dt")))
+        return days
+
+    def _replace_days(self, name, table):
+        (
+            table.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("sale_day")
+            .parquet(self.path(name))
         )
-        for name, table in outputs:
-            (
-                table.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("sale_day")
-                .parquet(self.path(name))
-            )
-
-    def _table(self, name, schema):
-        """A stored table; empty while no scan has arrived."""
+
+    def _table(self, name, schema, days=None):
+        """A stored table, or only some sale days of it; empty while no scan
+        has arrived."""
         if not path_exists(self.spark, self.path(name)):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path(name)).select(schema.names)
+        rows = self.spark.read.schema(StructType([*schema.fields, StructField("sale_day", DateType())])).parquet(self.path(name))
+        return (rows if days is None else rows.where(F.col("sale_day").isin(days))).select(schema.names)
 
     def lines(self):
         return self._table("lines", RAW_SCHEMA)
 
-    def clean(self):
-        return self._table("clean", CLEAN_SCHEMA)
+    def clean(self, days=None):
+        return self._table("clean", CLEAN_SCHEMA, days)
 
 
 def lines_after(feed_lines, mark):
