@@ -13,12 +13,14 @@ from functools import wraps
 
 from pyspark.sql import functions as F
 
-from tillroll.operators import affinity, approx, audits, clean, ingest, itemsets, members, sales, star
-from tillroll.plans import history, publish, sinks, star_store, views
+from tillroll.operators import (
+    affinity, approx, audits, clean, forecast, ingest, itemsets, members, outliers, prices, recovery, sales, segments, star,
+)
+from tillroll.plans import history, late_scans, publish, sinks, star_store, views
 from tillroll.session import work_folder
 from tillroll.sources import jdbc, padded, raw_csv
 from tillroll.sources.paths import path_exists
-from tillroll.schemas import TILL_FEED_SCHEMA
+from tillroll.schemas import RAW_SCHEMA, TILL_FEED_SCHEMA
 from tillroll.streaming import feed_jobs, feed_lines, star_refresh
 from tillroll.streaming import source as stream_source
 from tillroll.sources import lists
@@ -178,6 +180,11 @@ def member_churn_risk(spark, folder, as_of=None, multiple=2, stored_star=None):
     return members.member_churn_risk(history_hdr(spark, folder, stored_star), day, multiple)
 
 
+def member_segments(spark, folder, k=5, as_of=None, stored_star=None):
+    """Members in ``k`` segments of similar recency, frequency and spend."""
+    return segments.member_segments(member_rfm(spark, folder, as_of, stored_star), k)
+
+
 def monthly_new_members(spark, folder, stored_star=None):
     return members.monthly_new_members(history_hdr(spark, folder, stored_star))
 
@@ -238,6 +245,25 @@ def daily_store_baskets(spark, folder, stored_star=None):
     return sales.daily_store_baskets(s.tran_hdr, s.tran_dtl)
 
 
+def store_sales_forecast(spark, folder, cutoff=None, stored_star=None):
+    """Each store's expected and actual sales in the four weeks after
+    ``cutoff``, by default four weeks before the history's last day."""
+    day = cutoff or _day_after_history(spark, folder) - _dt.timedelta(days=29)
+    return forecast.store_sales_forecast(daily_store_baskets(spark, folder, stored_star), day)
+
+
+def basket_anomalies(spark, folder, multiple=5, stored_star=None):
+    s = history_star(spark, folder, stored_star)
+    return outliers.basket_anomalies(s.tran_hdr, s.tran_dtl, multiple)
+
+
+def category_price_drift(spark, folder):
+    """Price and volume of every category over the archive and the history."""
+    raw = read_table(spark, folder, "pos_archive").unionByName(raw_history(spark, folder))
+    s = star.build_star(_stored_clean_lines(spark, clean.clean_lines(raw), work_folder(spark, "star")))
+    return prices.category_price_drift(s.tran_dtl, s.product)
+
+
 def store_monthly_sales(spark, folder, stored_star=None):
     s = history_star(spark, folder, stored_star)
     return sales.store_monthly_sales(s.tran_hdr, s.tran_dtl)
@@ -319,6 +345,12 @@ def top_pairs_per_product(spark, folder):
     return affinity.top_pairs_per_product(pair_affinity.rows(spark, folder))
 
 
+def next_visit_offers(spark, folder, stored_star=None):
+    """Five products for each member's next visit."""
+    s = history_star(spark, folder, stored_star)
+    return affinity.next_visit_offers(s.tran_hdr, s.tran_dtl, s.product, affinity.pair_affinity(s.tran_dtl))
+
+
 def category_pair_affinity(spark, folder, stored_star=None):
     s = history_star(spark, folder, stored_star)
     return affinity.category_pair_affinity(s.tran_dtl, s.product)
@@ -432,6 +464,35 @@ def daily_catch_up(spark, folder, as_of=None, root=None):
     return ingest.complete_rows(history.read_history(spark, path))
 
 
+def load_late_scans(spark, folder, root=None):
+    """Add till scans of days that the history has closed already, and return
+    the store days whose figures they change.  The history is kept under
+    ``root``, by default a new folder; a second run changes nothing."""
+    path = _history_in(spark, folder, root or work_folder(spark, "history"))
+    before = history.read_history(spark, path)
+    late = late_scans.late_lines(enrich_feed_lines(spark, folder), history.snapshot(spark, path)["mark"])
+    added = history.add_lines(spark, path, late_scans.missing_lines(before, late))
+    return late_scans.changed_store_days(before, history.read_history(spark, path), added)
+
+
+def recover_rejected_lines(spark, folder, sink=None):
+    """Repair the lines that cleaning rejects from their basket and the lists.
+    Returns the cleaned lines recovered; those that stay rejected are written
+    beside them, as table ``quarantine``."""
+    root = work_folder(spark, "recovered_lines")
+    filled = recovery.fill_gaps(
+        clean.clean_rejects(raw_history(spark, folder)), clean_history(spark, folder),
+        read_table(spark, folder, "shopper_names"), read_table(spark, folder, "product_list"),
+        read_table(spark, folder, "store_list"),
+    )
+    filled.write.parquet(f"{root}/filled")
+    filled, sink = spark.read.schema(RAW_SCHEMA).parquet(f"{root}/filled"), sink or sinks.FolderSink(root)
+    sink.write(clean.clean_rejects(filled), "quarantine")
+    recovered = clean.clean_lines(filled)
+    sink.write(recovered, "recovered_lines")
+    return sink.read(spark, "recovered_lines", recovered.schema)
+
+
 def export_csv(spark, folder):
     """Write the cleaned lines as a CSV folder and return them read back with
     their types."""

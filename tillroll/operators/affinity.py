@@ -298,3 +298,24 @@ def approx_top_pairs(dtl, k=100, max_items_tracked=10000):
         parts.getItem(1).cast("bigint").alias("product_b"),
         F.col("_it.count").alias("estimated_baskets"),
     )
+
+
+def next_visit_offers(hdr, dtl, product, pairs, offers=5):
+    """For each member the products bought most often with what they bought on
+    their last day: ``member_id, offer_rank, product_id, description, score``.
+
+    A product's score adds up its affinity to each of the last products
+    (``pairs``, from :func:`pair_affinity`); ties go to the smaller id, and
+    last products aren't offered again.  Members who last bought the same
+    products get the same offers, which are worked out once."""
+    last_day = hdr.groupBy("member_id").agg(F.max("tran_dt").alias("tran_dt"))
+    last = hdr.join(last_day, ["member_id", "tran_dt"]).join(dtl.select("tranId", "product_id"), "tranId")
+    last = last.groupBy("member_id").agg(F.array_sort(F.collect_set("product_id")).alias("bought"))
+    scores = last.select("bought").distinct().withColumn("product1", F.explode("bought")).join(pairs, "product1")
+    scores = scores.where(~F.array_contains("bought", F.col("product2"))).groupBy("bought", "product2").agg(
+        F.sum(F.col("affinity_score").cast("decimal(18,3)")).cast("decimal(28,3)").alias("score")
+    )
+    rank = F.row_number().over(Window.partitionBy("bought").orderBy(F.desc("score"), "product2"))
+    best = scores.withColumn("offer_rank", rank).where(F.col("offer_rank") <= offers).withColumnRenamed("product2", "product_id")
+    named = best.join(product.select("product_id", "description"), "product_id")
+    return last.join(named, "bought").select("member_id", "offer_rank", "product_id", "description", "score")
