@@ -5,7 +5,8 @@ all hits then have the same offset between text and template, a diagonal.
 Every pair of neighbouring words of every text is joined to the template
 positions of that pair, and the hits are counted by diagonal.  Short phrases
 must match whole on one diagonal; longer notices may have words added or left
-out, which spreads them over neighbouring diagonals.
+out, which spreads them over neighbouring diagonals.  There, a span counts by
+the different template positions it holds, so repeated words don't add up.
 """
 
 from pyspark.sql import Window
@@ -19,7 +20,7 @@ PHRASES = [
     ("gpl", "general public license"),
     ("reserved", "all rights reserved"),
 ]
-# Notices that are recognised by most of their words: label and words.
+# Notices that are recognised by most of their words, 64 at most: label and words.
 NOTICES = [
     ("apache", "licensed under the apache license version 2 0"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
@@ -28,6 +29,10 @@ NOTICES = [
     ("gpl", "free software you can redistribute it and or modify it under the terms of the gnu general public license"),
     ("cc-by-sa", "licensed under a creative commons attribution sharealike license"),
     ("cc0", "to the extent possible under law the author has waived all copyright and related or neighboring rights"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
+    ("epl", "made available under the terms of the eclipse public license"),
+    ("zlib", "this software is provided as is without any express or implied warranty"),
 ]
 MIN_COVERAGE = 0.7
 NEIGHBOURS = 3
@@ -82,14 +87,14 @@ def scan_licenses(
 
     text_keys, template = ["row", "key", "n_words"], ["template", "label", "pairs", "whole"]
     diagonals = hits.groupBy(*text_keys, *template, (F.col("place") - F.col("position")).alias("diagonal")).agg(
-        F.count("*").alias("votes"), F.min("place").alias("first"), F.max("place").alias("last")
+        F.count("*").alias("votes"), F.bit_or(F.expr("shiftleft(1L, position)")).alias("positions"), F.min("place").alias("first"), F.max("place").alias("last")
     ).where(~F.col("whole") | (F.col("votes") == F.col("pairs")))
 
     in_order = Window.partitionBy("row", "template").orderBy("diagonal")
     apart = F.col("whole") | (F.col("diagonal") - F.lag("diagonal", 1, -1_000_000).over(in_order) > neighbours)
     spans = diagonals.withColumn("apart", apart.cast("int")).withColumn("span", F.sum("apart").over(in_order))
     spans = spans.groupBy(*text_keys, *template, "span").agg(
-        F.least(F.lit(1.0), F.sum("votes") / F.col("pairs")).alias("coverage"),
+        (F.bit_count(F.bit_or("positions")) / F.col("pairs")).alias("coverage"),
         F.min("first").alias("first"), (F.max("last") + 1).alias("last"),
     )
     # A span much longer than its template is chance hits, not a notice.
