@@ -115,6 +115,8 @@ def test_jdbc_replace_leaves_one_copy(spark):
     back = jdbc.read_jdbc_table(spark, url, "trips", props)
     assert [f.name.lower() for f in back.schema] == ["member_id", "year", "trip_count"]
     assert_same_rows(spark_rows(back), spark_rows(df), "jdbc")
+    assert jdbc.count_rows(spark, url, "trips", props) == df.count()
+    assert back.rdd.getNumPartitions() > 1
 
 
 def test_jdbc_write_failure_raises(spark):

@@ -3,7 +3,7 @@ database over JDBC.  Every write replaces the table's earlier contents."""
 
 import os
 
-from tillroll.sources.jdbc import read_jdbc_table, replace_table
+from tillroll.sources.jdbc import count_rows, read_jdbc_table, replace_table
 from tillroll.sources.raw_csv import write_csv
 
 
@@ -31,6 +31,9 @@ class FolderSink:
                 reader = reader.schema(schema)
         return reader.load(self.path(name))
 
+    def count(self, spark, name, schema=None):
+        return self.read(spark, name, schema).count()
+
 
 class JdbcSink:
     """Tables in a database reached over JDBC."""
@@ -45,6 +48,9 @@ class JdbcSink:
     def read(self, spark, name, schema=None):
         return read_jdbc_table(spark, self.url, name, self.properties)
 
+    def count(self, spark, name, schema=None):
+        return count_rows(spark, self.url, name, self.properties)
+
 
 class PublishError(RuntimeError):
     """Raised after all writes were attempted, naming every failed table."""
@@ -64,7 +70,7 @@ def publish_tables(spark, tables, sink):
     for name, df in tables.items():
         try:
             sink.write(df, name)
-            written.append((name, sink.read(spark, name, df.schema).count()))
+            written.append((name, sink.count(spark, name, df.schema)))
         except Exception as exc:
             failures[name] = exc
     if failures:
