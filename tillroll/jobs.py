@@ -14,7 +14,8 @@ from functools import wraps
 from pyspark.sql import functions as F
 
 from tillroll.operators import (
-    affinity, approx, audits, clean, forecast, ingest, itemsets, members, outliers, prices, recovery, sales, segments, star,
+    affinity, approx, audits, clean, forecast, ingest, itemsets, members, outliers, prices, privacy, recovery, sales, segments,
+    split_baskets, star,
 )
 from tillroll.plans import history, late_scans, publish, sinks, star_store, views
 from tillroll.session import work_folder
@@ -57,6 +58,11 @@ def clean_history(spark, folder):
     return clean.clean_lines(raw_history(spark, folder))
 
 
+def archive_and_history(spark, folder):
+    """Raw sale lines of earlier years and of the history."""
+    return read_table(spark, folder, "pos_archive").unionByName(raw_history(spark, folder))
+
+
 def history_star(spark, folder, stored_star=None):
     """All four star tables: those stored under the folder ``stored_star``, or
     else built from the history, which is cleaned once and stored for them."""
@@ -116,6 +122,12 @@ def build_product_dim(spark, folder):
     return star.build_product_dim(clean_history(spark, folder))
 
 
+@written("product_version")
+def product_versions(spark, folder):
+    """Every version of each product over the archive and the history."""
+    return star.product_versions(clean.clean_lines(archive_and_history(spark, folder)))
+
+
 def load_member_list(spark, folder):
     return lists.load_member_list(read_table(spark, folder, "shopper_names"))
 
@@ -173,6 +185,12 @@ def member_rfm(spark, folder, as_of=None, stored_star=None):
     return members.member_rfm(s.tran_hdr, s.tran_dtl, day)
 
 
+def loyalty_discount_cost(spark, folder, stored_star=None):
+    """What each store's loyalty discounts cost per month and tier."""
+    s = history_star(spark, folder, stored_star)
+    return members.loyalty_discount_cost(s.tran_hdr, s.tran_dtl)
+
+
 def member_churn_risk(spark, folder, as_of=None, multiple=2, stored_star=None):
     """Members overdue by ``multiple`` of their own mean interval as of
     ``as_of``, by default the day after the history's last day."""
@@ -236,8 +254,8 @@ def pareto_head_80(spark, folder, stored_star=None):
     return sales.pareto_head_80(history_dtl(spark, folder, stored_star), None)
 
 
-def preview_top_rows(spark, folder):
-    return sales.preview_top_rows(pareto.rows(spark, folder))
+def preview_top_rows(spark, folder, stored_star=None):
+    return sales.preview_top_rows(pareto.rows(spark, folder, stored_star))
 
 
 def daily_store_baskets(spark, folder, stored_star=None):
@@ -259,7 +277,7 @@ def basket_anomalies(spark, folder, multiple=5, stored_star=None):
 
 def category_price_drift(spark, folder):
     """Price and volume of every category over the archive and the history."""
-    raw = read_table(spark, folder, "pos_archive").unionByName(raw_history(spark, folder))
+    raw = archive_and_history(spark, folder)
     s = star.build_star(_stored_clean_lines(spark, clean.clean_lines(raw), work_folder(spark, "star")))
     return prices.category_price_drift(s.tran_dtl, s.product)
 
@@ -341,8 +359,8 @@ def pair_support_lift(spark, folder, stored_star=None):
     return affinity.pair_support_lift(history_dtl(spark, folder, stored_star))
 
 
-def top_pairs_per_product(spark, folder):
-    return affinity.top_pairs_per_product(pair_affinity.rows(spark, folder))
+def top_pairs_per_product(spark, folder, stored_star=None):
+    return affinity.top_pairs_per_product(pair_affinity.rows(spark, folder, stored_star))
 
 
 def next_visit_offers(spark, folder, stored_star=None):
@@ -493,6 +511,46 @@ def recover_rejected_lines(spark, folder, sink=None):
     return sink.read(spark, "recovered_lines", recovered.schema)
 
 
+def _republish(spark, raw, root):
+    """Clean ``raw`` (stored), write the star tables under ``root`` and the nine
+    reports beside them.  Returns ``[(table_name, row_count)]``."""
+    lines = _stored_clean_lines(spark, clean.clean_lines(raw), root)
+    star_sink = sinks.FolderSink(f"{root}/star")
+    written = publish.publish_star(spark, lines, star_sink)
+    hdr, dtl, product = (star_sink.read(spark, t) for t in ("tran_hdr", "tran_dtl", "product"))
+    return written + publish.publish_reports(spark, hdr, dtl, product, sinks.FolderSink(f"{root}/reports"))
+
+
+def mend_split_baskets(spark, folder, root=None):
+    """Give the lines of each basket one id, and rebuild the star tables and
+    the nine reports from them.  The mended history is written under ``root``
+    (by default a new folder), as are folders ``star`` and ``reports``; returns
+    the history."""
+    root = root or work_folder(spark, "mended_baskets")
+    sink = sinks.FolderSink(root)
+    sink.write(split_baskets.mend_split_baskets(raw_history(spark, folder)), "pos_history")
+    mended = sink.read(spark, "pos_history")
+    _republish(spark, mended, root)
+    return mended
+
+
+def anonymise_lapsed_members(spark, folder, cutoff=None, sink=None):
+    """Remove names and ids of members without a purchase since ``cutoff``, by
+    default the first day of the history's last year.  Writes the history, the
+    member list (``shopper_names``) and the member dimension (``member``);
+    returns the history."""
+    day = cutoff or (_day_after_history(spark, folder) - _dt.timedelta(days=1)).replace(month=1, day=1)
+    root = work_folder(spark, "anonymous_members")
+    sink, raw = sink or sinks.FolderSink(root), raw_history(spark, folder)
+    privacy.active_members(clean.clean_lines(raw), day).write.parquet(f"{root}/active")
+    active = spark.read.parquet(f"{root}/active")
+    sink.write(privacy.anonymise_list(read_table(spark, folder, "shopper_names"), raw, active), "shopper_names")
+    sink.write(privacy.anonymise_lines(raw, active), "pos_history")
+    anonymous = sink.read(spark, "pos_history", RAW_SCHEMA)
+    sink.write(star.build_member_dim(clean.clean_lines(anonymous)), "member")
+    return anonymous
+
+
 def export_csv(spark, folder):
     """Write the cleaned lines as a CSV folder and return them read back with
     their types."""
@@ -549,12 +607,7 @@ def nightly_refresh(spark, folder, as_of=None, root=None):
     root = root or work_folder(spark, "nightly")
     history_path = _history_in(spark, folder, f"{root}/history")
     history.catch_up_stored(spark, history_path, enrich_feed_lines(spark, folder), day)
-    lines = _stored_clean_lines(spark, clean.clean_lines(history.read_history(spark, history_path)), root)
-    star_sink = sinks.FolderSink(f"{root}/star")
-    written = publish.publish_star(spark, lines, star_sink)
-    hdr, dtl, product = (star_sink.read(spark, t) for t in ("tran_hdr", "tran_dtl", "product"))
-    written += publish.publish_reports(spark, hdr, dtl, product, sinks.FolderSink(f"{root}/reports"))
-    return sinks.summary_frame(spark, written)
+    return sinks.summary_frame(spark, _republish(spark, history.read_history(spark, history_path), root))
 
 
 def merge_star_increment(spark, folder):
@@ -598,20 +651,20 @@ STAR_SQL_EXAMPLE = [
 ]
 
 
-def star_sql_views(spark, folder, statements=None):
-    s = history_star(spark, folder)
+def star_sql_views(spark, folder, statements=None, stored_star=None):
+    s = history_star(spark, folder, stored_star)
     tables = {"tran_hdr": s.tran_hdr, "tran_dtl": s.tran_dtl, "member": s.member, "product": s.product}
     return views.star_sql(spark, tables, statements or STAR_SQL_EXAMPLE)
 
 
 # ---------------------------------------------------------------- item sets and estimates
 
-def frequent_itemsets(spark, folder, min_support=0.002):
-    return itemsets.frequent_itemsets(history_dtl(spark, folder), min_support)
+def frequent_itemsets(spark, folder, min_support=0.002, stored_star=None):
+    return itemsets.frequent_itemsets(history_dtl(spark, folder, stored_star), min_support)
 
 
-def association_rules(spark, folder, min_support=0.002, min_confidence=0.1):
-    return itemsets.association_rules(history_dtl(spark, folder), min_support, min_confidence)
+def association_rules(spark, folder, min_support=0.002, min_confidence=0.1, stored_star=None):
+    return itemsets.association_rules(history_dtl(spark, folder, stored_star), min_support, min_confidence)
 
 
 def approx_trip_count(spark, folder, stored_star=None):

@@ -6,6 +6,8 @@ rows (per day, per month, per store) before any per-member window, so no
 task ever holds a member's raw baskets.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Window, functions as F
 
 from tillroll.functions.numbers import count_ratio_half_up
@@ -77,6 +79,28 @@ def member_tier_changes(year_tiers):
     )
 
 
+def loyalty_discount_cost(hdr, dtl, tiers=DEFAULT_TIERS, default=DEFAULT_TIER):
+    """What the discounts cost per store, month and tier: ``store_id, year,
+    month, membership, baskets, sales, discount``.
+
+    A basket gets the discount of the tier that its member's baskets of earlier
+    days give, in any store.  ``discount`` is exact."""
+    values = dtl.groupBy("tranId").agg(F.sum("amt").alias("amt"))
+    daily = hdr.join(values, "tranId").groupBy("member_id", "store_id", "tran_dt").agg(
+        F.count("*").alias("baskets"), F.sum("amt").cast(SUM_TYPE).alias("sales")
+    )
+    earlier = Window.partitionBy("member_id").orderBy(F.unix_date("tran_dt").cast("bigint")).rangeBetween(Window.unboundedPreceding, -1)
+    reached = daily.withColumn("reached", F.coalesce(F.sum("baskets").over(earlier), F.lit(0)))
+    monthly = reached.select("*", *tier_columns("reached", tiers, default)).groupBy(
+        "store_id", F.year("tran_dt").alias("year"), F.month("tran_dt").alias("month"), "membership", "member_discount"
+    ).agg(F.sum("baskets").alias("baskets"), F.sum("sales").cast(SUM_TYPE).alias("sales"))
+    percent = F.coalesce(F.regexp_extract("member_discount", r"\A([0-9]+)%\z", 1).try_cast("int"), F.lit(0))
+    discount = F.col("sales") * (percent.cast("decimal(3,0)") * F.lit(Decimal("0.01")))
+    return monthly.select(
+        "store_id", "year", "month", "membership", "baskets", "sales", discount.cast("decimal(30,4)").alias("discount")
+    )
+
+
 def member_churn_risk(hdr, as_of, multiple=2):
     """Members whose days since their last basket exceed ``multiple`` of their
     own mean interval between baskets, as of ``as_of``: ``member_id,

@@ -9,6 +9,7 @@ shared house card) never gathers its raw lines in one task.
 
 from collections import namedtuple
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tillroll.schemas import SUM_TYPE
@@ -64,6 +65,26 @@ def build_product_dim(lines):
     return _smallest(lines, ["product_id"], order, ["description", "category", "price"])
 
 
+def product_versions(lines):
+    """Every version of a product with the days it held: ``product_id,
+    version, description, category, price, valid_from, valid_to``.
+
+    A day's version is that of its line with the smallest ``(tranId,
+    description, category, price)``; days without a line continue the one
+    before.  ``version`` counts from 1, a version that returns gets a new row,
+    and the last row's ``valid_to`` is null."""
+    fields = ["description", "category", "price"]
+    # A row per product and day, so that a product's window is bounded by the calendar.
+    daily = _smallest(lines, ["product_id", "tran_dt"], ["tranId", *fields], fields)
+    by_day = Window.partitionBy("product_id").orderBy("tran_dt")
+    now, before = F.struct(*fields), F.lag(F.struct(*fields)).over(by_day)
+    changes = daily.withColumn("changed", before.isNull() | (now != before)).where("changed")
+    return changes.select(
+        "product_id", F.row_number().over(by_day).alias("version"), *fields, F.col("tran_dt").alias("valid_from"),
+        F.date_sub(F.lead("tran_dt").over(by_day), 1).alias("valid_to"),
+    )
+
+
 def basket_partitioned(lines):
     """Cleaned lines hash-partitioned by basket id.  Every star table and
     every join between the facts is keyed by ``tranId`` or can aggregate
