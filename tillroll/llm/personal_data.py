@@ -120,32 +120,42 @@ def in_different_texts():
 
 
 def recurring_entities(found):
-    """``row, entity, mentions`` for the entities that different texts hold;
-    ``mentions`` counts their documents."""
-    holders = found.select("row", "sketch", F.explode("entities").alias("entity"))
-    known = holders.groupBy("entity").agg(F.count("*").alias("mentions"), in_different_texts().alias("different"))
-    return holders.join(known.where("different"), "entity").select("row", "entity", "mentions")
+    """The entities that different texts hold, by their documents: ``row,
+    sketch, holders, mentions``.
+
+    Entities that stand in the same documents are disclosed by the same terms.
+    They count as one, named by the hash ``holders`` of these documents, so two
+    copies of a long address list don't pair each address with each word.
+    ``mentions`` is the number of documents."""
+    each = found.select("row", "sketch", F.explode("entities").alias("entity"))
+    known = each.groupBy("entity").agg(
+        F.count("*").alias("mentions"), in_different_texts().alias("different"), F.bit_xor(F.xxhash64("row")).alias("holders")
+    )
+    return each.join(known.where("different"), "entity").select("row", "sketch", "holders", "mentions").distinct()
 
 
-def disclosing_terms(near, docs, text="text", min_disclosure=MIN_DISCLOSURE):
-    """Pairs ``entity, term`` where the term gives away the entity.
+def disclosing_terms(near, found, docs, text="text", min_disclosure=MIN_DISCLOSURE):
+    """Pairs ``holders, term`` where the term gives away the entities of
+    ``near`` (as :func:`recurring_entities` returns it).
 
-    ``near`` holds a row for each recurring entity of a document, with the
-    document's words.  All counts are of documents.  A pair needs two different
-    texts: in a single one, every rare word would stand for the entity."""
-    pairs = near.select("entity", "mentions", "sketch", F.explode(F.array_distinct("words.term")).alias("term"))
-    pairs = pairs.groupBy("entity", "mentions", "term").agg(
-        F.count("*").alias("together"), in_different_texts().alias("different")
-    ).where("different")
+    All counts are of documents.  A pair needs two different texts: in a single
+    one, every rare word would stand for the entity."""
     words = F.transform(F.split(docs[text], r"[\x20\x09-\x0D]+"), lambda w: F.btrim(w, F.lit(punctuation)))
     words = docs.select(F.explode(F.array_distinct(words)).alias("term")).where("term <> ''")
     words = words.groupBy("term").agg(F.count("*").alias("uses"))
-    total = docs.agg(F.count("*").alias("total"))
+    beside = found.join(near.select("row"), "row", "left_semi").select("row", F.explode(F.array_distinct("words.term")).alias("term"))
+    near = near.join(F.broadcast(docs.agg(F.count("*").alias("total"))))
+    known = F.log(F.col("total") / F.col("mentions"))
+    # A term tells most if it stands beside the entity wherever it can; only
+    # terms that would then tell enough are paired.
+    most = F.log(F.col("total") / F.greatest("mentions", "uses"))
+    pairs = near.join(beside.join(words, "term"), "row").where(most >= min_disclosure * known - 1e-9)
+    pairs = pairs.groupBy("holders", "mentions", "total", "term", "uses").agg(
+        F.count("*").alias("together"), in_different_texts().alias("different")
+    ).where("different")
     # log(together * total / (mentions * uses)) / log(total / mentions)
     gained = F.log(F.col("together") * F.col("total") / (F.col("mentions") * F.col("uses")))
-    known = F.log(F.col("total") / F.col("mentions"))
-    scored = pairs.join(words, "term").join(F.broadcast(total))
-    return scored.where((gained > 0) & (gained >= min_disclosure * known)).select("entity", "term")
+    return pairs.where((gained > 0) & (gained >= min_disclosure * known)).select("holders", "term")
 
 
 def find_personal_data(docs, key="doc_id", text="text", min_disclosure=MIN_DISCLOSURE):
@@ -163,10 +173,10 @@ def find_personal_data(docs, key="doc_id", text="text", min_disclosure=MIN_DISCL
 
     found = map_texts(docs, key, text, compute, f"spans {SPANS}, {CONTEXTS}")
     found = stored(found.withColumn("row", F.monotonically_increasing_id()), "personal_data")
-    near = recurring_entities(found).join(found.where("size(entities) > 0").select("row", "sketch", "words"), "row")
-    terms = disclosing_terms(near, docs, text, min_disclosure)
+    near = stored(recurring_entities(found), "recurring_entities")
+    terms = near.join(disclosing_terms(near, found, docs, text, min_disclosure), "holders").select("row", "term").distinct()
     span = F.struct(F.lit("term").alias("kind"), "start", "end")
-    extra = near.select("row", "entity", F.inline("words")).join(terms, ["entity", "term"])
+    extra = found.where("size(entities) > 0").select("row", F.inline("words")).join(terms, ["row", "term"])
     extra = extra.groupBy("row").agg(F.sort_array(F.collect_set(span)).alias("extra"))
     return found.join(extra, "row", "left").select(
         key, F.when(F.col("extra").isNull(), F.col("spans")).otherwise(F.concat("spans", "extra")).alias("spans")

@@ -19,7 +19,7 @@ from tillroll.llm.storage import stored
 
 BINS = 128
 BLOCK_ROWS = 8192
-QUERY_ROWS = 1024
+QUERY_ROWS = 16384  # every block of vectors is sent once for so many queries
 TILE = 128  # queries scored at once
 
 
