@@ -47,21 +47,14 @@ def with_text_counts(docs, text="text", name="counts"):
     w, s, r = f"{name}_words", f"{name}_sorted", f"{name}_repeats"
     size = F.size(w)
     full = F.coalesce(docs[text], F.lit(""))
-    # Every window's hash with its place in the low bits: after sorting, equal
-    # windows are neighbours and still know their places.
-    bits = F.length(F.bin(size))
-    window = lambda word, i: F.xxhash64(word, F.get(w, i + 1), F.get(w, i + 2))
-    keyed = F.transform(
-        F.slice(w, 1, F.greatest(size - 2, F.lit(0))),
-        lambda word, i: F.call_function("shiftleft", window(word, i), bits).bitwiseOR(i.cast("long")),
-    )
-    same = lambda a, b: F.coalesce(
-        F.call_function("shiftright", a, bits) == F.call_function("shiftright", b, bits), F.lit(False)
-    )
-    repeated = F.filter(F.col(s), lambda v, k: same(v, F.get(s, k + 1)) | ((k > 0) & same(v, F.get(s, F.greatest(k - 1, F.lit(0))))))
-    place = lambda v: v.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1)
+    # Every window's hash with its place: after sorting, equal windows are
+    # neighbours and still know their places.
+    window = lambda word, i: F.struct(F.xxhash64(word, F.get(w, i + 1), F.get(w, i + 2)).alias("hash"), i.alias("place"))
+    keyed = F.transform(F.slice(w, 1, F.greatest(size - 2, F.lit(0))), window)
+    same = lambda v, k: F.coalesce(v["hash"] == F.get(s, k)["hash"], F.lit(False))
+    repeated = F.filter(F.col(s), lambda v, k: same(v, k + 1) | same(v, k - 1))
     covered = F.aggregate(
-        F.transform(F.col(r), lambda p, k: F.least(F.lit(3).cast("long"), F.coalesce(F.get(r, k + 1) - p, F.lit(3)))),
+        F.transform(F.col(r), lambda p, k: F.least(F.lit(3), F.coalesce(F.get(r, k + 1) - p, F.lit(3)))),
         F.lit(0).cast("long"), lambda total, n: total + n,
     )
     lines = F.filter(F.split(full, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
@@ -79,7 +72,7 @@ def with_text_counts(docs, text="text", name="counts"):
     return (
         docs.withColumns({w: F.array_remove(F.split(full, SPACE), ""), f"{name}_lines": lines})
         .withColumn(s, F.sort_array(keyed))
-        .withColumn(r, F.sort_array(F.transform(repeated, place)))
+        .withColumn(r, F.sort_array(F.transform(repeated, lambda v: v["place"])))
         .withColumn(name, counts)
         .drop(w, f"{name}_lines", s, r)
     )
