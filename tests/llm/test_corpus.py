@@ -47,28 +47,32 @@ def groups_by_brute_force(texts, words, percent):
     for text in texts:
         own = WORD.findall((text or "").translate(LOWER))
         sets.append({tuple(own[i:i + words]) for i in range(max(1, len(own) - words + 1))} if own else set())
-    group = list(range(len(texts)))
+    group, links = list(range(len(texts))), [0] * len(texts)
     for a in range(len(texts)):
         for b in range(a):
             if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 low, high = sorted((group[a], group[b]))
                 group = [low if g == high else g for g in group]
-    return {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
+                links[a] += 1
+                links[b] += 1
+    return {i: (len(s), g, n) for i, (s, g, n) in enumerate(zip(sets, group, links))}
 
 
 def test_similar_texts_are_grouped(spark, monkeypatch):
-    """Small groups, so that texts meet across groups as well."""
-    monkeypatch.setattr(similar_texts, "GROUP_TEXTS", 8)
-    monkeypatch.setattr(similar_texts, "QUERY_TEXTS", 16)
+    """Small groups, so that texts meet across groups as well, and common
+    n-grams in small numbers."""
+    monkeypatch.setattr(similar_texts, "GROUP_LOAD", 8 * similar_texts.TEXT_LOAD)
+    monkeypatch.setattr(similar_texts, "QUERY_LOAD", 16 * similar_texts.TEXT_LOAD)
+    monkeypatch.setattr(similar_texts, "COMMON_USES", 5)
     hot = random_texts(1, longest=60, seed=5)[0].split()
     copies = [" ".join(hot[:i] + ["new"] + hot[i:]) for i in range(len(hot))] + [" ".join(hot)] * 20
     texts = ODD_TEXTS + random_texts(150, seed=4) + copies + ["A b C", "a B c"]
     for words, percent in ((4, 85), (5, 80)):
         found = similar_texts.similar_texts(documents(spark, texts), words=words, percent=percent).collect()
         expected = groups_by_brute_force(texts, words, percent)
-        assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == expected
+        assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["n_links"]) for r in found} == expected
     kept = similar_texts.keep_first(documents(spark, texts)).collect()
-    assert sorted(r["doc_id"] for r in kept) == sorted({group for _, group in expected.values()})
+    assert sorted(r["doc_id"] for r in kept) == sorted({group for _, group, _ in expected.values()})
 
 
 def test_no_texts_no_groups(spark):

@@ -28,9 +28,12 @@ from tillroll.llm.components import components
 from tillroll.llm.storage import stored
 from tillroll.llm.word_hashes import mixed, run_hashes, word_hashes
 
-GROUP_TEXTS = 512
-QUERY_TEXTS = 4096
+GROUP_LOAD = 1_000_000  # n-grams that one group holds, or so
+QUERY_LOAD = 8 * GROUP_LOAD
+TEXT_LOAD = 2000  # what a text adds to the load besides its n-grams
 COMMON_NGRAMS = 48
+CELLS = 2**16
+COMMON_USES = 500
 COUNTED_SHARE = 3  # one n-gram in so many is counted
 
 
@@ -85,44 +88,64 @@ def missing(size, percent):
 
 
 def with_possible_partner(texts, ngrams, percent):
-    """Key and size of each set of which enough n-grams occur in other sets.
-    ``ngrams`` holds the counted ones, with the hash of their set."""
+    """Key of each set of which enough n-grams occur in other sets, and the
+    number of texts that have it.  ``ngrams`` holds the counted ones, with the
+    hash of their set."""
     # A window shuffles the n-grams once; a count joined back would do so twice.
     others = Window.partitionBy("ngram")
     shared = ngrams.withColumns({"low": F.min("whole").over(others), "high": F.max("whole").over(others)}).where("low < high")
     found = shared.groupBy("whole").agg(F.count_distinct("ngram").alias("shared"))
     needed = F.col("counted") - missing(F.col("size"), percent)
-    sets = texts.groupBy("whole").agg(F.max("size").alias("size"), F.max(needed).alias("needed"), F.min("key").alias("key"))
-    return sets.join(found, "whole", "left").where(F.coalesce("shared", F.lit(0)) >= F.col("needed")).select("key", "size")
+    sets = texts.groupBy("whole").agg(F.max(needed).alias("needed"), F.min("key").alias("key"), F.count("*").alias("copies"))
+    return sets.join(found, "whole", "left").where(F.coalesce("shared", F.lit(0)) >= F.col("needed")).select("key", "copies")
+
+
+def common_cells(sets):
+    """For each remainder of n-gram hashes by ``CELLS``, whether far more texts
+    than usual hold one of its n-grams."""
+    cell = F.pmod(F.col("ngram"), F.lit(CELLS)).alias("cell")
+    rows = sets.select(F.explode("ngrams").alias("ngram")).groupBy(cell).count().collect()
+    uses = np.zeros(CELLS, np.int64)
+    uses[[r["cell"] for r in rows]] = [r["count"] for r in rows]
+    return uses > 2 * uses.mean() + COMMON_USES
+
+
+def common_last(ngrams, common):
+    """The n-grams in their order, but those of ``common`` cells at the end."""
+    return ngrams[np.argsort(common[ngrams % CELLS], kind="stable")]
 
 
 def in_groups(sets):
     """``sets`` with a column ``group``: sets with the same smallest n-gram
-    hash stand together, up to ``GROUP_TEXTS`` or so in a group."""
-    label = F.col("ngrams")[0]
-    labels = sets.groupBy(label.alias("label")).agg(F.count("*").alias("alike"))
-    buckets = sets.count() // GROUP_TEXTS + 1
-    parts = F.ceil(F.col("alike") / GROUP_TEXTS)
+    hash stand together, up to ``GROUP_LOAD`` or so in a group.  N-grams that
+    very many texts hold are moved to the end of each set."""
+    common = common_cells(sets)
+    ordered = F.pandas_udf(lambda column: column.map(lambda ngrams: common_last(ngrams, common)), "array<long>")
+    sets = sets.withColumns({"label": F.col("ngrams")[0], "load": F.size("ngrams") + F.lit(TEXT_LOAD).cast("long")})
+    labels = sets.groupBy("label").agg(F.ceil(F.sum("load") / GROUP_LOAD).alias("parts"))
+    buckets = (sets.agg(F.sum("load")).first()[0] or 0) // GROUP_LOAD + 1
     own = F.struct(
-        F.when(parts > 1, F.col("label")).otherwise(F.pmod(F.xxhash64("label"), F.lit(buckets))).alias("bucket"),
-        F.when(parts > 1, F.pmod(F.xxhash64("key"), parts) + 1).otherwise(0).alias("part"),
+        F.when(F.col("parts") > 1, F.col("label")).otherwise(F.pmod(F.xxhash64("label"), F.lit(buckets))).alias("bucket"),
+        F.when(F.col("parts") > 1, F.pmod(F.xxhash64("key"), F.col("parts")) + 1).otherwise(0).alias("part"),
     )
-    return sets.withColumn("label", label).join(labels, "label").select("key", "ngrams", F.xxhash64(own).alias("group"))
+    return sets.join(labels, "label").select("key", "copies", "load", ordered("ngrams").alias("ngrams"), F.xxhash64(own).alias("group"))
 
 
 def links_in_group(percent, members, queries):
     """Links between ``queries`` and ``members`` that connect all that are
-    similar, directly or through others of this group; at most one for each
-    set that is connected to a smaller one."""
-    keys, sets = members["key"].to_numpy(), members["ngrams"].tolist()
+    similar, directly or through others of this group, without listing all
+    pairs.  Rows that link a set to itself hold the number of texts that are
+    similar to it; members that are queries here are counted as such."""
+    keys, copies, sets = members["key"].to_numpy(), members["copies"].to_numpy(), members["ngrams"].tolist()
     sizes = np.array([len(s) for s in sets])
     tokens, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
     order = np.argsort(tokens, kind="stable")
     owners = owners[order]
     union, first, uses = np.unique(tokens[order], return_index=True, return_counts=True)
     part = np.arange(len(keys))  # members connected so far share a number
-    found = []
-    for key, query in zip(queries["key"], queries["ngrams"]):
+    found, similar_to = [], np.zeros(len(keys), np.int64)
+    inside = queries["key"].isin(members["key"])
+    for key, own, query, member in zip(queries["key"], queries["copies"], queries["ngrams"], inside):
         place = np.minimum(np.searchsorted(union, query), len(union) - 1)
         place = place[union[place] == query]
         if 100 * len(place) < percent * len(query):
@@ -133,41 +156,49 @@ def links_in_group(percent, members, queries):
         similar = np.flatnonzero((100 * common >= percent * (len(query) + sizes - common)) & (keys != key))
         if len(similar):
             parts, one = np.unique(part[similar], return_index=True)
-            found += [(key, keys[m]) for m in similar[one]]
+            found += [(key, keys[m], 0) for m in similar[one]]
+            found.append((key, key, copies[similar].sum()))
             part[np.isin(part, parts)] = parts[0]
-    return pd.DataFrame(found, columns=["a", "b"])
+            if not member:
+                similar_to[similar] += own
+    found += [(keys[m], keys[m], similar_to[m]) for m in np.flatnonzero(similar_to)]
+    return pd.DataFrame(found, columns=["a", "b", "similar"])
 
 
 def similar_links(sets, percent, key_type):
-    """Links that connect all similar ``sets`` (columns ``key`` and
-    ``ngrams``, sorted)."""
+    """Links that connect all similar ``sets`` (columns ``key``, ``copies``
+    and ``ngrams``, sorted), and numbers of similar texts, as
+    ``links_in_group`` returns them."""
     sets = stored(in_groups(sets), "ngram_groups")
-    # Of the first n-grams in hash order, so many as a set may lack and
-    # COMMON_NGRAMS more, two similar sets have COMMON_NGRAMS in common, or as
-    # many as the smaller one must share.
+    # Of the first n-grams in an order that all sets keep, so many as a set may
+    # lack and COMMON_NGRAMS more, two similar sets have COMMON_NGRAMS in
+    # common, or as many as the smaller one must share.  Boilerplate comes last
+    # in that order, so it seldom brings texts and groups together.
     lacking = missing(F.size("ngrams"), percent).cast("int")
     prefix = F.explode(F.slice("ngrams", 1, lacking + COMMON_NGRAMS)).alias("ngram")
     matrix = sets.select(prefix, "group").distinct()
     needed = F.least(F.lit(COMMON_NGRAMS), F.size("ngrams") - lacking).alias("needed")
-    wanted = sets.select("key", F.col("group").alias("own"), needed, prefix).join(matrix, "ngram").where("own <= group")
-    wanted = wanted.groupBy("key", "group").agg(F.count("*").alias("common"), F.first("needed").alias("needed"))
-    wanted = stored(wanted.where("common >= needed").select("key", "group"), "group_queries")
+    wanted = sets.select("key", "load", F.col("group").alias("own"), needed, prefix).join(matrix, "ngram").where("own <= group")
+    wanted = wanted.groupBy("key", "group").agg(
+        F.count("*").alias("common"), F.first("needed").alias("needed"), F.first("load").alias("load")
+    )
+    wanted = stored(wanted.where("common >= needed").select("key", "group", "load"), "group_queries")
     # A group that many texts ask for is opened in several tasks.
-    parts = wanted.groupBy("group").agg(F.ceil(F.count("*") / QUERY_TEXTS).cast("int").alias("parts"))
+    parts = wanted.groupBy("group").agg(F.ceil(F.sum("load") / QUERY_LOAD).cast("int").alias("parts"))
     queries = wanted.join(parts, "group").withColumn("part", F.pmod(F.xxhash64("key"), F.col("parts")).cast("int"))
-    queries = queries.join(sets.select("key", "ngrams"), "key").select("group", "part", "key", "ngrams")
+    queries = queries.join(sets.select("key", "copies", "ngrams"), "key").select("group", "part", "key", "copies", "ngrams")
     members = sets.join(parts, "group").select(
         "group", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
-        F.col("key").alias("key"), F.col("ngrams").alias("ngrams"),
+        F.col("key").alias("key"), F.col("copies").alias("copies"), F.col("ngrams").alias("ngrams"),
     )
 
     def run(left, right):
         if left.empty or right.empty:
-            return pd.DataFrame({"a": [], "b": []})
+            return pd.DataFrame({"a": [], "b": [], "similar": []})
         return links_in_group(percent, left, right)
 
     return members.groupBy("group", "part").cogroup(queries.groupBy("group", "part")).applyInPandas(
-        run, f"a {key_type}, b {key_type}"
+        run, f"a {key_type}, b {key_type}, similar long"
     )
 
 
@@ -175,8 +206,9 @@ def similar_texts(docs, key="doc_id", text="text", words=5, percent=80):
     """Groups of texts connected by similarity: the Jaccard similarity of
     their sets of ``words``-word runs, A-Z taken as a-z, is ``percent`` or more.
 
-    Returns ``key``, ``n_shingles`` (size of the set) and ``component_id``, the
-    smallest key that is reachable, for each row of ``docs``.  A text with
+    Returns ``key``, ``n_shingles`` (size of the set), ``component_id``, the
+    smallest key that is reachable, and ``n_links``, the number of other texts
+    that are similar to this one, for each row of ``docs``.  A text with
     fewer words is one run.  Null texts and texts without words have no runs
     and are similar to nothing."""
     kind = docs.schema[key].dataType.simpleString()
@@ -185,16 +217,22 @@ def similar_texts(docs, key="doc_id", text="text", words=5, percent=80):
     filled = texts.where("size > 0 and key is not null")
     # Hashing again takes less than keeping a third of all n-grams.
     ngrams = map_texts(docs, key, text, partial(counted_rows, words=words), "whole long, ngram long", many=True)
-    left = with_possible_partner(filled, ngrams.select("whole", "ngram"), percent).select(F.col("key").alias("left_key"))
-    chosen = docs.select(docs[key].alias("key"), docs[text].alias("text")).join(left, F.col("key") == F.col("left_key"), "left_semi")
+    left = stored(with_possible_partner(filled, ngrams.select("whole", "ngram"), percent), "possible_partners")
+    chosen = docs.select(docs[key].alias("key"), docs[text].alias("text")).join(left, "key", "left_semi")
     sets = map_texts(chosen, "key", "text", lambda t: [array_column(list(ngram_sets(t, words)))], "ngrams array<long>")
-    sets = stored(sets.withColumn("ngrams", F.sort_array("ngrams")).where(F.size("ngrams") > 0).dropDuplicates(["key"]), "ngram_sets")
-    connected = components(similar_links(sets, percent, kind))
-    equal = filled.groupBy("whole").agg(F.min("key").alias("node")).join(connected, "node", "left")
-    equal = equal.select("whole", F.coalesce("component", "node").alias("component"))
+    sets = sets.withColumn("ngrams", F.sort_array("ngrams")).where(F.size("ngrams") > 0).dropDuplicates(["key"])
+    sets = stored(sets.join(left.dropDuplicates(["key"]), "key"), "ngram_sets")
+    links = stored(similar_links(sets, percent, kind), "similar_links")
+    numbers = links.where("a = b").groupBy(F.col("a").alias("node")).agg(F.sum("similar").alias("similar"))
+    equal = filled.groupBy("whole").agg(F.min("key").alias("node"), F.count("*").alias("copies"))
+    equal = equal.join(components(links), "node", "left").join(numbers, "node", "left").select(
+        "whole", F.coalesce("component", "node").alias("component"),
+        (F.col("copies") - 1 + F.coalesce("similar", F.lit(0))).alias("links"),
+    )
     return texts.join(equal, "whole", "left").select(
         F.col("key").alias(key), F.col("size").alias("n_shingles"),
         F.when(F.col("size") > 0, F.coalesce("component", "key")).otherwise(F.col("key")).alias("component_id"),
+        F.when(F.col("size") > 0, F.coalesce("links", F.lit(0))).otherwise(0).alias("n_links"),
     )
 
 
