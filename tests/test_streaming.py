@@ -65,6 +65,19 @@ def test_store_sales_of_a_feed_in_many_files(spark, many_files):
         assert_same_rows(spark_rows(jobs.stream_daily_store_sales(spark, many_files, root=root)), expected, run)
 
 
+def test_the_number_of_micro_batches_is_that_of_the_slices(spark, many_files, monkeypatch):
+    """However many files a feed has, and however many a slice needs."""
+    feed = spark.read.parquet(os.path.join(many_files, "till_feed.parquet"))
+    for scans_per_file in (source.SCANS_PER_FILE, feed.count() // 12):
+        monkeypatch.setattr(source, "SCANS_PER_FILE", scans_per_file)
+        root, batches = tempfile.mkdtemp(prefix="tillroll-test-"), []
+        files = source.replay_in_arrival_order(feed, f"{root}/feed", slices=4)
+        query = source.feed_stream(spark, f"{root}/feed", files).writeStream.trigger(availableNow=True).option(
+            "checkpointLocation", f"{root}/checkpoint").foreachBatch(lambda scans, _: batches.append(scans.count())).start()
+        query.awaitTermination()
+        assert len(batches) == 4 and sum(batches) == feed.count()
+
+
 def test_streams_of_an_empty_feed_are_empty(spark, many_files):
     root = tempfile.mkdtemp(prefix="tillroll-test-")
     for table in TABLES:
