@@ -78,6 +78,14 @@ def test_the_number_of_micro_batches_is_that_of_the_slices(spark, many_files, mo
         assert len(batches) == 4 and sum(batches) == feed.count()
 
 
+def test_a_day_of_the_feed_is_kept_in_few_files(spark, many_files):
+    root = tempfile.mkdtemp(prefix="tillroll-test-")
+    jobs.stream_clean_feed(spark, many_files, root=root)
+    for day in os.scandir(os.path.join(root, "store", "clean")):
+        if day.is_dir():
+            assert sum(name.endswith(".parquet") for name in os.listdir(day)) == 1, day.name
+
+
 def test_streams_of_an_empty_feed_are_empty(spark, many_files):
     root = tempfile.mkdtemp(prefix="tillroll-test-")
     for table in TABLES:

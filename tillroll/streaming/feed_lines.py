@@ -28,6 +28,12 @@ from tillroll.schemas import CLEAN_SCHEMA, RAW_SCHEMA
 from tillroll.sources.paths import path_exists
 
 
+def by_day(rows, day):
+    """``rows`` dealt out by the column ``day``, so that a table partitioned by it
+    gets a few files a day, not one from every task.  Spark splits large days."""
+    return rows.hint("rebalance", day)
+
+
 class FeedLineStore:
     def __init__(self, spark, root, member_list, product_list, store_list):
         self.spark = spark
@@ -61,7 +67,7 @@ class FeedLineStore:
             earlier = stored.where(F.col("batch_id") != batch_id).select("scan_id")
             scans = scans.join(earlier, "scan_id", "left_anti")
         (
-            scans.withColumn("batch_id", F.lit(batch_id))
+            by_day(scans.withColumn("batch_id", F.lit(batch_id)), "sale_day")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("sale_day", "batch_id")
@@ -76,7 +82,7 @@ class FeedLineStore:
 
     def _replace_days(self, name, table):
         (
-            table.write.mode("overwrite")
+            by_day(table, "sale_day").write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("sale_day")
             .parquet(self.path(name))

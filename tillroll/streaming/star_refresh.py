@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.star import build_tran_dtl, build_tran_hdr
 from tillroll.plans.star_store import TABLE_RULES, smallest_rows
 from tillroll.sources.paths import path_exists
+from tillroll.streaming.feed_lines import by_day
 
 FACTS = {"tran_hdr": build_tran_hdr, "tran_dtl": build_tran_dtl}
 DIMENSIONS = ("member", "product")
@@ -40,7 +41,7 @@ class StreamedStar:
         # The history never changes, so its days stay together.
         day = F.lit(None).cast("date") if batch == START else F.col("tran_dt")
         for name, build in FACTS.items():
-            self._write(build(lines).withColumn("feed_day", day), name, "feed_day", mode)
+            self._write(by_day(build(lines).withColumn("feed_day", day), "feed_day"), name, "feed_day", mode)
         for name in DIMENSIONS:
             self._write(smallest_rows(lines, name).withColumn("batch", F.lit(batch)), name, "batch", mode)
 
