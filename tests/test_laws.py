@@ -1,6 +1,7 @@
 """Laws the reports obey on the sf0.01 tables, and plan shapes that matter at
 scale."""
 
+import re
 import tempfile
 
 import pytest
@@ -84,6 +85,12 @@ def test_triples_are_never_broadcast(spark):
     assert "SortMergeJoin" in plan and "HashJoin" not in plan
 
 
+def test_triples_are_counted_before_any_shuffle(spark):
+    plan = _plan(jobs.triple_affinity.rows(spark, data_folder(FOLDER)))
+    key = r"\w+#\d+L?, "
+    assert not re.search(rf"hashpartitioning\({key}{key}\w+#", plan)
+
+
 def test_large_baskets_give_all_their_triples(spark):
     n = 200
     dtl = spark.range(n).select(F.lit("T").alias("tranId"), F.col("id").alias("product_id"))
