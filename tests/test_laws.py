@@ -91,6 +91,11 @@ def test_triples_are_counted_before_any_shuffle(spark):
     assert not re.search(rf"hashpartitioning\({key}{key}\w+#", plan)
 
 
+def test_segments_read_member_values_worked_out_once(spark):
+    plan = _plan(jobs.member_segments(spark, data_folder(FOLDER)))
+    assert "recency_days" in plan and "tran_dt" not in plan
+
+
 def test_large_baskets_give_all_their_triples(spark):
     n = 200
     dtl = spark.range(n).select(F.lit("T").alias("tranId"), F.col("id").alias("product_id"))
