@@ -81,8 +81,23 @@ def test_triples_are_never_broadcast(spark):
     df = jobs.triple_affinity.rows(spark, data_folder(FOLDER))
     df.write.format("noop").mode("overwrite").save()
     plan = _plan(df)
-    # A hash table of all pairs could not spill.
-    assert "SortMergeJoin" in plan and "HashJoin" not in plan
+    # A hash table of all pairs could not spill, and a merge join would shuffle
+    # every counted triple.
+    assert "Window" in plan and "Join" not in plan and "Broadcast" not in plan
+
+
+def test_counted_triples_are_not_shuffled(spark):
+    plan = _plan(jobs.triple_affinity.rows(spark, data_folder(FOLDER)))
+    assert re.search(r"hashpartitioning\(x#", plan) and not re.search(r"hashpartitioning\(x#\d+L, y#", plan)
+
+
+def test_triples_seen_often_keep_the_counts_of_their_pairs(spark):
+    baskets = {"a": [1, 2, 3], "b": [1, 2, 3], "c": [1, 2], "d": [1, 2, 4], "e": [5, 6, 7]}
+    dtl = spark.createDataFrame([(t, p) for t, items in baskets.items() for p in items], "tranId string, product_id long")
+    got = affinity.triple_affinity_min_count(dtl, min_count=2).select("p1", "p2", "p3", "combo_count", "triple_combo_count")
+    pairs = {(1, 2): 4, (1, 3): 2, (2, 3): 2}
+    expected = [(*p, ({1, 2, 3} - set(p)).pop(), n, 2) for pair, n in pairs.items() for p in (pair, pair[::-1])]
+    assert_same_rows(spark_rows(got), expected, "triples")
 
 
 def test_triples_are_counted_before_any_shuffle(spark):
