@@ -142,3 +142,32 @@ def test_sorted_steps_are_sorted(spark):
 def test_top_partners_are_limited_before_the_shuffle(spark):
     plan = _plan(jobs.top_pairs_per_product(spark, data_folder(FOLDER)))
     assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize("closest", [3, 50])
+def test_offers_match_all_scores(spark, tmp_path, monkeypatch, closest):
+    monkeypatch.setattr(affinity, "CLOSEST_PARTNERS", closest)
+    built, sink = jobs.history_star(spark, data_folder(FOLDER)), sinks.FolderSink(str(tmp_path))
+    sink.write(affinity.pair_affinity(built.tran_dtl), "pairs")
+    pairs = sink.read(spark, "pairs")
+    partners, baskets, visits = {}, {}, {}
+    for r in pairs.collect():
+        partners.setdefault(r["product1"], []).append((r["product2"], round(1000 * r["affinity_score"])))
+    for r in built.tran_dtl.collect():
+        baskets.setdefault(r["tranId"], set()).add(r["product_id"])
+    for r in built.tran_hdr.collect():
+        visits.setdefault(r["member_id"], []).append((r["tran_dt"], r["tranId"]))
+    expected = []
+    for member, trips in visits.items():
+        bought, scores = set().union(*(baskets[t] for day, t in trips if day == max(trips)[0])), {}
+        for partner, score in (p for b in bought for p in partners.get(b, []) if p[0] not in bought):
+            scores[partner] = scores.get(partner, 0) + score
+        best = sorted(scores, key=lambda p: (-scores[p], p))[:5]
+        expected += [(member, i + 1, p, scores[p] / 1000) for i, p in enumerate(best)]
+    got = affinity.next_visit_offers(built.tran_hdr, built.tran_dtl, built.product, pairs)
+    assert_same_rows(spark_rows(got.select("member_id", "offer_rank", "product_id", "score")), expected, "offers")
+
+
+def test_offers_shuffle_no_sets_of_products_with_each_partner(spark):
+    plan = _plan(jobs.next_visit_offers(spark, data_folder(FOLDER)))
+    assert not re.search(r"hashpartitioning\(bought#\d+, product", plan)
