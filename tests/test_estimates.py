@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll import jobs
-from tillroll.operators import affinity, members
+from tillroll.operators import affinity, itemsets, members
 from tests.conftest import data_folder
 
 
@@ -56,6 +56,23 @@ def test_association_rules_follow_from_itemsets(spark):
         assert abs(r["lift"] - conf / (sets[(r["consequent"],)] / n)) < 1e-9
 
 
+def test_only_products_that_can_be_in_larger_sets_are_mined(spark, monkeypatch):
+    """Of 40 made-up baskets, 10 hold three products that go together."""
+    mined = []
+
+    class Recorded(itemsets.FPGrowth):
+        def fit(self, baskets):
+            mined.extend(sorted(row["items"]) for row in baskets.collect())
+            return super().fit(baskets)
+
+    monkeypatch.setattr(itemsets, "FPGrowth", Recorded)
+    baskets = [(1, 2, 3, 100 + i) for i in range(10)] + [(4, 5, 200 + i) for i in range(20)] + [(6,)] * 10
+    dtl = spark.createDataFrame([(f"t{i}", p) for i, b in enumerate(baskets) for p in b], "tranId string, product_id long")
+    rules = {(tuple(r["antecedent"]), r["consequent"]): r["lift"] for r in itemsets.association_rules(dtl, 0.25, 0.1).collect()}
+    assert len(rules) == 11 and rules[(1, 2), 3] == 4 and rules[(4,), 5] == 2
+    assert mined == [[1, 2, 3]] * 10
+
+
 def test_approx_trip_count_error(spark, star01):
     exact = members.trip_count(star01.tran_hdr)
     est = jobs.approx_trip_count(spark, data_folder("sf0.01"))
