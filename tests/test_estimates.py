@@ -71,6 +71,17 @@ def test_only_products_that_can_be_in_larger_sets_are_mined(spark, monkeypatch):
     rules = {(tuple(r["antecedent"]), r["consequent"]): r["lift"] for r in itemsets.association_rules(dtl, 0.25, 0.1).collect()}
     assert len(rules) == 11 and rules[(1, 2), 3] == 4 and rules[(4,), 5] == 2
     assert mined == [[1, 2, 3]] * 10
+    mined.clear()
+    found = {tuple(r["items"]): r["baskets"] for r in itemsets.frequent_itemsets(dtl, 0.25).collect()}
+    assert found == brute_force_itemsets(baskets, 10)
+    assert mined == [[1, 2, 3]] * 10
+
+
+def test_without_larger_sets_products_and_pairs_are_found(spark):
+    dtl = spark.createDataFrame([("t1", 1), ("t1", 2), ("t2", 1), ("t3", 3)], "tranId string, product_id long")
+    found = {tuple(r["items"]): r["baskets"] for r in itemsets.frequent_itemsets(dtl, 0.3).collect()}
+    assert found == {(1,): 2, (2,): 1, (3,): 1, (1, 2): 1}
+    assert itemsets.frequent_itemsets(dtl.limit(0), 0.3).count() == 0
 
 
 def test_approx_trip_count_error(spark, star01):

@@ -53,25 +53,22 @@ def _all_sets(dtl, min_support, stored):
     return count, found if larger is None else found.union(larger)
 
 
-def frequent_itemsets(dtl, min_support=0.002):
+def frequent_itemsets(dtl, min_support=0.002, stored=_not_stored):
     """Product sets contained in at least ``min_support * N`` baskets:
-    ``items`` (ascending ids), ``set_size``, ``baskets``."""
-    sets = FPGrowth(itemsCol="items", minSupport=min_support).fit(basket_item_sets(dtl)).freqItemsets
-    return sets.select(
-        F.array_sort("items").alias("items"),
-        F.size("items").alias("set_size"),
-        F.col("freq").alias("baskets"),
-    )
+    ``items`` (ascending ids), ``set_size``, ``baskets``.
+
+    ``stored(rows, name)`` may keep a table that is read several times, and
+    returns it as read back."""
+    _, sets = _all_sets(dtl, min_support, stored)
+    return sets.select("items", F.size("items").alias("set_size"), "baskets")
 
 
 def association_rules(dtl, min_support=0.002, min_confidence=0.1, stored=_not_stored):
     """Rules ``antecedent -> consequent`` from the frequent sets, one product
     as consequent, with confidence of at least ``min_confidence``:
     ``antecedent`` (ascending ids), ``consequent``, ``support``,
-    ``confidence``, ``lift``.  Support is that of the whole set.
-
-    ``stored(rows, name)`` may keep a table that is read several times, and
-    returns it as read back."""
+    ``confidence``, ``lift``.  Support is that of the whole set.  ``stored`` is
+    as for :func:`frequent_itemsets`."""
     count, sets = _all_sets(dtl, min_support, stored)
     sets = stored(sets, "frequent_sets")
     whole = sets.where(F.size("items") > 1).select("items", F.col("baskets").alias("whole"), F.explode("items").alias("consequent"))
