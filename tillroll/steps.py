@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll import jobs
 from tillroll.functions.dates import parse_day_first
-from tillroll.operators import ingest
+from tillroll.operators import audits, ingest
 from tillroll.operators.members import DEFAULT_TIER, DEFAULT_TIERS
 from tillroll.schemas import SUM_TYPE
 from tillroll.sources.tables import read_table
@@ -74,7 +74,7 @@ def case_lookup(spark, folder):
 
 def distinct_rows(spark, folder):
     """The distinct raw lines."""
-    return jobs.raw_history(spark, folder).distinct()
+    return audits.distinct_raw_lines(jobs.raw_history(spark, folder), jobs.repeated_line_hashes(spark, folder))
 
 
 def sort_ascending(spark, folder):
