@@ -30,3 +30,15 @@ def test_only_hashes_of_single_lines_are_shuffled(spark, folder):
     shared = audits.repeated_hashes(raw)
     assert shared.count() == 3
     assert audits.distinct_raw_lines(raw, shared.limit(0)).count() == len(LINES)
+
+
+@pytest.mark.parametrize("most", [0, jobs.MOST_HASHES])
+def test_repeated_lines(spark, folder, monkeypatch, most):
+    monkeypatch.setattr(jobs, "MOST_HASHES", most)
+    found = {tuple(r)[:-1]: r["copies"] for r in jobs.duplicate_raw_lines(spark, folder).collect()}
+    assert found == {LINES[0]: 3, LINES[-1]: 2}
+
+
+def test_lines_with_a_hash_of_their_own_are_not_compared(spark, folder):
+    raw = jobs.raw_history(spark, folder)
+    assert audits.duplicate_raw_lines(raw, audits.repeated_hashes(raw).limit(0)).count() == 0
