@@ -104,13 +104,18 @@ def test_clean_feed_stream_equals_batch(spark):
     assert_same_rows(spark_rows(jobs.stream_clean_feed(spark, folder)), spark_rows(batch), "clean feed")
 
 
-def test_member_tiers_stream_equals_batch(spark):
-    folder = data_folder("sf0.001")
+def expected_member_tiers(spark, folder):
     feed = spark.read.parquet(os.path.join(folder, "till_feed.parquet"))
-    counts = feed.where(F.col("member_id").isNotNull()).groupBy("member_id").agg(
-        F.countDistinct(F.to_date("scan_ts"), "basket_seq").alias("yearly_trip_count"))
-    assert_same_rows(spark_rows(jobs.stream_member_tiers(spark, folder)),
-                     spark_rows(feed_jobs.with_tiers(counts)), "tiers")
+    return feed_jobs.with_tiers(feed.where(F.col("member_id").isNotNull()).groupBy("member_id").agg(
+        F.countDistinct(F.to_date("scan_ts"), "basket_seq").alias("yearly_trip_count")))
+
+
+def test_member_tiers_stream_equals_batch(spark):
+    """The baskets are all the state that the stream keeps."""
+    folder, root = data_folder("sf0.001"), tempfile.mkdtemp(prefix="tillroll-test-")
+    assert_same_rows(spark_rows(jobs.stream_member_tiers(spark, folder, root=root)),
+                     spark_rows(expected_member_tiers(spark, folder)), "tiers")
+    assert os.listdir(os.path.join(root, "checkpoint", "state")) == ["0"]
 
 
 @pytest.fixture
@@ -134,6 +139,7 @@ def batch_history(spark, folder):
 
 
 EXPECTED = {
+    "stream_member_tiers": expected_member_tiers,
     "stream_daily_store_sales": expected_store_sales,
     "stream_clean_feed": lambda spark, folder: clean.clean_lines(jobs.enrich_feed_lines(spark, folder)),
     "stream_catch_up": batch_history,

@@ -24,8 +24,10 @@ from tillroll.operators.members import DEFAULT_TIER, DEFAULT_TIERS, tier_columns
 from tillroll.schemas import SUM_TYPE
 from tillroll.sources.paths import path_exists
 
+LOG_FILES = 8  # files that a micro-batch's counts are written to
 
-def _member_baskets(feed):
+
+def member_baskets(feed):
     """Distinct (member, sale day, basket) keys of scans with a member."""
     keyed = feed.where(F.col("member_id").isNotNull()).select(
         "member_id", F.to_date("scan_ts").alias("sale_day"), "basket_seq"
@@ -35,16 +37,26 @@ def _member_baskets(feed):
 
 def trip_count_stream(feed):
     """Streaming trips per member and year (``member_id, year, trip_count``)."""
-    return _member_baskets(feed).groupBy("member_id", F.year("sale_day").alias("year")).agg(
+    return member_baskets(feed).groupBy("member_id", F.year("sale_day").alias("year")).agg(
         F.count(F.lit(1)).alias("trip_count")
     )
 
 
-def member_basket_count_stream(feed):
-    """Streaming all-time basket count per member."""
-    return _member_baskets(feed).groupBy("member_id").agg(
-        F.count(F.lit(1)).alias("yearly_trip_count")
-    )
+def basket_counts(baskets):
+    """Baskets of each member (``member_id, yearly_trip_count``), in few files
+    however many partitions the stream's state has."""
+    counts = baskets.groupBy("member_id").agg(F.count(F.lit(1)).alias("yearly_trip_count"))
+    return counts.coalesce(LOG_FILES)
+
+
+def added_counts(spark, log_path):
+    """Each member's baskets over all micro-batches of a log of
+    :func:`basket_counts`.  Empty while no batch has brought a basket."""
+    schema = "member_id bigint, yearly_trip_count bigint"
+    if not path_exists(spark, log_path):
+        return spark.createDataFrame([], schema)
+    log = spark.read.schema(schema).parquet(log_path)
+    return log.groupBy("member_id").agg(F.sum("yearly_trip_count").alias("yearly_trip_count"))
 
 
 def with_tiers(counts, tiers=DEFAULT_TIERS, default=DEFAULT_TIER):
@@ -84,14 +96,14 @@ def daily_store_sales(basket_sales):
     )
 
 
-def run_updates(stream, checkpoint, log_path):
-    """Run a streaming aggregation over everything available in update
-    output mode, appending each micro-batch's changed rows to the change log
+def run_updates(stream, checkpoint, log_path, summary=lambda rows: rows):
+    """Run a stream over everything available in update output mode, appending
+    the ``summary`` of each micro-batch's changed rows to the change log
     at ``log_path``, and wait for it to finish.  Progress and state live
     under ``checkpoint``."""
     def write(df, batch_id):
         (
-            df.withColumn("batch_id", F.lit(batch_id))
+            summary(df).withColumn("batch_id", F.lit(batch_id))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
