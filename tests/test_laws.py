@@ -1,6 +1,7 @@
 """Laws the reports obey on the sf0.01 tables, and plan shapes that matter at
 scale."""
 
+import datetime
 import re
 import tempfile
 
@@ -171,3 +172,19 @@ def test_offers_match_all_scores(spark, tmp_path, monkeypatch, closest):
 def test_offers_shuffle_no_sets_of_products_with_each_partner(spark):
     plan = _plan(jobs.next_visit_offers(spark, data_folder(FOLDER)))
     assert not re.search(r"hashpartitioning\(bought#\d+, product", plan)
+
+
+def test_summed_detail_is_shuffled_before_it_is_added_up(spark):
+    """So no task holds the lines of a whole file split, and Spark doesn't merge
+    the partitions that hold them."""
+    day = datetime.date(2024, 1, 2)
+    lines = spark.createDataFrame(
+        [("t1", 7, 2, day), ("t1", 7, 3, day), ("t1", 8, 1, day), ("t2", 7, 4, day)],
+        "tranId string, product_id bigint, qty int, tran_dt date",
+    ).withColumn("amt", F.col("qty").cast("decimal(18,2)"))
+    summed = star.build_tran_dtl_summed(lines)
+    plan = summed._jdf.queryExecution().sparkPlan().toString()
+    assert plan.index("Aggregate") < plan.index("Exchange") and "Aggregate" not in plan[plan.index("Exchange"):]
+    assert "REPARTITION_BY_NUM" in plan
+    rows = {(r["tranId"], r["product_id"]): (r["qty"], r["amt"]) for r in summed.collect()}
+    assert rows == {("t1", 7): (5, 5), ("t1", 8): (1, 1), ("t2", 7): (4, 4)}
